@@ -113,9 +113,14 @@ def stream_hourly_country_counts(
     sink: str,
     watermark: str = HOURLY_WATERMARK,
 ) -> DataFrame:
-    """Requests per event-time hour and country; rows later than the watermark
-    behind the newest request time are dropped, and hours older than it leave
-    the state."""
+    """Requests per event-time hour and country.
+
+    The watermark trails the newest request time seen by `watermark`.  Hours
+    that end before it leave the state, and rows for such hours are dropped
+    as late.  Spark judges lateness against the watermark of the previous
+    micro-batch, so a row is dropped once a batch has moved the watermark
+    past it.
+    """
     timed = requests_of(stream, keep=["value"]).select(
         "hostname", request_time("value").alias("request_time")
     ).where(F.col("request_time").isNotNull())
