@@ -17,18 +17,45 @@ from pyspark.sql import functions as F
 HOT_HOST_MIN_ROWS = 1_000_000
 # ... and is among this many largest hosts.  This bounds every broadcast below.
 HOT_HOST_LIMIT = 256
+# Below this many bytes of facts no shuffle partition can be skewed, so the
+# split is skipped; by default the adaptive skew threshold of the session.
+SKEW_THRESHOLD_CONF = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from its input file sizes); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _size_conf(df: DataFrame, key: str, default: int) -> int:
+    try:
+        text = str(df.sparkSession.conf.get(key)).strip().lower()
+    except Exception:  # not a configuration this Spark version knows
+        text = str(default)
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
 
 
 def hot_hosts(
     facts: DataFrame,
     min_rows: int = HOT_HOST_MIN_ROWS,
     limit: int = HOT_HOST_LIMIT,
-) -> DataFrame:
+    min_bytes: int | None = None,
+) -> DataFrame | None:
     """Hostnames with at least `min_rows` rows in `facts`, at most `limit` of them.
 
     The limit only chooses which hosts take the broadcast path; every other
-    host still joins exactly through the shuffle path.
+    host still joins exactly through the shuffle path.  Returns None, meaning
+    no split, when all of `facts` is estimated below `min_bytes` (default: the
+    session's skewed-partition threshold): no host can then overload a task.
     """
+    if min_bytes is None:
+        min_bytes = _size_conf(facts, SKEW_THRESHOLD_CONF, 256 << 20)
+    if estimated_bytes(facts) < min_bytes:
+        return None
     sizes = facts.groupBy("hostname").agg(F.count(F.lit(1)).alias("_rows"))
     return (
         sizes.where(F.col("_rows") >= min_rows)

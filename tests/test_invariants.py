@@ -100,7 +100,8 @@ def test_hot_host_split_gives_the_plain_join(inputs):
     requests, listings, lookup = inputs
     per_host = reports.host_url_counts(requests)
     dim = host_dimension(lookup)
-    hot = hot_hosts(per_host, min_rows=20, limit=5)
+    assert hot_hosts(per_host) is None  # small input: no split
+    hot = hot_hosts(per_host, min_rows=20, limit=5, min_bytes=0)
     assert hot.count() > 0
     split = attach_country(per_host, dim, hot)
     plain = per_host.join(dim, "hostname")
@@ -108,5 +109,14 @@ def test_hot_host_split_gives_the_plain_join(inputs):
     many = attach_country(per_host, listings.select("hostname", "country"), hot, dim_unique=False)
     plain_many = per_host.join(listings.select("hostname", "country"), "hostname")
     assert many.exceptAll(plain_many).count() == 0 and plain_many.exceptAll(many).count() == 0
-    low = reports.url_counts(requests, listings, hot_min_rows=20)
-    assert sorted(low.collect()) == sorted(reports.url_counts(requests, listings).collect())
+    spark = requests.sparkSession
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1b")
+    try:
+        low = reports.url_counts(requests, listings, hot_min_rows=20)
+        low3 = reports.url_country_sets(requests, listings, hot_min_rows=20)
+        assert "BroadcastHashJoin" in low._jdf.queryExecution().executedPlan().toString()
+        low_rows, low3_rows = sorted(low.collect()), sorted(low3.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    assert low_rows == sorted(reports.url_counts(requests, listings).collect())
+    assert low3_rows == sorted(reports.url_country_sets(requests, listings).collect())
