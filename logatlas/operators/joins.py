@@ -39,6 +39,36 @@ def _size_conf(df: DataFrame, key: str, default: int) -> int:
     return int(text)
 
 
+def broadcastable(dim: DataFrame) -> bool:
+    """True when the plan's size estimate is within the session's broadcast
+    threshold (`spark.sql.autoBroadcastJoinThreshold`; -1 disables)."""
+    threshold = _size_conf(dim, "spark.sql.autoBroadcastJoinThreshold", 10 << 20)
+    return threshold >= 0 and estimated_bytes(dim) <= threshold
+
+
+def count_located(
+    requests: DataFrame,
+    dim: DataFrame,
+    keys: list[str],
+    dim_unique: bool = True,
+    hot_min_rows: int = HOT_HOST_MIN_ROWS,
+) -> DataFrame:
+    """Requests counted per (country, keys...), each request credited to the
+    country (or, when not `dim_unique`, every country) its host has in `dim`.
+
+    A lookup within the broadcast threshold is broadcast and joined to the raw
+    requests: one shuffle, on (country, keys), after map-side combining.
+    Beyond it, requests are first counted per (hostname, keys), so the join
+    sees one row per host and key, and hot hosts are split off.
+    """
+    if broadcastable(dim):
+        located = requests.join(F.broadcast(dim), "hostname", "inner")
+        return located.groupBy("country", *keys).agg(F.count(F.lit(1)).alias("request_count"))
+    per_host = requests.groupBy("hostname", *keys).agg(F.count(F.lit(1)).alias("request_count"))
+    located = attach_country(per_host, dim, hot_hosts(per_host, hot_min_rows), dim_unique)
+    return located.groupBy("country", *keys).agg(F.sum("request_count").cast("bigint").alias("request_count"))
+
+
 def hot_hosts(
     facts: DataFrame,
     min_rows: int = HOT_HOST_MIN_ROWS,

@@ -15,7 +15,7 @@ from logatlas.functions.timeparse import request_time, utc_day
 from logatlas.functions.urls import server_of, url_section
 from logatlas.operators.aggregations import count_by_host, resolve_host_country
 from logatlas.operators.filters import filter_path_requests
-from logatlas.operators.joins import HOT_HOST_MIN_ROWS, attach_country, hot_hosts, join_host_counts
+from logatlas.operators.joins import attach_country, count_located, hot_hosts, join_host_counts
 from logatlas.operators.ranking import top_per_group
 from logatlas.plans.common import BASE_SQL, listings_of, load, requests_of
 from logatlas.plans.reports import country_counts, host_url_counts, url_counts, url_country_sets
@@ -23,9 +23,8 @@ from logatlas.sources.tables import read_log_files
 
 
 def _located_by(requests: DataFrame, host_dim: DataFrame, *keys: str) -> DataFrame:
-    """Requests counted per (hostname, keys...), then given the host's country."""
-    per_host = requests.groupBy("hostname", *keys).agg(F.count(F.lit(1)).alias("request_count"))
-    return attach_country(per_host, host_dim, hot_hosts(per_host, HOT_HOST_MIN_ROWS))
+    """Requests counted per (country, keys...)."""
+    return count_located(requests, host_dim, list(keys))
 
 
 def top_urls_per_country(requests: DataFrame, named_listings: DataFrame, k: int = 10) -> DataFrame:

@@ -11,8 +11,9 @@ listed for a requesting host.  R1 counts every line of a host, R2 and R3 only
 requests whose target is a path.
 
 Scale notes.  R1 aggregates per host before the join, so the join sees one row
-per host on each side.  R2 and R3 pre-aggregate per (host, url) and split the
-few hosts with very many distinct URLs off to a broadcast join.
+per host on each side.  R2 and R3 broadcast a lookup that is within the
+broadcast threshold; beyond it they pre-aggregate per (host, url) and split
+the few hosts with very many distinct URLs off to a broadcast join.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from logatlas.operators.aggregations import (
     collect_countries_by_url,
-    count_by_country_url,
     count_by_host,
     format_country_list,
     resolve_host_country,
@@ -32,6 +32,8 @@ from logatlas.operators.filters import filter_path_requests
 from logatlas.operators.joins import (
     HOT_HOST_MIN_ROWS,
     attach_country,
+    broadcastable,
+    count_located,
     hot_hosts,
     join_host_counts,
 )
@@ -63,19 +65,21 @@ def url_counts(
     requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
 ) -> DataFrame:
     """Unordered R2 rows: (country, url, request_count)."""
-    per_host = host_url_counts(requests)
+    path = filter_path_requests(requests).select("hostname", "url")
     host_dim = resolve_host_country(named_listings)
-    located = attach_country(per_host, host_dim, hot_hosts(per_host, hot_min_rows))
-    return count_by_country_url(located)
+    return count_located(path, host_dim, ["url"], hot_min_rows=hot_min_rows)
 
 
 def url_country_pairs(
     requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
 ) -> DataFrame:
-    """Distinct (url, country) pairs: a URL and every country listed for a
-    host that requested it."""
-    host_urls = filter_path_requests(requests).select("hostname", "url").distinct()
+    """(url, country) pairs, repeats possible: a URL and every country listed
+    for a host that requested it."""
     host_countries = named_listings.select("hostname", "country").distinct()
+    path = filter_path_requests(requests).select("hostname", "url")
+    if broadcastable(host_countries):
+        return path.join(F.broadcast(host_countries), "hostname").select("url", "country")
+    host_urls = path.distinct()
     joined = attach_country(
         host_urls, host_countries, hot_hosts(host_urls, hot_min_rows), dim_unique=False
     )

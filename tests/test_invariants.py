@@ -111,12 +111,16 @@ def test_hot_host_split_gives_the_plain_join(inputs):
     assert many.exceptAll(plain_many).count() == 0 and plain_many.exceptAll(many).count() == 0
     spark = requests.sparkSession
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1b")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         low = reports.url_counts(requests, listings, hot_min_rows=20)
         low3 = reports.url_country_sets(requests, listings, hot_min_rows=20)
-        assert "BroadcastHashJoin" in low._jdf.queryExecution().executedPlan().toString()
+        for df in (low, low3):
+            plan = _plan(df)
+            assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
         low_rows, low3_rows = sorted(low.collect()), sorted(low3.collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert low_rows == sorted(reports.url_counts(requests, listings).collect())
     assert low3_rows == sorted(reports.url_country_sets(requests, listings).collect())
