@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logatlas.functions.parsing import log_host, log_target, lookup_country, lookup_host, malformed_reason
 from logatlas.operators.aggregations import sum_by_country
 from logatlas.operators.joins import join_host_counts
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of
-from logatlas.sources.storage import work_dir
+from logatlas.sources.storage import COMMITS, new_attempt, read_committed, try_read_parquet, work_dir
 from logatlas.sources.tables import read_access_lines, read_host_lines
 
 OK = "ok"
@@ -36,7 +35,7 @@ def ingest_access_log(access_lines: DataFrame, folder: str) -> None:
         log_target("value").alias("url"),
         F.coalesce(malformed_reason("value"), F.lit(OK)).alias("status"),
     )
-    parsed.write.mode("overwrite").partitionBy("status").parquet(folder)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(folder)
 
 
 def read_ingested_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +85,7 @@ def ingest_host_lookup(host_lines: DataFrame, folder: str) -> None:
         lookup_country("value").alias("country"),
         lookup_line_status("value").alias("status"),
     )
-    parsed.write.mode("overwrite").partitionBy("status").parquet(folder)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(folder)
 
 
 def read_ingested_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +129,9 @@ def upsert_lookup_table(
     spark: SparkSession, table_folder: str | None, delivery_lines: DataFrame, output_folder: str
 ) -> DataFrame:
     """Merge `delivery_lines` into the table stored at `table_folder` (None for
-    a new table) and store the result at `output_folder`."""
+    a new table) and store the result as a new table at `output_folder`."""
     stored = spark.read.parquet(table_folder) if table_folder else None
-    merge_lookup(stored, delivery_lines).write.mode("overwrite").parquet(output_folder)
+    merge_lookup(stored, delivery_lines).write.mode("errorifexists").parquet(output_folder)
     return spark.read.parquet(output_folder)
 
 
@@ -145,13 +144,6 @@ def run_lookup_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental R1
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def incremental_run(
     spark: SparkSession,
     access_lines: DataFrame,
@@ -162,20 +154,20 @@ def incremental_run(
     """One run of the incremental requests-per-country job.
 
     Consumes access_lines rows after the last committed line_id (up to
-    `upto_line_id`, if given), stores their per-host counts as this run's
-    delta, then commits the run with its new high-water mark.  Run ids come
-    from the committed runs, so a run that dies before committing is redone
-    under the same id and its partial delta is overwritten: every row counts
-    exactly once however runs are cut.  Returns the current totals, which are
-    also written to `<state_folder>/totals`.
+    `upto_line_id`, if given) and stores their per-host counts as a new
+    attempt of this run; the commit record carries the new high-water mark.
+    Run ids come from the committed runs, so a run that dies before
+    committing is redone under the same id, and only committed attempts are
+    read: every row counts exactly once however runs are cut.  Returns the
+    current totals, also stored under `<state_folder>/totals`.
     """
-    progress_path = f"{state_folder}/progress"
-    progress = _read_or_none(spark, progress_path)
-    if progress is None:
+    deltas_folder = f"{state_folder}/deltas"
+    ledger = try_read_parquet(spark, f"{deltas_folder}/{COMMITS}")
+    if ledger is None:
         run_id, high_water = 0, None
     else:
-        row = progress.agg(F.count(F.lit(1)).alias("runs"), F.max("high_water").alias("hw")).first()
-        run_id, high_water = int(row["runs"]), row["hw"]
+        row = ledger.agg(F.max("run").alias("last"), F.max("high_water").alias("hw")).first()
+        run_id, high_water = int(row["last"]) + 1, row["hw"]
 
     fresh = access_lines
     if high_water is not None:
@@ -189,22 +181,20 @@ def incremental_run(
     delta = fresh.select("line_id", log_host("value").alias("hostname")).groupBy("hostname").agg(
         F.count(F.lit(1)).alias("request_count"), F.max("line_id").alias("last_line_id")
     )
-    delta_path = f"{state_folder}/deltas/run={run_id}"
-    delta.write.mode("overwrite").parquet(delta_path)
+    attempt = new_attempt()
+    delta_path = f"{deltas_folder}/run={run_id}/attempt={attempt}"
+    delta.write.mode("errorifexists").parquet(delta_path)
     consumed_max = spark.read.parquet(delta_path).agg(F.max("last_line_id")).first()[0]
     new_high_water = consumed_max if consumed_max is not None else high_water
-    commit = spark.createDataFrame(
-        [(run_id, new_high_water)], "run_id int, high_water bigint"
-    )
-    commit.write.mode("overwrite").parquet(f"{progress_path}/run={run_id}")
+    commit = spark.createDataFrame([(run_id, attempt, new_high_water)], "run long, attempt string, high_water long")
+    commit.coalesce(1).write.mode("append").parquet(f"{deltas_folder}/{COMMITS}")
 
-    committed = spark.read.parquet(progress_path).select("run_id")
-    deltas = spark.read.parquet(f"{state_folder}/deltas").withColumnRenamed("run", "run_id")
-    deltas = deltas.join(committed, "run_id", "left_semi")
+    deltas = read_committed(spark, deltas_folder, ["run"])
     host_totals = deltas.groupBy("hostname").agg(F.sum("request_count").alias("request_count"))
     totals = sum_by_country(join_host_counts(host_totals, host_dimension(host_lines)))
-    totals.write.mode("overwrite").parquet(f"{state_folder}/totals")
-    return spark.read.parquet(f"{state_folder}/totals")
+    totals_path = f"{state_folder}/totals/run={run_id}/attempt={attempt}"
+    totals.write.mode("errorifexists").parquet(totals_path)
+    return spark.read.parquet(totals_path)
 
 
 def run_incremental_requests_by_country(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:

@@ -4,8 +4,11 @@
 unknown name before any output is touched.  The report is computed once,
 frozen with its positions in the shared checkpoint folder, and written from
 that frozen copy: one part file per sorted range, so the part files read in
-name order give the report order.  The target folder is replaced; any failing
-stage raises and fails the job.
+name order give the report order.  Any failing stage raises and fails the job.
+
+Each run writes a new `run=<id>` folder under the target folder (ids sort by
+time) and the newest run is the current report: a run replaces the earlier
+output for every reader without deleting anything.
 """
 
 from __future__ import annotations
@@ -13,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logatlas.operators.ordering import with_position
 from logatlas.plans.common import listings_of, load, requests_of
 from logatlas.plans.reports import countries_by_url, requests_by_country, url_counts, url_counts_by_country
-from logatlas.sources.storage import work_dir
+from logatlas.sources.storage import new_attempt, work_dir
 from logatlas.sources.text import read_lines, read_report_tsv, write_report_tsv
 
 ReportBuilder = Callable[[DataFrame, DataFrame], DataFrame]
@@ -40,24 +44,38 @@ def report_builder(name: str) -> ReportBuilder:
     return builder
 
 
-def run_report(name: str, log_lines: DataFrame, lookup_lines: DataFrame, output: str) -> DataFrame:
+def run_folder(output: str, run_id: str) -> str:
+    """The folder of one run of a report under its target folder."""
+    return f"{output.rstrip('/')}/run={run_id}"
+
+
+def run_report(
+    name: str, log_lines: DataFrame, lookup_lines: DataFrame, output: str, run_id: str | None = None
+) -> DataFrame:
     """Build report `name` from line tables (a `value` column each), write it
-    to `output` as tab-separated text in report order, and return its rows
-    with their 1-based position."""
+    under `output` as tab-separated text in report order (a new `run=<id>`
+    folder), and return its rows with their 1-based position."""
     builder = report_builder(name)
     requests = requests_of(log_lines.select("value"))
     listings = listings_of(lookup_lines.select("value"))
     rows = with_position(builder(requests, listings))
-    write_report_tsv(rows.drop("position"), output)
+    write_report_tsv(rows.drop("position"), run_folder(output, run_id or new_attempt()))
     return rows
 
 
 def run_report_files(
-    spark: SparkSession, name: str, log_path: str, lookup_path: str, output: str
+    spark: SparkSession, name: str, log_path: str, lookup_path: str, output: str, run_id: str | None = None
 ) -> DataFrame:
     """`run_report` over text files: the log and the lookup, one record per line."""
     report_builder(name)  # reject an unknown name before reading anything
-    return run_report(name, read_lines(spark, log_path), read_lines(spark, lookup_path), output)
+    return run_report(name, read_lines(spark, log_path), read_lines(spark, lookup_path), output, run_id)
+
+
+def read_current_report(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """Rows of the newest run under a report's target folder, typed by `schema`."""
+    runs = spark.read.text(output)
+    newest = runs.agg(F.max("run")).scalar()
+    return read_report_tsv(spark, output, schema, where=F.col("run") == newest)
 
 
 def _run_job(name: str):

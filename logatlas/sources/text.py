@@ -63,26 +63,31 @@ def scan_host_country(lines: DataFrame) -> DataFrame:
 
 
 def write_report_tsv(df: DataFrame, path: str) -> None:
-    """Write rows as tab-separated lines, no header or quoting, replacing `path`.
+    """Write rows as tab-separated lines, no header or quoting, to the new folder `path`.
 
     Rows keep their order: a sorted DataFrame is written one part file per
     sorted range, and the part files read in name order give the total order.
     NULLs are written as empty fields so columns never shift.
     """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_report_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_report_tsv(
+    spark: SparkSession, path: str, schema: T.StructType | str, where=None
+) -> DataFrame:
     """Read a tab-separated report back with a fixed schema.
 
     Quote characters are literal.  A line with the wrong number of fields or a
-    field that does not cast to its type fails the read.
+    field that does not cast to its type fails the read.  `where` filters the
+    lines first (for example on a run folder's partition column).
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     width = len(schema.fields)
-    raw = read_lines(spark, path)
+    raw = spark.read.text(path) if where is not None else read_lines(spark, path)
+    if where is not None:
+        raw = raw.where(where)
     cells = F.split(F.col("value"), "\t", -1)
     checked = raw.select(
         F.when(F.size(cells) == width, cells)

@@ -2,6 +2,7 @@
 
 Each query reads log lines as a file stream, keeps its running state in the
 checkpoint under the shared folder, and writes every micro-batch to a sink
-folder named by batch id.  A restarted query replays at most the last batch
-and overwrites that batch's folder, so nothing is counted or emitted twice.
+folder named by batch id.  A restarted query replays at most the last batch;
+readers take one committed attempt per batch, so nothing is counted or
+emitted twice, and no folder is ever overwritten.
 """

@@ -25,6 +25,7 @@ from logatlas.streaming.sinks import (
     latest_snapshot,
     read_access_stream,
     read_batches,
+    write_batch,
 )
 
 # Rows whose request time is more than this behind the newest seen time are
@@ -170,7 +171,7 @@ def stream_dedup_redeliveries(spark: SparkSession, stream: DataFrame, checkpoint
         if history is not None:
             files = [r[0] for r in batch.select("file_name").distinct().collect()]
             seen = history.where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
-        dedup_batch(batch, seen).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch(dedup_batch(batch, seen), sink, batch_id)
 
     drain(stream, checkpoint, "append", on_batch)
     return all_rows(
@@ -189,8 +190,8 @@ def stream_malformed_quarantine(
         try:
             bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
             good = tagged.where(F.col("reason").isNull()).drop("reason")
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            good.write.mode("overwrite").parquet(f"{passed}/batch_id={batch_id}")
+            write_batch(bad, quarantine, batch_id)
+            write_batch(good, passed, batch_id)
         finally:
             tagged.unpersist()
 

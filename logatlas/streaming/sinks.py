@@ -1,7 +1,9 @@
 """Micro-batch sinks and readers for the streaming jobs.
 
-A sink is a folder with one sub-folder per micro-batch (`batch_id=N`).  Writing
-batch N replaces `batch_id=N`, which makes a replayed batch idempotent.
+A sink is a folder with one sub-folder per micro-batch (`batch_id=N`), each
+holding the attempts that wrote it, and a ledger of committed attempts.  A
+replayed batch writes a new attempt; readers take one committed attempt per
+batch, so a replay is never counted twice and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from logatlas.sources.storage import read_committed, write_committed
 
 ACCESS_LINES_SCHEMA = T.StructType(
     [
@@ -32,11 +35,16 @@ def read_access_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a committed attempt of `batch_id`."""
+    write_committed(batch, sink, {"batch_id": batch_id})
+
+
 def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to `<sink>/batch_id=N`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch(batch, sink, batch_id)
 
     return write
 
@@ -63,11 +71,8 @@ def drain(
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
-    """All micro-batches of a sink with their batch_id, or None before the first."""
-    try:
-        return spark.read.parquet(sink)
-    except AnalysisException:
-        return None
+    """Committed rows of all micro-batches with their batch_id, or None before the first."""
+    return read_committed(spark, sink, ["batch_id"])
 
 
 def latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:

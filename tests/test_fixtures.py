@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logatlas.plans.jobs import run_report
+from logatlas.plans.jobs import read_current_report, run_folder, run_report
 from tests.conftest import access_table, host_table, lines_of, log_line
 
 GOLDEN_LOG = [
@@ -28,8 +28,8 @@ def run_all(spark, folder, log, lookup):
     out = {}
     for name in GOLDEN:
         path = f"{folder}/{name}"
-        run_report(name, access_table(spark, log), host_table(spark, lookup), path)
-        out[name] = lines_of(path)
+        run_report(name, access_table(spark, log), host_table(spark, lookup), path, run_id="1")
+        out[name] = lines_of(run_folder(path, "1"))
     return out
 
 
@@ -43,8 +43,8 @@ def test_golden_reports_from_text_files(spark, tmp_folder):
         fh.write("\n".join(GOLDEN_LOOKUP) + "\n")
     for name, expected in GOLDEN.items():
         out = f"{tmp_folder}/{name}"
-        rows = run_report_files(spark, name.upper(), log_path, lookup_path, out)
-        assert lines_of(out) == expected
+        rows = run_report_files(spark, name.upper(), log_path, lookup_path, out, run_id="1")
+        assert lines_of(run_folder(out, "1")) == expected
         assert [r["position"] for r in rows.orderBy("position").collect()] == list(range(1, len(expected) + 1))
 
 
@@ -96,11 +96,15 @@ def test_unknown_report_fails_before_touching_output(spark, tmp_folder):
     assert os.listdir(target) == ["earlier.txt"]
 
 
-def test_output_is_replaced(spark, tmp_folder):
+def test_newest_run_replaces_earlier_output(spark, tmp_folder):
+    import os
+
     out = f"{tmp_folder}/r1"
     run_report("requests_by_country", access_table(spark, GOLDEN_LOG), host_table(spark, GOLDEN_LOOKUP), out)
     run_report("requests_by_country", access_table(spark, GOLDEN_LOG[:2]), host_table(spark, GOLDEN_LOOKUP), out)
-    assert lines_of(out) == ["Canada\t2"]
+    current = read_current_report(spark, out, "country string, request_count bigint")
+    assert [tuple(r) for r in current.collect()] == [("Canada", 2)]
+    assert len([d for d in os.listdir(out) if d.startswith("run=")]) == 2  # nothing deleted
 
 
 def test_odd_lines_parse(spark):

@@ -12,19 +12,21 @@ from tests.conftest import access_table, host_table, log_line
 def test_access_ingest_splits_one_scan(spark, tmp_folder):
     # Made-up lines: a good one, a short one, one with an empty host, an empty one.
     lines = access_table(spark, [log_line("a", "/x"), "b - -", " c - - x y z w", ""])
-    ingest.ingest_access_log(lines, tmp_folder)
-    req = sorted((r["line_id"], r["hostname"], r["url"]) for r in ingest.read_ingested_requests(spark, tmp_folder).collect())
+    out = f"{tmp_folder}/requests"
+    ingest.ingest_access_log(lines, out)
+    req = sorted((r["line_id"], r["hostname"], r["url"]) for r in ingest.read_ingested_requests(spark, out).collect())
     assert req == [(1, "a", "/x"), (2, "b", None)]
-    q = sorted((r["line_id"], r["reason"]) for r in ingest.read_access_quarantine(spark, tmp_folder).collect())
+    q = sorted((r["line_id"], r["reason"]) for r in ingest.read_access_quarantine(spark, out).collect())
     assert q == [(2, "short_line"), (3, "empty_host"), (4, "empty_host")]
 
 
 def test_lookup_ingest_quarantine_reasons(spark, tmp_folder):
     lookup = host_table(spark, ["a,Canada", "", "nocomma", ",Spain", "b, ", "c,Peru,src=x"])
-    ingest.ingest_host_lookup(lookup, tmp_folder)
-    hosts = sorted((r["hostname"], r["country"]) for r in ingest.read_ingested_hosts(spark, tmp_folder).collect())
+    out = f"{tmp_folder}/hosts"
+    ingest.ingest_host_lookup(lookup, out)
+    hosts = sorted((r["hostname"], r["country"]) for r in ingest.read_ingested_hosts(spark, out).collect())
     assert hosts == [("a", "Canada"), ("c", "Peru")]
-    q = sorted((r["line_id"], r["reason"]) for r in ingest.read_lookup_quarantine(spark, tmp_folder).collect())
+    q = sorted((r["line_id"], r["reason"]) for r in ingest.read_lookup_quarantine(spark, out).collect())
     assert q == [(2, "empty_line"), (3, "no_comma"), (4, "empty_hostname"), (5, "blank_country")]
 
 
@@ -49,10 +51,10 @@ def test_incremental_runs_cut_anywhere_count_each_row_once(spark, data_dir, tmp_
     for cut in (ids[10], ids[500], ids[501], ids[-2]):
         ingest.incremental_run(spark, lines, lookup, tmp_folder, upto_line_id=cut)
     # A run that dies after writing its delta but before committing ...
-    partial = spark.read.parquet(f"{tmp_folder}/deltas/run=0")
-    runs = spark.read.parquet(f"{tmp_folder}/progress").count()
-    partial.write.mode("overwrite").parquet(f"{tmp_folder}/deltas/run={runs}")
-    # ... is redone by the next run under the same id.
+    partial = spark.read.parquet(f"{tmp_folder}/deltas/run=0").drop("attempt")
+    runs = spark.read.parquet(f"{tmp_folder}/deltas/_commits").count()
+    partial.write.parquet(f"{tmp_folder}/deltas/run={runs}/attempt=0-dead")
+    # ... is redone by the next run under the same id; its attempt is never read.
     totals = ingest.incremental_run(spark, lines, lookup, tmp_folder)
     assert sorted(tuple(r) for r in totals.collect()) == expected
     again = ingest.incremental_run(spark, lines, lookup, tmp_folder)
@@ -66,4 +68,4 @@ def test_incremental_picks_up_new_lines(spark, tmp_folder):
     more = first.unionByName(access_table(spark, [log_line("a", "/z")], start_id=3))
     totals = ingest.incremental_run(spark, more, lookup, tmp_folder)
     assert sorted(tuple(r) for r in totals.collect()) == [("Canada", 2), ("Peru", 1)]
-    assert spark.read.parquet(f"{tmp_folder}/progress").agg(F.max("high_water")).first()[0] == 3
+    assert spark.read.parquet(f"{tmp_folder}/deltas/_commits").agg(F.max("high_water")).first()[0] == 3

@@ -103,3 +103,17 @@ def test_streaming_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_folde
         (dt.datetime(2024, 1, 1, 11), "Peru", 1),
         (dt.datetime(2024, 1, 1, 12), "Canada", 2),
     ]
+
+
+def test_replayed_and_unfinished_batches_are_read_once(spark, tmp_folder):
+    from logatlas.streaming.sinks import all_rows, write_batch
+
+    sink = f"{tmp_folder}/sink"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "line_id bigint, reason string")
+    write_batch(rows, sink, 0)
+    write_batch(rows, sink, 0)  # the same batch again, as after a restart
+    write_batch(rows.limit(1), sink, 1)
+    # An attempt that died before its commit record: written, never committed.
+    rows.write.parquet(f"{sink}/batch_id=2/attempt=0-unfinished")
+    got = sorted(tuple(r) for r in all_rows(spark, sink, "line_id bigint, reason string").collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b")]
