@@ -18,9 +18,11 @@ from logatlas.operators.aggregations import (
 from logatlas.operators.filters import filter_named_countries, filter_path_requests
 from logatlas.operators.joins import join_host_counts, join_requests_country, join_url_countries
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of, load, path_requests_of, requests_of
+from logatlas.operators.ordering import sort_by_count_desc, sort_by_country_then_count, sort_by_url, with_position
 from logatlas.plans.reports import country_counts, url_counts, url_country_sets
+from logatlas.sources.storage import work_dir
 from logatlas.sources.tables import read_access_lines, read_host_lines
-from logatlas.sources.text import scan_access_log, scan_host_country
+from logatlas.sources.text import read_lines, read_report_tsv, scan_access_log, scan_host_country, write_report_tsv
 
 
 def run_scan_access_log(spark: SparkSession, base: str) -> DataFrame:
@@ -97,6 +99,63 @@ def run_format_country_list(spark: SparkSession, base: str) -> DataFrame:
     return format_country_list(url_country_sets(requests_of(lines), listings_of(lookup)))
 
 
+def run_sort_by_count_desc(spark: SparkSession, base: str) -> DataFrame:
+    """Country totals in report order (count descending, country), with position."""
+    lines, lookup = load(spark, base)
+    return with_position(sort_by_count_desc(country_counts(requests_of(lines), listings_of(lookup))))
+
+
+def run_sort_by_country_then_count(spark: SparkSession, base: str) -> DataFrame:
+    """Country and URL counts in report order (country, count descending, url), with position."""
+    lines, lookup = load(spark, base)
+    return with_position(sort_by_country_then_count(url_counts(requests_of(lines), listings_of(lookup))))
+
+
+def run_sort_by_url(spark: SparkSession, base: str) -> DataFrame:
+    """URL country lists in url order, with position."""
+    lines, lookup = load(spark, base)
+    sets = url_country_sets(requests_of(lines), listings_of(lookup))
+    return with_position(sort_by_url(format_country_list(sets)))
+
+
+def run_sink_report_tsv(spark: SparkSession, base: str) -> DataFrame:
+    """The lines written for the country totals report, read back as text."""
+    lines, lookup = load(spark, base)
+    folder = work_dir(spark, "country_counts_tsv")
+    write_report_tsv(sort_by_count_desc(country_counts(requests_of(lines), listings_of(lookup))), folder)
+    return read_lines(spark, folder)
+
+
+def run_scan_report_tsv(spark: SparkSession, base: str) -> DataFrame:
+    """The URL country lists written as TSV and read back with a fixed schema."""
+    lines, lookup = load(spark, base)
+    folder = work_dir(spark, "url_lists_tsv")
+    sets = url_country_sets(requests_of(lines), listings_of(lookup))
+    write_report_tsv(sort_by_url(format_country_list(sets)), folder)
+    return read_report_tsv(spark, folder, "url string, countries string")
+
+
+SORT_BY_COUNT_DESC_SQL = BASE_SQL + """
+SELECT country, request_count,
+       row_number() OVER (ORDER BY request_count DESC, country) AS position
+FROM country_counts
+"""
+SORT_BY_COUNTRY_THEN_COUNT_SQL = BASE_SQL + """
+SELECT country, url, request_count,
+       row_number() OVER (ORDER BY country, request_count DESC, url) AS position
+FROM url_counts
+"""
+SORT_BY_URL_SQL = BASE_SQL + """
+SELECT url, string_agg(country, ', ' ORDER BY country) AS countries,
+       row_number() OVER (ORDER BY url) AS position
+FROM url_pairs GROUP BY url
+"""
+SINK_REPORT_TSV_SQL = BASE_SQL + """
+SELECT country || chr(9) || CAST(request_count AS VARCHAR) AS value FROM country_counts
+"""
+SCAN_REPORT_TSV_SQL = BASE_SQL + """
+SELECT url, string_agg(country, ', ' ORDER BY country) AS countries FROM url_pairs GROUP BY url
+"""
 SCAN_ACCESS_LOG_SQL = BASE_SQL + "SELECT hostname, url FROM requests"
 SCAN_HOST_COUNTRY_SQL = BASE_SQL + "SELECT hostname, country FROM listings"
 FILTER_PATH_REQUESTS_SQL = BASE_SQL + "SELECT hostname, url FROM path_requests"

@@ -126,3 +126,22 @@ def test_odd_lines_parse(spark):
     lookup = ["x,\tSpain\r", "y", "z, ", ",Spain", "", "w,Ã,extra", None]
     listed = sorted((r["hostname"], r["country"]) for r in listings_of(host_table(spark, lookup)).collect())
     assert listed == [("w", "Ã"), ("x", "Spain")]
+
+
+def test_tsv_round_trip_and_malformed_lines(spark, tmp_folder):
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import SparkRuntimeException
+
+    from logatlas.sources.text import read_report_tsv, write_report_tsv
+
+    long_url = "/search?q=" + "x" * 3000
+    rows = [("Korea", '/x"y', 3), ("São Tomé", "/ü?é=%C3%A9", 2), ("Peru", long_url, 1)]
+    df = spark.createDataFrame(rows, "country string, url string, request_count bigint")
+    write_report_tsv(df, f"{tmp_folder}/ok")
+    back = read_report_tsv(spark, f"{tmp_folder}/ok", "country string, url string, request_count bigint")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    for bad in ("Peru\t/x", "Peru\t/x\tmany", "Peru\t/x\t1\textra"):
+        folder = f"{tmp_folder}/bad{len(bad)}"
+        spark.createDataFrame([(bad,)], "value string").write.text(folder)
+        with pytest.raises((PySparkException, SparkRuntimeException)):
+            read_report_tsv(spark, folder, "country string, url string, request_count bigint").collect()

@@ -29,6 +29,11 @@ PAIRS = {
     "join_url_countries": (stages.run_join_url_countries, stages.JOIN_URL_COUNTRIES_SQL),
     "collect_countries_by_url": (stages.run_collect_countries_by_url, stages.COLLECT_COUNTRIES_BY_URL_SQL),
     "format_country_list": (stages.run_format_country_list, stages.FORMAT_COUNTRY_LIST_SQL),
+    "sort_by_count_desc": (stages.run_sort_by_count_desc, stages.SORT_BY_COUNT_DESC_SQL),
+    "sort_by_country_then_count": (stages.run_sort_by_country_then_count, stages.SORT_BY_COUNTRY_THEN_COUNT_SQL),
+    "sort_by_url": (stages.run_sort_by_url, stages.SORT_BY_URL_SQL),
+    "sink_report_tsv": (stages.run_sink_report_tsv, stages.SINK_REPORT_TSV_SQL),
+    "scan_report_tsv": (stages.run_scan_report_tsv, stages.SCAN_REPORT_TSV_SQL),
     "unlisted_host_requests": (diagnostics.run_unlisted_host_requests, diagnostics.UNLISTED_HOST_REQUESTS_SQL),
     "conflicting_host_labels": (diagnostics.run_conflicting_host_labels, diagnostics.CONFLICTING_HOST_LABELS_SQL),
     "non_path_targets": (diagnostics.run_non_path_targets, diagnostics.NON_PATH_TARGETS_SQL),
