@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import SparkSession
-
 from logatlas.plans.jobs import report_builder, run_report_files
+from logatlas.session import build_session
 
 
 def main(argv: list[str]) -> int:
@@ -26,7 +25,7 @@ def main(argv: list[str]) -> int:
     except ValueError as err:
         print(err, file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"logatlas-{name}").getOrCreate()
+    spark = build_session(f"logatlas-{name}")
     try:
         run_report_files(spark, name, log_path, lookup_path, output)
     finally:

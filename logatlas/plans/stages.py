@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logatlas.operators.aggregations import (
-    collect_countries_by_url,
     count_by_host,
     format_country_list,
     resolve_host_country,

@@ -54,20 +54,25 @@ def drain(
     checkpoint: str,
     output_mode: str,
     on_batch: Callable[[DataFrame, int], None],
-) -> None:
-    """Run `stream` over everything available now, then stop.
-
-    Progress and state live in `checkpoint`; running again resumes after the
-    last committed batch.
+    processing_time: str | None = None,
+):
+    """Run `stream` into `on_batch`.
+
+    By default it processes everything available now and stops (a scheduled
+    run); with `processing_time` (for example '1 minute') it keeps running and
+    the started query is returned.  Progress and state live in `checkpoint`;
+    starting again resumes after the last committed batch.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
     )
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
