@@ -125,50 +125,61 @@ def url_request_counts(requests: DataFrame) -> DataFrame:
 
 
 def run_unlisted_host_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts whose requests no report can place, with their request counts."""
     lines, lookup = load(spark, base)
     return unlisted_host_requests(requests_of(lines), listings_of(lookup))
 
 
 def run_conflicting_host_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts the lookup gives several countries, with the one the reports use."""
     return conflicting_host_labels(listings_of(read_host_lines(spark, base)))
 
 
 def run_non_path_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Targets that are present but not paths, with their counts."""
     return non_path_targets(requests_of(read_access_lines(spark, base)))
 
 
 def run_malformed_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines with an empty host or too short to carry a target."""
     return malformed_log_lines(read_access_lines(spark, base))
 
 
 def run_lookup_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """One row: how much of the traffic the lookup places in a country."""
     lines, lookup = load(spark, base)
     return lookup_coverage(requests_of(lines), host_dimension(lookup))
 
 
 def run_report_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per country, all requests against path requests: R2 never exceeds R1."""
     lines, lookup = load(spark, base)
     return report_consistency_check(requests_of(lines), host_dimension(lookup))
 
 
 def run_host_case_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Logged hosts that miss the lookup only by letter case."""
     lines, lookup = load(spark, base)
     return host_case_variants(requests_of(lines), listings_of(lookup))
 
 
 def run_late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per log file, lines that arrived over an hour late and the longest delay."""
     return late_arrival_profile(read_access_lines(spark, base))
 
 
 def run_hosts_per_country(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct listed hosts per country of the host dimension."""
     return hosts_per_country(host_dimension(read_host_lines(spark, base)))
 
 
 def run_log_manifest_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered log lines against the registered file list."""
     return log_manifest_reconcile(read_access_lines(spark, base), read_log_files(spark, base))
 
 
 def run_url_request_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Path requests per URL from any host."""
     return url_request_counts(requests_of(read_access_lines(spark, base)))
 
 

@@ -186,21 +186,19 @@ def common_sections(requests: DataFrame, k: int = SECTION_VOCABULARY) -> list[st
     return [r["section"] for r in top.collect()]
 
 
-def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
-    """Most likely country (and its probability) for every host with requests
-    and no listing, learned from the hours and sections listed hosts request."""
-    host_dim = resolve_host_country(named_listings)
-    sections = common_sections(requests)
-    features = activity_features(requests, sections).checkpoint()
-    inputs = [c for c in features.columns if c != "hostname"]
-    training = features.join(host_dim, "hostname")
+def fit_country_model(training: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression from activity shares to country."""
+    inputs = [c for c in training.columns if c not in ("hostname", "country")]
     indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=60, regParam=0.01)
-    model = Pipeline(stages=[indexer, assembler, lr]).fit(training)
+    return Pipeline(stages=[indexer, assembler, lr]).fit(training)
+
+
+def predict_country(model: PipelineModel, hosts: DataFrame) -> DataFrame:
+    """(hostname, country, confidence): the most probable label for each host."""
     labels = model.stages[0].labels
-    unlisted = features.join(host_dim, "hostname", "left_anti")
-    scored = model.stages[2].transform(model.stages[1].transform(unlisted))
+    scored = model.stages[2].transform(model.stages[1].transform(hosts))
     probs = vector_to_array("probability")
     best = F.array_position(probs, F.array_max(probs)) - 1
     label_array = F.array(*[F.lit(x) for x in labels])
@@ -211,6 +209,29 @@ def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> D
     )
 
 
+def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
+    """Most likely country (and its probability) for every host with requests
+    and no listing, learned from the hours and sections listed hosts request."""
+    host_dim = resolve_host_country(named_listings)
+    features = activity_features(requests, common_sections(requests)).checkpoint()
+    model = fit_country_model(features.join(host_dim, "hostname"))
+    return predict_country(model, features.join(host_dim, "hostname", "left_anti"))
+
+
+def host_country_holdout_accuracy(requests: DataFrame, named_listings: DataFrame) -> tuple[float, float]:
+    """(model accuracy, majority-label accuracy) on the held-out fifth of
+    listed hosts, training on the rest."""
+    host_dim = resolve_host_country(named_listings)
+    labelled = activity_features(requests, common_sections(requests)).join(host_dim, "hostname").checkpoint()
+    train, test = labelled.where(~holdout_fold()), labelled.where(holdout_fold())
+    predicted = predict_country(fit_country_model(train), test.drop("country"))
+    scored = predicted.join(test.select("hostname", F.col("country").alias("truth")), "hostname")
+    accuracy = scored.agg(F.avg((F.col("country") == F.col("truth")).cast("double"))).first()[0]
+    majority = train.groupBy("country").count().orderBy(F.desc("count"), "country").first()["country"]
+    baseline = test.agg(F.avg((F.col("country") == majority).cast("double"))).first()[0]
+    return float(accuracy or 0.0), float(baseline or 0.0)
+
+
 def run_automated_host_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Probability of being an automated client for each host without a country."""
     lines, lookup = load(spark, base)

@@ -84,3 +84,11 @@ def test_classifier_scores_only_unlisted_hosts(spark):
     ).collect()
     assert [r["hostname"] for r in out] == ["newbot"]
     assert 0.0 <= out[0]["p_automated"] <= 1.0 and out[0]["p_automated"] > 0.5
+
+
+def test_country_imputation_beats_the_majority_label(spark, data_dir):
+    lines, lookup = load(spark, f"{data_dir}/sf0.1")
+    accuracy, baseline = models.host_country_holdout_accuracy(
+        requests_of(lines, keep=["value"]), listings_of(lookup)
+    )
+    assert accuracy > baseline
