@@ -12,11 +12,12 @@ from logatlas.functions.parsing import (
     malformed_reason,
 )
 from logatlas.functions.timeparse import request_time, utc_day
-from logatlas.functions.urls import server_of, url_section
+from logatlas.functions.urls import file_day, server_of, url_section
 
 __all__ = [
     "CONTROL_AND_SPACE",
     "clean",
+    "file_day",
     "is_short_line",
     "log_host",
     "log_target",

@@ -17,3 +17,10 @@ def server_of(file_name: Column | str = "file_name") -> Column:
     """The writing server: the file name's text before its first '/'."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return F.substring_index(c, "/", 1)
+
+
+def file_day(file_name: Column | str = "file_name") -> Column:
+    """Date in a rotated log file's name ('.../access.log-YYYYMMDD'), or NULL."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    digits = F.regexp_extract(c, r"(\d{8})$", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")

@@ -3,7 +3,9 @@ incremental totals.
 
 Each ingest reads its landing table once and writes one Parquet folder
 partitioned by `status`, so the typed table and its quarantine come out of a
-single scan; readers pick their side by partition pruning.
+single scan; readers pick their side by partition pruning.  The requests
+table is also partitioned by the log file's date, so queries over a range of
+days read only those days.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logatlas.functions.parsing import log_host, log_target, lookup_country, lookup_host, malformed_reason
+from logatlas.functions.urls import file_day
 from logatlas.operators.aggregations import sum_by_country
 from logatlas.operators.joins import join_host_counts
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of
@@ -25,8 +28,9 @@ OK = "ok"
 
 
 def ingest_access_log(access_lines: DataFrame, folder: str) -> None:
-    """Parse every log line once into `folder`, partitioned by status:
-    'ok', 'short_line' (a request without target) or 'empty_host'."""
+    """Parse every log line once into the new folder `folder`, partitioned by
+    status ('ok', 'short_line': a request without target, or 'empty_host')
+    and by the date in the log file's name (`log_day`)."""
     parsed = access_lines.select(
         "line_id",
         "file_name",
@@ -34,8 +38,9 @@ def ingest_access_log(access_lines: DataFrame, folder: str) -> None:
         log_host("value").alias("hostname"),
         log_target("value").alias("url"),
         F.coalesce(malformed_reason("value"), F.lit(OK)).alias("status"),
+        file_day("file_name").alias("log_day"),
     )
-    parsed.write.mode("errorifexists").partitionBy("status").parquet(folder)
+    parsed.write.mode("errorifexists").partitionBy("status", "log_day").parquet(folder)
 
 
 def read_ingested_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,16 @@ def test_incremental_picks_up_new_lines(spark, tmp_folder):
     totals = ingest.incremental_run(spark, more, lookup, tmp_folder)
     assert sorted(tuple(r) for r in totals.collect()) == [("Canada", 2), ("Peru", 1)]
     assert spark.read.parquet(f"{tmp_folder}/deltas/_commits").agg(F.max("high_water")).first()[0] == 3
+
+
+def test_ingested_requests_prune_by_log_day(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    first = access_table(spark, [log_line("a", "/x")], file_name="web-01/access.log-20240304")
+    second = access_table(spark, [log_line("b", "/y")], file_name="web-01/access.log-20240305", start_id=2)
+    out = f"{tmp_folder}/requests"
+    ingest.ingest_access_log(first.unionByName(second), out)
+    day = spark.read.parquet(out).where(F.col("log_day") == "2024-03-05")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "log_day" in plan
+    assert [r["hostname"] for r in day.collect()] == ["b"]
