@@ -33,6 +33,26 @@ def host_dimension(host_lines: DataFrame) -> DataFrame:
     return resolve_host_country(listings_of(host_lines))
 
 
+def save_host_dimension(host_lines: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Store the host dimension as catalog table `table`, bucketed and sorted
+    by hostname into `buckets` buckets, and return it.
+
+    Reports that join it on hostname with `spark.sql.shuffle.partitions`
+    equal to `buckets` shuffle only the traffic side: the stored side is
+    already partitioned (and sorted) by hostname.  The table is created new;
+    an existing table of that name is an error.
+    """
+    spark = host_lines.sparkSession
+    (
+        host_dimension(host_lines)
+        .write.bucketBy(buckets, "hostname")
+        .sortBy("hostname")
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 def load(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The two landing tables every report reads: access_lines, host_lines."""
     return read_access_lines(spark, base), read_host_lines(spark, base)

@@ -46,9 +46,13 @@ from logatlas.operators.ordering import (
 from logatlas.plans.common import BASE_SQL, listings_of, load, requests_of
 
 
-def country_counts(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
-    """Unordered R1 rows: (country, request_count)."""
-    host_dim = resolve_host_country(named_listings)
+def country_counts(
+    requests: DataFrame, named_listings: DataFrame | None, host_dim: DataFrame | None = None
+) -> DataFrame:
+    """Unordered R1 rows: (country, request_count).  A stored host dimension
+    (see `save_host_dimension`) may be given instead of the listings."""
+    if host_dim is None:
+        host_dim = resolve_host_country(named_listings)
     return sum_by_country(join_host_counts(count_by_host(requests), host_dim))
 
 
@@ -62,11 +66,16 @@ def host_url_counts(requests: DataFrame) -> DataFrame:
 
 
 def url_counts(
-    requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
+    requests: DataFrame,
+    named_listings: DataFrame | None,
+    hot_min_rows: int = HOT_HOST_MIN_ROWS,
+    host_dim: DataFrame | None = None,
 ) -> DataFrame:
-    """Unordered R2 rows: (country, url, request_count)."""
+    """Unordered R2 rows: (country, url, request_count).  A stored host
+    dimension may be given instead of the listings."""
     path = filter_path_requests(requests).select("hostname", "url")
-    host_dim = resolve_host_country(named_listings)
+    if host_dim is None:
+        host_dim = resolve_host_country(named_listings)
     return count_located(path, host_dim, ["url"], hot_min_rows=hot_min_rows)
 
 

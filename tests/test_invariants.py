@@ -124,3 +124,25 @@ def test_hot_host_split_gives_the_plain_join(inputs):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert low_rows == sorted(reports.url_counts(requests, listings).collect())
     assert low3_rows == sorted(reports.url_country_sets(requests, listings).collect())
+
+
+def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
+    from logatlas.plans.common import save_host_dimension
+
+    requests, listings, lookup = inputs
+    table = "host_dim_bucketed_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    stored = save_host_dimension(lookup, table, buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        r1 = reports.country_counts(requests, None, host_dim=stored)
+        plan = _plan(r1)
+        rows = sorted(r1.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "SortMergeJoin" in plan
+    # Traffic is shuffled by hostname and totals by country; the stored side is not shuffled.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert rows == sorted(reports.country_counts(requests, listings).collect())
