@@ -33,6 +33,15 @@ from logatlas.streaming.sinks import (
 HOURLY_WATERMARK = "2 hours"
 
 
+def static_dimension(dim: DataFrame) -> DataFrame:
+    """The lookup side of a stream-static join, computed once per run.
+
+    Without this every micro-batch would re-read and re-aggregate the lookup;
+    the checkpointed copy in the shared folder is read instead.
+    """
+    return dim.checkpoint(eager=True)
+
+
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     root = work_dir(spark, name)
     return f"{root}/checkpoint", f"{root}/sink"
@@ -44,7 +53,7 @@ def stream_requests_by_country(
     """R1 totals kept in streaming state; returns the totals after the stream drains."""
     counts = (
         requests_of(stream)
-        .join(host_dimension(host_lines), "hostname")
+        .join(static_dimension(host_dimension(host_lines)), "hostname")
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
@@ -58,7 +67,7 @@ def stream_url_counts_by_country(
     """R2 counts kept in streaming state; each batch writes the keys it changed."""
     counts = (
         filter_path_requests(requests_of(stream))
-        .join(host_dimension(host_lines), "hostname")
+        .join(static_dimension(host_dimension(host_lines)), "hostname")
         .groupBy("country", "url")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
@@ -71,7 +80,7 @@ def stream_countries_by_url(
 ) -> DataFrame:
     """R3 country sets kept in streaming state (one set per URL, bounded by
     the number of country labels)."""
-    listings = listings_of(host_lines).select("hostname", "country").distinct()
+    listings = static_dimension(listings_of(host_lines).select("hostname", "country").distinct())
     sets = (
         filter_path_requests(requests_of(stream))
         .join(listings, "hostname")
@@ -89,7 +98,7 @@ def stream_first_seen_urls(
     """Each country's first request of each URL: smallest line_id and its arrival."""
     firsts = (
         filter_path_requests(requests_of(stream, keep=["line_id", "arrived_at"]))
-        .join(host_dimension(host_lines), "hostname")
+        .join(static_dimension(host_dimension(host_lines)), "hostname")
         .groupBy("country", "url")
         .agg(F.min(F.struct("line_id", "arrived_at")).alias("_first"))
         .select(
@@ -127,7 +136,7 @@ def stream_hourly_country_counts(
     ).where(F.col("request_time").isNotNull())
     counts = (
         timed.withWatermark("request_time", watermark)
-        .join(host_dimension(host_lines), "hostname")
+        .join(static_dimension(host_dimension(host_lines)), "hostname")
         .groupBy(F.window("request_time", "1 hour").alias("hour"), "country")
         .agg(F.count(F.lit(1)).alias("request_count"))
         .select(
