@@ -41,13 +41,14 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
     shared_dir(spark)  # fail early, with a clear message, if there is no shared folder
     frozen = ordered.checkpoint(eager=True)
     part = F.spark_partition_id()
+    # One small row per non-empty partition: its index and row count.
     sizes = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
     counts = {r["_part"]: r["_rows"] for r in sizes}
-    n_parts = frozen.rdd.getNumPartitions()
     offsets, running = [], 0
-    for p in range(n_parts):
+    for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
-    offset: Column = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]), part + 1)
+    table = F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]])
+    offset: Column = F.element_at(table, part + 1)
     index = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     return frozen.withColumn(name, offset + index + 1)
