@@ -4,14 +4,16 @@
 
 REPORT is requests_by_country, url_counts_by_country or countries_by_url
 (any case).  LOG_PATH and LOOKUP_PATH are files or folders of text lines.
-OUTPUT is replaced by the tab-separated report.
+Each run writes the tab-separated report to a new OUTPUT/run=<id> folder;
+the newest run is the current report and earlier runs are kept.
 """
 
 from __future__ import annotations
 
 import sys
 
-from logatlas.plans.jobs import report_builder, run_report_files
+from logatlas.plans.jobs import report_builder, run_folder, run_report_files
+from logatlas.sources.storage import new_attempt
 from logatlas.session import build_session
 
 
@@ -27,7 +29,9 @@ def main(argv: list[str]) -> int:
         return 2
     spark = build_session(f"logatlas-{name}")
     try:
-        run_report_files(spark, name, log_path, lookup_path, output)
+        run_id = new_attempt()
+        run_report_files(spark, name, log_path, lookup_path, output, run_id)
+        print(run_folder(output, run_id))
     finally:
         spark.stop()
     return 0

@@ -20,7 +20,7 @@ def land(spark, folder, name, values, start_id, file_name="web-01/access.log-202
     if line_nos is not None:
         rows = [(r[0], r[1], n, r[3], r[4]) for r, n in zip(df.collect(), line_nos)]
         df = spark.createDataFrame(rows, df.schema)
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/landing/{name}")
+    df.coalesce(1).write.parquet(f"{folder}/landing/{name}")
 
 
 @pytest.fixture()
