@@ -45,7 +45,7 @@ def tmp_folder():
 
 
 def log_line(host: str, target: str, when: str = "01/Jan/2024:00:00:00 +0000") -> str:
-    """A Common Log Format line for `host` requesting `target`."""
+    """A made-up Common Log Format line for `host` requesting `target`."""
     return f'{host} - - [{when}] "GET {target} HTTP/1.1" 200 10'
 
 

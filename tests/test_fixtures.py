@@ -7,6 +7,7 @@ import pytest
 from logatlas.plans.jobs import read_current_report, run_folder, run_report
 from tests.conftest import access_table, host_table, lines_of, log_line
 
+# Made-up log and lookup lines for the golden test; hosts use documentation names and addresses.
 GOLDEN_LOG = [
     'a.example - - [01/Jan/2024:00:00:00 +0000] "GET /y HTTP/1.1" 200 10',
     'a.example - - [01/Jan/2024:00:00:00 +0000] "GET /y HTTP/1.1" 200 10',
@@ -48,6 +49,7 @@ def test_golden_reports_from_text_files(spark, tmp_folder):
         assert [r["position"] for r in rows.orderBy("position").collect()] == list(range(1, len(expected) + 1))
 
 
+# Made-up requests (host, target; None for a line holding only the host) and lookup lines.
 EDGE_CASES = [
     ("unlisted host sorts last", [("a", "/x"), ("b", "/y")], ["a,Canada"],
      ["Canada\t1"], ["Canada\t/x\t1"], ["/x\tCanada"]),

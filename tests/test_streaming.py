@@ -12,6 +12,7 @@ from logatlas.streaming import jobs as streaming
 from logatlas.streaming.sinks import read_access_stream
 from tests.conftest import access_table, host_table, log_line
 
+# Made-up lookup lines; host c is listed twice.
 LOOKUP = ["a,Canada", "b,Peru", "c,Peru", "c,Chile"]
 
 
