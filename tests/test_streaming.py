@@ -118,3 +118,14 @@ def test_replayed_and_unfinished_batches_are_read_once(spark, tmp_folder):
     rows.write.parquet(f"{sink}/batch_id=2/attempt=0-unfinished")
     got = sorted(tuple(r) for r in all_rows(spark, sink, "line_id bigint, reason string").collect())
     assert got == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_streaming_r2_restart_matches_batch(spark, landing):
+    lookup = host_table(spark, LOOKUP)
+    ck, sink = f"{landing}/c2r", f"{landing}/s2r"
+    streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
+    streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
+    land(spark, landing, "f3", [log_line("a", "/x"), log_line("b", "/q")], 9)
+    out = streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
+    batch = reports.url_counts(requests_of(spark.read.parquet(f"{landing}/landing/*")), listings_of(lookup))
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
