@@ -1,11 +1,13 @@
 """Joins of log facts to the lookup, on hostname.
 
-Traffic is skewed: one crawler can send a large share of all lines.  Facts are
-pre-aggregated per host before they meet the lookup wherever the report
-allows, and `attach_country` splits the few hot hosts off: their rows join a
-broadcast of just their own lookup rows, while the long tail takes the usual
-shuffle join (which adaptive execution may still turn into a broadcast when
-the lookup turns out small at run time).
+Traffic is skewed: one crawler can send a large share of all lines.  A
+lookup whose size estimate is within the broadcast threshold is broadcast to
+the requests, so skew cannot matter.  Beyond it, facts are pre-aggregated per
+host before they meet the lookup wherever the report allows, and
+`attach_country` splits the few hot hosts off: their rows join a broadcast of
+just their own lookup rows, while the long tail takes the usual shuffle join
+(which adaptive execution may still turn into a broadcast, or split further,
+from the sizes it measures at run time).
 """
 
 from __future__ import annotations

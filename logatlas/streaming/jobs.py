@@ -3,7 +3,8 @@
 Running totals (R1), per country and URL counts (R2), URL country sets (R3),
 first-seen URLs and hourly counts are stateful aggregations whose state sits
 in the checkpoint.  De-duplication of re-deliveries and the malformed-line
-quarantine are per-batch jobs (foreachBatch) with idempotent batch folders.
+quarantine are per-batch jobs (foreachBatch).  Every batch is written as a
+committed attempt, so a replayed batch is read once.
 """
 
 from __future__ import annotations
