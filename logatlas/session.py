@@ -23,6 +23,8 @@ ANALYTICS_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     # Keep the ranking limit below the shuffle for top-k reports.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    # Batch jobs run unattended: no web UI.
+    "spark.ui.enabled": "false",
 }
 
 
