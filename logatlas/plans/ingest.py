@@ -18,7 +18,7 @@ from logatlas.functions.urls import file_day
 from logatlas.operators.aggregations import sum_by_country
 from logatlas.operators.joins import join_host_counts
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of
-from logatlas.sources.storage import COMMITS, new_attempt, read_committed, try_read_parquet, work_dir
+from logatlas.sources.storage import COMMITS, new_attempt, try_read_parquet, work_dir
 from logatlas.sources.tables import read_access_lines, read_host_lines
 
 OK = "ok"
@@ -159,20 +159,25 @@ def incremental_run(
     """One run of the incremental requests-per-country job.
 
     Consumes access_lines rows after the last committed line_id (up to
-    `upto_line_id`, if given) and stores their per-host counts as a new
-    attempt of this run; the commit record carries the new high-water mark.
-    Run ids come from the committed runs, so a run that dies before
-    committing is redone under the same id, and only committed attempts are
-    read: every row counts exactly once however runs are cut.  Returns the
-    current totals, also stored under `<state_folder>/totals`.
+    `upto_line_id`, if given), adds their per-host counts to the previous
+    run's per-host totals, and stores the result as a new attempt of this
+    run; a commit record then names the attempt and the new high-water mark.
+    Run ids follow the committed runs, so a run that dies before committing
+    is redone under the same id, and only committed attempts are read: every
+    row counts exactly once however runs are cut.  Each run reads only the
+    new rows and the previous per-host totals, so its cost does not grow with
+    the number of runs.  Returns the current totals per country, also stored
+    under `<state_folder>/totals`.
     """
-    deltas_folder = f"{state_folder}/deltas"
-    ledger = try_read_parquet(spark, f"{deltas_folder}/{COMMITS}")
+    ledger_path = f"{state_folder}/{COMMITS}"
+    ledger = try_read_parquet(spark, ledger_path)
+    previous = None
     if ledger is None:
         run_id, high_water = 0, None
     else:
-        row = ledger.agg(F.max("run").alias("last"), F.max("high_water").alias("hw")).first()
-        run_id, high_water = int(row["last"]) + 1, row["hw"]
+        last = ledger.orderBy(F.desc("run"), F.desc("attempt")).first()
+        run_id, high_water = int(last["run"]) + 1, last["high_water"]
+        previous = spark.read.parquet(f"{state_folder}/host_totals/run={last['run']}/attempt={last['attempt']}")
 
     fresh = access_lines
     if high_water is not None:
@@ -180,26 +185,31 @@ def incremental_run(
     if upto_line_id is not None:
         fresh = fresh.where(F.col("line_id") <= F.lit(upto_line_id))
 
-    # Every consumed line lands in the delta, an empty host included, so the
-    # delta alone gives the new high-water mark; the join below drops the
+    # Every consumed line counts under its host, an empty host included, so
+    # the totals alone give the new high-water mark; the join below drops the
     # empty host, which no listing carries.
     delta = fresh.select("line_id", log_host("value").alias("hostname")).groupBy("hostname").agg(
         F.count(F.lit(1)).alias("request_count"), F.max("line_id").alias("last_line_id")
     )
+    merged = delta if previous is None else previous.unionByName(delta)
+    host_totals = merged.groupBy("hostname").agg(
+        F.sum("request_count").cast("bigint").alias("request_count"),
+        F.max("last_line_id").alias("last_line_id"),
+    )
     attempt = new_attempt()
-    delta_path = f"{deltas_folder}/run={run_id}/attempt={attempt}"
-    delta.write.mode("errorifexists").parquet(delta_path)
-    consumed_max = spark.read.parquet(delta_path).agg(F.max("last_line_id")).first()[0]
-    new_high_water = consumed_max if consumed_max is not None else high_water
+    totals_path = f"{state_folder}/host_totals/run={run_id}/attempt={attempt}"
+    host_totals.write.mode("errorifexists").parquet(totals_path)
+    stored = spark.read.parquet(totals_path)
+    new_high_water = stored.agg(F.max("last_line_id")).first()[0]
+    if new_high_water is None:
+        new_high_water = high_water
+
+    country_path = f"{state_folder}/totals/run={run_id}/attempt={attempt}"
+    country_totals = sum_by_country(join_host_counts(stored, host_dimension(host_lines)))
+    country_totals.write.mode("errorifexists").parquet(country_path)
     commit = spark.createDataFrame([(run_id, attempt, new_high_water)], "run long, attempt string, high_water long")
-    commit.coalesce(1).write.mode("append").parquet(f"{deltas_folder}/{COMMITS}")
-
-    deltas = read_committed(spark, deltas_folder, ["run"])
-    host_totals = deltas.groupBy("hostname").agg(F.sum("request_count").alias("request_count"))
-    totals = sum_by_country(join_host_counts(host_totals, host_dimension(host_lines)))
-    totals_path = f"{state_folder}/totals/run={run_id}/attempt={attempt}"
-    totals.write.mode("errorifexists").parquet(totals_path)
-    return spark.read.parquet(totals_path)
+    commit.coalesce(1).write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(country_path)
 
 
 def run_incremental_requests_by_country(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:

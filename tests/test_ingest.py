@@ -50,10 +50,10 @@ def test_incremental_runs_cut_anywhere_count_each_row_once(spark, data_dir, tmp_
     ids = sorted(r[0] for r in lines.select("line_id").collect())
     for cut in (ids[10], ids[500], ids[501], ids[-2]):
         ingest.incremental_run(spark, lines, lookup, tmp_folder, upto_line_id=cut)
-    # A run that dies after writing its delta but before committing ...
-    partial = spark.read.parquet(f"{tmp_folder}/deltas/run=0").drop("attempt")
-    runs = spark.read.parquet(f"{tmp_folder}/deltas/_commits").count()
-    partial.write.parquet(f"{tmp_folder}/deltas/run={runs}/attempt=0-dead")
+    # A run that dies after writing its totals but before committing ...
+    partial = spark.read.parquet(f"{tmp_folder}/host_totals/run=0").drop("attempt")
+    runs = spark.read.parquet(f"{tmp_folder}/_commits").count()
+    partial.write.parquet(f"{tmp_folder}/host_totals/run={runs}/attempt=9-dead")
     # ... is redone by the next run under the same id; its attempt is never read.
     totals = ingest.incremental_run(spark, lines, lookup, tmp_folder)
     assert sorted(tuple(r) for r in totals.collect()) == expected
@@ -68,7 +68,7 @@ def test_incremental_picks_up_new_lines(spark, tmp_folder):
     more = first.unionByName(access_table(spark, [log_line("a", "/z")], start_id=3))
     totals = ingest.incremental_run(spark, more, lookup, tmp_folder)
     assert sorted(tuple(r) for r in totals.collect()) == [("Canada", 2), ("Peru", 1)]
-    assert spark.read.parquet(f"{tmp_folder}/deltas/_commits").agg(F.max("high_water")).first()[0] == 3
+    assert spark.read.parquet(f"{tmp_folder}/_commits").agg(F.max("high_water")).first()[0] == 3
 
 
 def test_ingested_requests_prune_by_log_day(spark, tmp_folder):
