@@ -11,7 +11,7 @@ from logatlas.functions.parsing import (
     lookup_host,
     malformed_reason,
 )
-from logatlas.functions.timeparse import request_time, utc_day
+from logatlas.functions.timeparse import request_time, utc_day, utc_hour
 from logatlas.functions.urls import file_day, server_of, url_section
 
 __all__ = [
@@ -29,4 +29,5 @@ __all__ = [
     "server_of",
     "url_section",
     "utc_day",
+    "utc_hour",
 ]

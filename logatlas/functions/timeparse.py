@@ -26,3 +26,9 @@ def utc_day(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Hour of day (0-23) of an instant in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.pmod(F.unix_seconds(c), F.lit(86400)) / 3600).cast("int")

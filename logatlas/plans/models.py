@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logatlas.functions.parsing import log_tokens
-from logatlas.functions.timeparse import request_time
+from logatlas.functions.timeparse import request_time, utc_hour
 from logatlas.functions.urls import url_section
 from logatlas.operators.aggregations import resolve_host_country
 from logatlas.plans.common import listings_of, load, requests_of
@@ -47,7 +47,7 @@ def automation_features(requests: DataFrame) -> DataFrame:
     rest = F.lower(F.coalesce(F.get(tokens, 7), F.lit("")))
     method = F.get(tokens, 5)
     status = F.regexp_extract(rest, r"^\S*\s+(\d{3})", 1)
-    hour = F.hour(request_time("value"))
+    hour = utc_hour(request_time("value"))
     words = F.lit(False)
     for w in AUTOMATION_WORDS:
         words = words | rest.contains(w)
@@ -154,7 +154,7 @@ def activity_features(requests: DataFrame, sections: list[str]) -> DataFrame:
     site section (the `sections` given; all others share one column)."""
     timed = requests.select(
         "hostname",
-        F.hour(request_time("value")).alias("hour"),
+        utc_hour(request_time("value")).alias("hour"),
         F.when(F.col("url").startswith("/"), url_section("url")).alias("section"),
     )
     section_key = F.when(F.col("section").isin(sections), F.col("section")).otherwise(F.lit("~other"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logatlas.functions import request_time, server_of, url_section, utc_day
+from logatlas.functions import request_time, server_of, url_section, utc_day, utc_hour
 from logatlas.operators import (
     collect_countries_by_url,
     count_by_country_url,
@@ -101,6 +101,8 @@ def test_scalar_functions(spark):
          ('h - - [31/Dec/2023:23:30:00 -0100] "GET / HTTP/1.1" 200 1', "/", "solo")],
         "value string, url string, file_name string",
     )
+    hours = [r[0] for r in df.select(utc_hour(request_time("value"))).collect()]
+    assert hours == [0, None, 0]
     out = df.select(
         utc_day(request_time("value")).cast("string").alias("day"),
         url_section("url").alias("section"),
