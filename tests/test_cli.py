@@ -17,3 +17,9 @@ def test_unknown_report_touches_nothing(tmp_folder, capsys):
     assert main(["no_such_report", "log", "lookup", out]) == 2
     assert "unknown report" in capsys.readouterr().err
     assert not os.path.exists(out)
+
+
+def test_job_commands_check_their_arguments(capsys):
+    assert main(["incremental", "tables"]) == 2
+    assert main(["ingest-log"]) == 2
+    assert main([]) == 2
