@@ -24,9 +24,20 @@ HOT_HOST_LIMIT = 256
 SKEW_THRESHOLD_CONF = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 
+# Size assumed when a plan's statistics cannot be read: large, so no broadcast
+# is forced and the hot-host split stays on.
+UNKNOWN_SIZE = 1 << 62
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from its input file sizes); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of a plan (from its input file sizes); no job runs.
+
+    Sessions that do not expose the plan (remote clients) get UNKNOWN_SIZE.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no JVM handle on this DataFrame
+        return UNKNOWN_SIZE
 
 
 def _size_conf(df: DataFrame, key: str, default: int) -> int:

@@ -24,15 +24,19 @@ COMMITS = "_commits"  # names starting with '_' are skipped by Spark's file list
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; fails if the cluster names none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote sessions have no SparkContext; use the setting
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
         )
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

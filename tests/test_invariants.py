@@ -146,3 +146,14 @@ def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
     # Traffic is shuffled by hostname and totals by country; the stored side is not shuffled.
     assert plan.count("Exchange hashpartitioning") == 2
     assert rows == sorted(reports.country_counts(requests, listings).collect())
+
+
+def test_unknown_plan_size_takes_the_general_path(spark, inputs, monkeypatch):
+    from logatlas.operators import joins
+
+    requests, listings, _ = inputs
+    monkeypatch.setattr(joins, "estimated_bytes", lambda df: joins.UNKNOWN_SIZE)
+    assert not joins.broadcastable(listings)
+    general = sorted(reports.url_counts(requests, listings, hot_min_rows=20).collect())
+    monkeypatch.undo()
+    assert general == sorted(reports.url_counts(requests, listings).collect())
