@@ -41,6 +41,9 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
     shared_dir(spark)  # fail early, with a clear message, if there is no shared folder
     frozen = ordered.checkpoint(eager=True)
     part = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
+    if frozen.rdd.getNumPartitions() <= 1:  # metadata only: no offsets to add
+        return frozen.withColumn(name, index + 1)
     # One small row per non-empty partition: its index and row count.
     sizes = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
     counts = {r["_part"]: r["_rows"] for r in sizes}
@@ -50,5 +53,4 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
         running += counts.get(p, 0)
     table = F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]])
     offset: Column = F.element_at(table, part + 1)
-    index = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     return frozen.withColumn(name, offset + index + 1)

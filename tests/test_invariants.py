@@ -157,3 +157,8 @@ def test_unknown_plan_size_takes_the_general_path(spark, inputs, monkeypatch):
     general = sorted(reports.url_counts(requests, listings, hot_min_rows=20).collect())
     monkeypatch.undo()
     assert general == sorted(reports.url_counts(requests, listings).collect())
+
+
+def test_positions_of_one_partition(spark):
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k int").coalesce(1).orderBy("k")
+    assert [(r["k"], r["position"]) for r in with_position(df).collect()] == [(1, 1), (2, 2), (3, 3)]
