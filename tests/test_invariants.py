@@ -146,6 +146,8 @@ def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
     # Traffic is shuffled by hostname and totals by country; the stored side is not shuffled.
     assert plan.count("Exchange hashpartitioning") == 2
     assert rows == sorted(reports.country_counts(requests, listings).collect())
+    r2 = sorted(reports.url_counts(requests, None, host_dim=stored).collect())
+    assert r2 == sorted(reports.url_counts(requests, listings).collect())
 
 
 def test_unknown_plan_size_takes_the_general_path(spark, inputs, monkeypatch):
