@@ -262,11 +262,12 @@ STREAMING_COUNTRIES_BY_URL_SQL = BASE_SQL + """
 SELECT url, list(country ORDER BY country) AS countries FROM url_pairs GROUP BY url
 """
 STREAMING_FIRST_SEEN_URLS_SQL = BASE_SQL + """
-SELECT country, url, min(line_id) AS first_line_id, arg_min(arrived_at, line_id) AS first_arrived_at
+SELECT country, url, min(line_id) AS first_line_id,
+       timezone('UTC', arg_min(arrived_at, line_id)) AS first_arrived_at
 FROM path_requests JOIN host_dim USING (hostname) GROUP BY country, url
 """
 STREAMING_DEDUP_REDELIVERIES_SQL = """
-SELECT file_name, line_no, min(line_id) AS line_id, arg_min(arrived_at, line_id) AS arrived_at,
+SELECT file_name, line_no, min(line_id) AS line_id, timezone('UTC', arg_min(arrived_at, line_id)) AS arrived_at,
        arg_min(value, line_id) AS value
 FROM access_lines GROUP BY file_name, line_no
 """
