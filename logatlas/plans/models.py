@@ -12,7 +12,7 @@ host_country_imputation    most likely country of a host without a listing
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -104,11 +104,12 @@ def labelled_hosts(features: DataFrame, host_dim: DataFrame) -> DataFrame:
     )
 
 
-def fit_automation_model(training: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees over the traffic features."""
+def fit_automation_model(training: DataFrame) -> PipelineModel:
+    """Logistic regression over the (standardised) traffic features: each
+    optimisation step is one distributed pass over the per-host table."""
     assembler = VectorAssembler(inputCols=AUTOMATION_FEATURES, outputCol="features", handleInvalid="keep")
-    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed)
-    return Pipeline(stages=[assembler, trees]).fit(training)
+    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.001)
+    return Pipeline(stages=[assembler, lr]).fit(training)
 
 
 def score_automation(model: PipelineModel, hosts: DataFrame) -> DataFrame:
