@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logatlas.sources.storage import shared_dir
+from logatlas.sources.storage import freeze
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -37,9 +37,7 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
 
     The sort order must be total (ties broken) for positions to be repeatable.
     """
-    spark = ordered.sparkSession
-    shared_dir(spark)  # fail early, with a clear message, if there is no shared folder
-    frozen = ordered.checkpoint(eager=True)
+    frozen = freeze(ordered)
     part = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     if frozen.rdd.getNumPartitions() <= 1:  # metadata only: no offsets to add

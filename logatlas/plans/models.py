@@ -24,6 +24,7 @@ from logatlas.functions.timeparse import request_time, utc_hour
 from logatlas.functions.urls import url_section
 from logatlas.operators.aggregations import resolve_host_country
 from logatlas.plans.common import listings_of, load, requests_of
+from logatlas.sources.storage import freeze
 
 AUTOMATED_LABEL = "Automated"
 # Words that automated clients put in their user-agent strings.
@@ -129,7 +130,7 @@ def automated_host_classifier(requests: DataFrame, named_listings: DataFrame) ->
     host_dim = resolve_host_country(named_listings)
     # One scan builds the per-host table; training and scoring both read the
     # checkpointed copy in the shared folder.
-    features = automation_features(requests).checkpoint()
+    features = freeze(automation_features(requests))
     model = fit_automation_model(labelled_hosts(features, host_dim))
     unlisted = features.join(host_dim, "hostname", "left_anti")
     return score_automation(model, unlisted)
@@ -214,7 +215,7 @@ def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> D
     """Most likely country (and its probability) for every host with requests
     and no listing, learned from the hours and sections listed hosts request."""
     host_dim = resolve_host_country(named_listings)
-    features = activity_features(requests, common_sections(requests)).checkpoint()
+    features = freeze(activity_features(requests, common_sections(requests)))
     model = fit_country_model(features.join(host_dim, "hostname"))
     return predict_country(model, features.join(host_dim, "hostname", "left_anti"))
 
@@ -223,7 +224,7 @@ def host_country_holdout_accuracy(requests: DataFrame, named_listings: DataFrame
     """(model accuracy, majority-label accuracy) on the held-out fifth of
     listed hosts, training on the rest."""
     host_dim = resolve_host_country(named_listings)
-    labelled = activity_features(requests, common_sections(requests)).join(host_dim, "hostname").checkpoint()
+    labelled = freeze(activity_features(requests, common_sections(requests)).join(host_dim, "hostname"))
     train, test = labelled.where(~holdout_fold()), labelled.where(holdout_fold())
     predicted = predict_country(fit_country_model(train), test.drop("country"))
     scored = predicted.join(test.select("hostname", F.col("country").alias("truth")), "hostname")

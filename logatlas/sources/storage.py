@@ -41,6 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise `df` as a reliable checkpoint in the shared folder and cut
+    its lineage: later reads see exactly these rows, even after executor loss."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/logatlas/{label}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from logatlas.functions.parsing import malformed_reason
 from logatlas.functions.timeparse import request_time
 from logatlas.operators.filters import filter_path_requests
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of, requests_of
-from logatlas.sources.storage import work_dir
+from logatlas.sources.storage import freeze, work_dir
 from logatlas.sources.tables import read_host_lines
 from logatlas.streaming.sinks import (
     all_rows,
@@ -40,7 +40,7 @@ def static_dimension(dim: DataFrame) -> DataFrame:
     Without this every micro-batch would re-read and re-aggregate the lookup;
     the checkpointed copy in the shared folder is read instead.
     """
-    return dim.checkpoint(eager=True)
+    return freeze(dim)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
