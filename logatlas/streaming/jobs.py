@@ -49,7 +49,8 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_requests_by_country(
-    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str
+    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """R1 totals kept in streaming state; returns the totals after the stream drains."""
     counts = (
@@ -58,12 +59,13 @@ def stream_requests_by_country(
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
-    drain(counts, checkpoint, "complete", batch_writer(sink))
+    drain(counts, checkpoint, "complete", batch_writer(sink), state_partitions=state_partitions)
     return latest_snapshot(spark, sink, "country string, request_count bigint")
 
 
 def stream_url_counts_by_country(
-    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str
+    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """R2 counts kept in streaming state; each batch writes the keys it changed."""
     counts = (
@@ -72,12 +74,13 @@ def stream_url_counts_by_country(
         .groupBy("country", "url")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
-    drain(counts, checkpoint, "update", batch_writer(sink))
+    drain(counts, checkpoint, "update", batch_writer(sink), state_partitions=state_partitions)
     return latest_per_key(spark, sink, ["country", "url"], "country string, url string, request_count bigint")
 
 
 def stream_countries_by_url(
-    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str
+    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """R3 country sets kept in streaming state (one set per URL, bounded by
     the number of country labels)."""
@@ -88,13 +91,14 @@ def stream_countries_by_url(
         .groupBy("url")
         .agg(F.collect_set("country").alias("countries"))
     )
-    drain(sets, checkpoint, "update", batch_writer(sink))
+    drain(sets, checkpoint, "update", batch_writer(sink), state_partitions=state_partitions)
     latest = latest_per_key(spark, sink, ["url"], "url string, countries array<string>")
     return latest.withColumn("countries", F.array_sort("countries"))
 
 
 def stream_first_seen_urls(
-    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str
+    spark: SparkSession, stream: DataFrame, host_lines: DataFrame, checkpoint: str, sink: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each country's first request of each URL: smallest line_id and its arrival."""
     firsts = (
@@ -109,7 +113,7 @@ def stream_first_seen_urls(
             F.col("_first.arrived_at").alias("first_arrived_at"),
         )
     )
-    drain(firsts, checkpoint, "update", batch_writer(sink))
+    drain(firsts, checkpoint, "update", batch_writer(sink), state_partitions=state_partitions)
     return latest_per_key(
         spark, sink, ["country", "url"],
         "country string, url string, first_line_id bigint, first_arrived_at timestamp",
@@ -123,6 +127,7 @@ def stream_hourly_country_counts(
     checkpoint: str,
     sink: str,
     watermark: str = HOURLY_WATERMARK,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Requests per event-time hour and country.
 
@@ -144,7 +149,7 @@ def stream_hourly_country_counts(
             F.col("hour.start").alias("hour_start"), "country", "request_count"
         )
     )
-    drain(counts, checkpoint, "update", batch_writer(sink))
+    drain(counts, checkpoint, "update", batch_writer(sink), state_partitions=state_partitions)
     return latest_per_key(
         spark, sink, ["hour_start", "country"], "hour_start timestamp, country string, request_count bigint"
     )

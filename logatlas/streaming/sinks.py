@@ -55,6 +55,7 @@ def drain(
     output_mode: str,
     on_batch: Callable[[DataFrame, int], None],
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Run `stream` into `on_batch`.
 
@@ -62,15 +63,28 @@ def drain(
     run); with `processing_time` (for example '1 minute') it keeps running and
     the started query is returned.  Progress and state live in `checkpoint`;
     starting again resumes after the last committed batch.
+
+    `state_partitions` sets how many partitions hold the query's state (size
+    it to the state, as for a shuffle).  It applies when a checkpoint is first
+    created; a restarted query keeps the width it was created with.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()  # the query takes a copy of the session settings here
+    finally:
+        spark.conf.set(key, previous)
     if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
-    query = writer.trigger(availableNow=True).start()
+        return query
     query.awaitTermination()
     return query
 

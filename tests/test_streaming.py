@@ -129,3 +129,17 @@ def test_streaming_r2_restart_matches_batch(spark, landing):
     out = streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
     batch = reports.url_counts(requests_of(spark.read.parquet(f"{landing}/landing/*")), listings_of(lookup))
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_state_width_is_set_per_query(spark, landing):
+    lookup = host_table(spark, LOOKUP)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = streaming.stream_requests_by_country(
+        spark, _stream(spark, landing), lookup, f"{landing}/cw", f"{landing}/sw", state_partitions=3
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(tuple(r) for r in out.collect()) == [("Canada", 2), ("Peru", 2)]
+    import glob
+
+    partitions = [p for p in glob.glob(f"{landing}/cw/state/0/*") if p.rsplit("/", 1)[-1].isdigit()]
+    assert len(partitions) == 3
