@@ -93,18 +93,14 @@ def daily_requests_by_country(requests: DataFrame, named_listings: DataFrame) ->
         F.col("day").isNotNull()
     )
     located = _located_by(timed, resolve_host_country(named_listings), "day")
-    return located.groupBy("day", "country").agg(
-        F.sum("request_count").cast("bigint").alias("request_count")
-    )
+    return located.select("day", "country", "request_count")
 
 
 def section_requests_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """Path requests per country and site section (first path segment)."""
     sections = filter_path_requests(requests).select("hostname", url_section("url").alias("section"))
     located = _located_by(sections, resolve_host_country(named_listings), "section")
-    return located.groupBy("country", "section").agg(
-        F.sum("request_count").cast("bigint").alias("request_count")
-    )
+    return located.select("country", "section", "request_count")
 
 
 def busiest_hosts_per_country(requests: DataFrame, named_listings: DataFrame, k: int = 5) -> DataFrame:
@@ -118,9 +114,7 @@ def requests_by_server_country(requests: DataFrame, named_listings: DataFrame) -
     """Requests per log-writing server and country."""
     servers = requests.select("hostname", server_of("file_name").alias("server"))
     located = _located_by(servers, resolve_host_country(named_listings), "server")
-    return located.groupBy("server", "country").agg(
-        F.sum("request_count").cast("bigint").alias("request_count")
-    )
+    return located.select("server", "country", "request_count")
 
 
 def deduplicated_requests_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
