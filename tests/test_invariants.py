@@ -150,15 +150,27 @@ def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
     assert r2 == sorted(reports.url_counts(requests, listings).collect())
 
 
-def test_unknown_plan_size_takes_the_general_path(spark, inputs, monkeypatch):
+def test_unknown_plan_size_takes_the_general_path(spark, data_dir, inputs, monkeypatch):
     from logatlas.operators import joins
+    from logatlas.plans import analytics, sketches
 
     requests, listings, _ = inputs
+    lines, _ = load(spark, f"{data_dir}/sf0.01")
+    keyed = requests_of(lines, keep=["file_name", "line_no"])
+
+    def results():
+        return (
+            sorted(reports.url_counts(requests, listings, hot_min_rows=20).collect()),
+            sorted(analytics.deduplicated_requests_by_country(keyed, listings).collect()),
+            sorted(sketches.approx_distinct_urls_by_country(requests, listings).collect()),
+        )
+
     monkeypatch.setattr(joins, "estimated_bytes", lambda df: joins.UNKNOWN_SIZE)
     assert not joins.broadcastable(listings)
-    general = sorted(reports.url_counts(requests, listings, hot_min_rows=20).collect())
+    general = results()
     monkeypatch.undo()
-    assert general == sorted(reports.url_counts(requests, listings).collect())
+    assert joins.broadcastable(listings)
+    assert general == results()
 
 
 def test_positions_of_one_partition(spark):
