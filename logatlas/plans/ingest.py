@@ -10,7 +10,7 @@ days read only those days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logatlas.functions.parsing import log_host, log_target, lookup_country, lookup_host, malformed_reason
@@ -69,7 +69,7 @@ def run_access_log_ingest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- lookup
 
 
-def lookup_line_status(value: str = "value"):
+def lookup_line_status(value: str = "value") -> Column:
     """Why a lookup line is unusable, or 'ok'."""
     v = F.col(value)
     return (
