@@ -77,15 +77,16 @@ def approx_host_request_quantiles(requests: DataFrame, named_listings: DataFrame
 
 
 def sampled_requests_by_country(
-    requests: DataFrame, named_listings: DataFrame, fraction: float = 0.1, seed: int = 17
+    access_lines: DataFrame, named_listings: DataFrame, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
     """Requests per country estimated from a Bernoulli sample of log lines.
 
-    Each line is kept with probability `fraction`; a country's estimate is its
-    sampled count divided by `fraction`, with the binomial standard error.
-    The sample cuts the shuffle, join and aggregation work by `fraction`.
+    Each raw line is kept with probability `fraction` before it is parsed; a
+    country's estimate is its sampled count divided by `fraction`, with the
+    binomial standard error.  The sample cuts the parsing, shuffle, join and
+    aggregation work by `fraction`.
     """
-    sample = requests.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = requests_of(access_lines.sample(withReplacement=False, fraction=fraction, seed=seed))
     located = join_host_counts(count_by_host(sample), resolve_host_country(named_listings))
     per_country = located.groupBy("country").agg(F.sum("request_count").cast("bigint").alias("sampled_requests"))
     return per_country.select(
@@ -108,7 +109,12 @@ def _run(fn):
 run_approx_distinct_hosts_by_country = _run(approx_distinct_hosts_by_country)
 run_approx_distinct_urls_by_country = _run(approx_distinct_urls_by_country)
 run_approx_host_request_quantiles = _run(approx_host_request_quantiles)
-run_sampled_requests_by_country = _run(sampled_requests_by_country)
+
+
+def run_sampled_requests_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per country estimated from a 10% sample of the log lines."""
+    lines, lookup = load(spark, base)
+    return sampled_requests_by_country(lines, listings_of(lookup))
 
 
 def run_heavy_hitter_urls(spark: SparkSession, base: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_sampled_estimate_is_close(tables):
     lines, lookup, con = tables
     from logatlas.plans.common import BASE_SQL
 
-    est = sketches.sampled_requests_by_country(requests_of(lines), listings_of(lookup), fraction=0.5)
+    est = sketches.sampled_requests_by_country(lines, listings_of(lookup), fraction=0.5)
     exact = _exact(con, BASE_SQL + "SELECT country, request_count FROM country_counts")
     for r in est.collect():
         assert abs(r["estimated_requests"] - exact[r["country"]]) <= 5 * r["std_error"] + 2
