@@ -153,32 +153,31 @@ SECTION_VOCABULARY = 48
 
 def activity_features(requests: DataFrame, sections: list[str]) -> DataFrame:
     """One row per host: share of its requests per UTC hour of day and per
-    site section (the `sections` given; all others share one column)."""
+    site section (the `sections` given; all others share one column).
+
+    All shares come from one aggregation (conditional counts), so the log is
+    scanned and shuffled once.
+    """
     timed = requests.select(
         "hostname",
         utc_hour(request_time("value")).alias("hour"),
         F.when(F.col("url").startswith("/"), url_section("url")).alias("section"),
     )
-    section_key = F.when(F.col("section").isin(sections), F.col("section")).otherwise(F.lit("~other"))
-    hours = timed.where(F.col("hour").isNotNull()).groupBy("hostname").pivot("hour", list(range(24))).agg(
-        F.count(F.lit(1))
+    known = F.col("section").isin(sections)
+    counts = (
+        [F.count(F.lit(1)).alias("_n"), F.count("hour").alias("_timed")]
+        + [F.count_if(F.col("hour") == h).alias(f"_h{h}") for h in range(24)]
+        + [F.count_if(F.col("section") == s).alias(f"_s{i}") for i, s in enumerate(sections)]
+        + [F.count_if(~known | F.col("section").isNull()).alias(f"_s{len(sections)}")]
     )
-    secs = (
-        timed.withColumn("section_key", section_key)
-        .groupBy("hostname")
-        .pivot("section_key", sections + ["~other"])
-        .agg(F.count(F.lit(1)))
+    per_host = timed.groupBy("hostname").agg(*counts)
+    timed_rows = F.greatest(F.col("_timed"), F.lit(1))
+    return per_host.select(
+        "hostname",
+        F.log1p("_n").alias("log_requests"),
+        *[(F.col(f"_h{h}") / timed_rows).alias(f"hour_{h}") for h in range(24)],
+        *[(F.col(f"_s{i}") / F.col("_n")).alias(f"section_{i}") for i in range(len(sections) + 1)],
     )
-    totals = timed.groupBy("hostname").agg(F.count(F.lit(1)).alias("_n"), F.count("hour").alias("_timed"))
-    joined = totals.join(hours, "hostname", "left").join(secs, "hostname", "left")
-    cols = [
-        (F.coalesce(F.col(f"`{h}`"), F.lit(0)) / F.greatest(F.col("_timed"), F.lit(1))).alias(f"hour_{h}")
-        for h in range(24)
-    ] + [
-        (F.coalesce(F.col(f"`{s}`"), F.lit(0)) / F.col("_n")).alias(f"section_{i}")
-        for i, s in enumerate(sections + ["~other"])
-    ]
-    return joined.select("hostname", F.log1p("_n").alias("log_requests"), *cols)
 
 
 def common_sections(requests: DataFrame, k: int = SECTION_VOCABULARY) -> list[str]:
