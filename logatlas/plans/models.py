@@ -151,26 +151,43 @@ def automated_host_holdout_auc(requests: DataFrame, named_listings: DataFrame) -
 SECTION_VOCABULARY = 48
 
 
-def activity_features(requests: DataFrame, sections: list[str]) -> DataFrame:
-    """One row per host: share of its requests per UTC hour of day and per
-    site section (the `sections` given; all others share one column).
-
-    All shares come from one aggregation (conditional counts), so the log is
-    scanned and shuffled once.
-    """
-    timed = requests.select(
-        "hostname",
-        utc_hour(request_time("value")).alias("hour"),
-        F.when(F.col("url").startswith("/"), url_section("url")).alias("section"),
+def activity_cells(requests: DataFrame) -> DataFrame:
+    """Requests per (host, UTC hour of day, site section): the one aggregation
+    of the log that both the section vocabulary and the features come from.
+    Hour is NULL for unparsed times, section for targets that are not paths."""
+    return (
+        requests.select(
+            "hostname",
+            utc_hour(request_time("value")).alias("hour"),
+            F.when(F.col("url").startswith("/"), url_section("url")).alias("section"),
+        )
+        .groupBy("hostname", "hour", "section")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def common_sections(cells: DataFrame, k: int = SECTION_VOCABULARY) -> list[str]:
+    """The k most requested site sections: the model's section vocabulary."""
+    totals = cells.where(F.col("section").isNotNull()).groupBy("section").agg(F.sum("n").alias("total"))
+    top = totals.orderBy(F.desc("total"), "section").limit(k)
+    return [r["section"] for r in top.collect()]
+
+
+def activity_features(cells: DataFrame, sections: list[str]) -> DataFrame:
+    """One row per host: share of its requests per UTC hour of day and per
+    site section (the `sections` given; all others share one column)."""
     known = F.col("section").isin(sections)
-    counts = (
-        [F.count(F.lit(1)).alias("_n"), F.count("hour").alias("_timed")]
-        + [F.count_if(F.col("hour") == h).alias(f"_h{h}") for h in range(24)]
-        + [F.count_if(F.col("section") == s).alias(f"_s{i}") for i, s in enumerate(sections)]
-        + [F.count_if(~known | F.col("section").isNull()).alias(f"_s{len(sections)}")]
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+
+    sums = (
+        [F.sum("n").alias("_n"), total(F.col("hour").isNotNull()).alias("_timed")]
+        + [total(F.col("hour") == h).alias(f"_h{h}") for h in range(24)]
+        + [total(F.col("section") == s).alias(f"_s{i}") for i, s in enumerate(sections)]
+        + [total(~known | F.col("section").isNull()).alias(f"_s{len(sections)}")]
     )
-    per_host = timed.groupBy("hostname").agg(*counts)
+    per_host = cells.groupBy("hostname").agg(*sums)
     timed_rows = F.greatest(F.col("_timed"), F.lit(1))
     return per_host.select(
         "hostname",
@@ -180,13 +197,6 @@ def activity_features(requests: DataFrame, sections: list[str]) -> DataFrame:
     )
 
 
-def common_sections(requests: DataFrame, k: int = SECTION_VOCABULARY) -> list[str]:
-    """The k most requested site sections: the model's section vocabulary."""
-    paths = requests.where(F.col("url").startswith("/")).select(url_section("url").alias("section"))
-    top = paths.groupBy("section").count().orderBy(F.desc("count"), "section").limit(k)
-    return [r["section"] for r in top.collect()]
-
-
 def fit_country_model(training: DataFrame) -> PipelineModel:
     """Multinomial logistic regression from activity shares to country."""
     inputs = [c for c in training.columns if c not in ("hostname", "country")]
@@ -214,7 +224,8 @@ def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> D
     """Most likely country (and its probability) for every host with requests
     and no listing, learned from the hours and sections listed hosts request."""
     host_dim = resolve_host_country(named_listings)
-    features = freeze(activity_features(requests, common_sections(requests)))
+    cells = freeze(activity_cells(requests))  # the only scan of the log
+    features = freeze(activity_features(cells, common_sections(cells)))
     model = fit_country_model(features.join(host_dim, "hostname"))
     return predict_country(model, features.join(host_dim, "hostname", "left_anti"))
 
@@ -223,7 +234,8 @@ def host_country_holdout_accuracy(requests: DataFrame, named_listings: DataFrame
     """(model accuracy, majority-label accuracy) on the held-out fifth of
     listed hosts, training on the rest."""
     host_dim = resolve_host_country(named_listings)
-    labelled = freeze(activity_features(requests, common_sections(requests)).join(host_dim, "hostname"))
+    cells = freeze(activity_cells(requests))
+    labelled = freeze(activity_features(cells, common_sections(cells)).join(host_dim, "hostname"))
     train, test = labelled.where(~holdout_fold()), labelled.where(holdout_fold())
     predicted = predict_country(fit_country_model(train), test.drop("country"))
     scored = predicted.join(test.select("hostname", F.col("country").alias("truth")), "hostname")

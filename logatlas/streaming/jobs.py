@@ -181,12 +181,16 @@ def stream_dedup_redeliveries(spark: SparkSession, stream: DataFrame, checkpoint
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        history = read_batches(spark, sink)
-        seen = None
-        if history is not None:
-            files = [r[0] for r in batch.select("file_name").distinct().collect()]
-            seen = history.where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
-        write_batch(dedup_batch(batch, seen), sink, batch_id)
+        batch = batch.persist()  # read once for its file names and once for the rows
+        try:
+            history = read_batches(spark, sink)
+            seen = None
+            if history is not None:
+                files = [r[0] for r in batch.select("file_name").distinct().collect()]
+                seen = history.where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
+            write_batch(dedup_batch(batch, seen), sink, batch_id)
+        finally:
+            batch.unpersist()
 
     drain(stream, checkpoint, "append", on_batch)
     return all_rows(
