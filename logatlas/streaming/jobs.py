@@ -225,37 +225,43 @@ def _source(base: str) -> str:
 def run_streaming_requests_by_country(spark: SparkSession, base: str) -> DataFrame:
     """R1 totals over access_lines under `base` read as a stream; the totals after it drains."""
     ck, sink = _paths(spark, "streaming_requests_by_country")
-    return stream_requests_by_country(spark, read_access_stream(spark, _source(base)), read_host_lines(spark, base), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_requests_by_country(spark, stream, read_host_lines(spark, base), ck, sink)
 
 
 def run_streaming_url_counts_by_country(spark: SparkSession, base: str) -> DataFrame:
     """R2 counts over access_lines under `base` read as a stream."""
     ck, sink = _paths(spark, "streaming_url_counts_by_country")
-    return stream_url_counts_by_country(spark, read_access_stream(spark, _source(base)), read_host_lines(spark, base), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_url_counts_by_country(spark, stream, read_host_lines(spark, base), ck, sink)
 
 
 def run_streaming_countries_by_url(spark: SparkSession, base: str) -> DataFrame:
     """R3 country sets over access_lines under `base` read as a stream."""
     ck, sink = _paths(spark, "streaming_countries_by_url")
-    return stream_countries_by_url(spark, read_access_stream(spark, _source(base)), read_host_lines(spark, base), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_countries_by_url(spark, stream, read_host_lines(spark, base), ck, sink)
 
 
 def run_streaming_first_seen_urls(spark: SparkSession, base: str) -> DataFrame:
     """Each country's first request of each URL, over the log read as a stream."""
     ck, sink = _paths(spark, "streaming_first_seen_urls")
-    return stream_first_seen_urls(spark, read_access_stream(spark, _source(base)), read_host_lines(spark, base), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_first_seen_urls(spark, stream, read_host_lines(spark, base), ck, sink)
 
 
 def run_streaming_hourly_country_counts(spark: SparkSession, base: str) -> DataFrame:
     """Event-time hourly requests per country, late rows dropped by the watermark."""
     ck, sink = _paths(spark, "streaming_hourly_country_counts")
-    return stream_hourly_country_counts(spark, read_access_stream(spark, _source(base)), read_host_lines(spark, base), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_hourly_country_counts(spark, stream, read_host_lines(spark, base), ck, sink)
 
 
 def run_streaming_dedup_redeliveries(spark: SparkSession, base: str) -> DataFrame:
     """Each logged line once, later re-deliveries dropped, over the log read as a stream."""
     ck, sink = _paths(spark, "streaming_dedup_redeliveries")
-    return stream_dedup_redeliveries(spark, read_access_stream(spark, _source(base)), ck, sink)
+    stream = read_access_stream(spark, _source(base))
+    return stream_dedup_redeliveries(spark, stream, ck, sink)
 
 
 def run_streaming_malformed_quarantine(spark: SparkSession, base: str) -> DataFrame:
