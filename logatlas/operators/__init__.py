@@ -12,6 +12,9 @@ from logatlas.operators.aggregations import (
 from logatlas.operators.filters import filter_named_countries, filter_path_requests
 from logatlas.operators.joins import (
     attach_country,
+    broadcastable,
+    count_located,
+    estimated_bytes,
     hot_hosts,
     join_host_counts,
     join_requests_country,
@@ -27,6 +30,9 @@ from logatlas.operators.ranking import top_per_group
 
 __all__ = [
     "attach_country",
+    "broadcastable",
+    "count_located",
+    "estimated_bytes",
     "collect_countries_by_url",
     "count_by_country_url",
     "count_by_host",
