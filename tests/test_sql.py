@@ -112,3 +112,25 @@ def test_query_matches_sql(spark, data_dir, name):
     columns, want = duck_rows(folder, sql)
     assert df.columns == columns
     assert got == want
+
+
+ODD_SET = [
+    "requests_by_country", "url_counts_by_country", "countries_by_url", "join_requests_country",
+    "join_url_countries", "resolve_host_country", "deduplicated_requests_by_country", "lookup_upsert_latest",
+    "streaming_dedup_redeliveries", "log_manifest_reconcile",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SET)
+def test_query_matches_sql_on_odd_tables(spark, data_dir, name):
+    import os
+
+    folder = f"{data_dir}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale factors")
+    run, sql = PAIRS[name]
+    df = run(spark, folder)
+    got = Counter(tuple(_norm(r[c]) for c in df.columns) for r in df.collect())
+    columns, want = duck_rows(folder, sql)
+    assert df.columns == columns
+    assert got == want
