@@ -94,6 +94,41 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
     return read_committed(spark, sink, ["batch_id"])
 
 
+def _snapshots(sink: str) -> str:
+    return f"{sink.rstrip('/')}-snapshots"
+
+
+def _changelog(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The newest compacted snapshot (rows tagged with the batch it covers)
+    followed by the committed batches after it."""
+    batches = read_batches(spark, sink)
+    snapshots = read_committed(spark, _snapshots(sink), ["upto"])
+    if snapshots is None:
+        return batches
+    newest = snapshots.agg(F.max("upto")).first()[0]
+    base = snapshots.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+    if batches is None:
+        return base
+    later = batches.where(F.col("batch_id") > newest)
+    return base.unionByName(later.select(*base.columns))
+
+
+def compact_changelog(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> int | None:
+    """Store the newest row of every key of an update-mode sink as a snapshot.
+
+    Readers then start from the snapshot and apply only the batches after it,
+    so reading stays proportional to the keys, not to the stream's history.
+    Returns the newest batch id the snapshot covers (None for an empty sink).
+    """
+    log = _changelog(spark, sink)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).first()[0]
+    rows = latest_per_key(spark, sink, keys, schema)
+    write_committed(rows, _snapshots(sink), {"upto": upto})
+    return upto
+
+
 def latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows of the newest batch (for complete-mode results)."""
     batches = read_batches(spark, sink)
@@ -104,8 +139,9 @@ def latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Newest row of each key over all batches (for update-mode changelogs)."""
-    batches = read_batches(spark, sink)
+    """Newest row of each key over all batches (for update-mode changelogs),
+    starting from the newest compacted snapshot if there is one."""
+    batches = _changelog(spark, sink)
     if batches is None:
         return spark.createDataFrame([], schema)
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]

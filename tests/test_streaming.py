@@ -143,3 +143,22 @@ def test_state_width_is_set_per_query(spark, landing):
 
     partitions = [p for p in glob.glob(f"{landing}/cw/state/0/*") if p.rsplit("/", 1)[-1].isdigit()]
     assert len(partitions) == 3
+
+
+def test_compacted_changelog_reads_the_same(spark, landing):
+    from logatlas.streaming.sinks import compact_changelog, latest_per_key
+
+    lookup = host_table(spark, LOOKUP)
+    ck, sink = f"{landing}/cc", f"{landing}/sc"
+    schema = "country string, url string, request_count bigint"
+    streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
+    upto = compact_changelog(spark, sink, ["country", "url"], schema)
+    assert upto is not None
+    land(spark, landing, "f3", [log_line("a", "/x"), log_line("b", "/q")], 9)
+    out = streaming.stream_url_counts_by_country(spark, _stream(spark, landing), lookup, ck, sink)
+    batch = reports.url_counts(requests_of(spark.read.parquet(f"{landing}/landing/*")), listings_of(lookup))
+    expected = sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in out.collect()) == expected
+    compact_changelog(spark, sink, ["country", "url"], schema)
+    again = latest_per_key(spark, sink, ["country", "url"], schema)
+    assert sorted(tuple(r) for r in again.collect()) == expected
