@@ -176,3 +176,12 @@ def test_unknown_plan_size_takes_the_general_path(spark, data_dir, inputs, monke
 def test_positions_of_one_partition(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k int").coalesce(1).orderBy("k")
     assert [(r["k"], r["position"]) for r in with_position(df).collect()] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_top_k_limits_rows_before_the_shuffle(inputs):
+    from logatlas.plans import analytics
+
+    requests, listings, _ = inputs
+    for df in (analytics.top_urls_per_country(requests, listings), analytics.busiest_hosts_per_country(requests, listings)):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
