@@ -185,3 +185,24 @@ def test_top_k_limits_rows_before_the_shuffle(inputs):
     for df in (analytics.top_urls_per_country(requests, listings), analytics.busiest_hosts_per_country(requests, listings)):
         plan = _plan(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_no_cross_joins(spark, data_dir, inputs):
+    from logatlas.plans import analytics, diagnostics, sketches
+
+    requests, listings, lookup = inputs
+    lines, _ = load(spark, f"{data_dir}/sf0.01")
+    keyed = requests_of(lines, keep=["file_name", "line_no", "value"])
+    plans = [
+        analytics.country_pair_overlap(requests, listings),
+        analytics.country_request_share(requests, listings),
+        analytics.deduplicated_requests_by_country(keyed, listings),
+        analytics.daily_requests_by_country(keyed, listings),
+        diagnostics.lookup_coverage(requests, host_dimension(lookup)),
+        diagnostics.host_case_variants(requests, listings),
+        sketches.heavy_hitter_urls(requests),
+        sketches.approx_host_request_quantiles(requests, listings),
+    ]
+    for df in plans:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
