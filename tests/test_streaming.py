@@ -162,3 +162,11 @@ def test_compacted_changelog_reads_the_same(spark, landing):
     compact_changelog(spark, sink, ["country", "url"], schema)
     again = latest_per_key(spark, sink, ["country", "url"], schema)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_compacting_an_empty_sink_does_nothing(spark, tmp_folder):
+    from logatlas.streaming.sinks import compact_changelog, latest_per_key
+
+    schema = "country string, url string, request_count bigint"
+    assert compact_changelog(spark, f"{tmp_folder}/none", ["country", "url"], schema) is None
+    assert latest_per_key(spark, f"{tmp_folder}/none", ["country", "url"], schema).count() == 0
