@@ -147,3 +147,21 @@ def test_tsv_round_trip_and_malformed_lines(spark, tmp_folder):
         spark.createDataFrame([(bad,)], "value string").write.text(folder)
         with pytest.raises((PySparkException, SparkRuntimeException)):
             read_report_tsv(spark, folder, "country string, url string, request_count bigint").collect()
+
+
+def test_part_files_in_name_order_give_report_order(spark, data_dir, tmp_folder):
+    import os
+
+    from logatlas.plans.common import load
+
+    lines, lookup = load(spark, f"{data_dir}/sf0.01")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_report("url_counts_by_country", lines, lookup, f"{tmp_folder}/r2", run_id="1")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = run_folder(f"{tmp_folder}/r2", "1")
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) > 1
+    rows = [line.split("\t") for line in lines_of(folder)]
+    keys = [(c.encode(), -int(n), u.encode()) for c, u, n in rows]
+    assert keys == sorted(keys) and len(rows) > 1000
