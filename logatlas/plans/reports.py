@@ -57,7 +57,8 @@ def country_counts(
 
 
 def host_url_counts(requests: DataFrame) -> DataFrame:
-    """Path requests per (hostname, url): the pre-aggregate R2 joins on."""
+    """Path requests per (hostname, url): the per-host pre-aggregate behind
+    URL fan-out and the distinct-URL sketches."""
     return (
         filter_path_requests(requests)
         .groupBy("hostname", "url")
@@ -71,8 +72,10 @@ def url_counts(
     hot_min_rows: int = HOT_HOST_MIN_ROWS,
     host_dim: DataFrame | None = None,
 ) -> DataFrame:
-    """Unordered R2 rows: (country, url, request_count).  A stored host
-    dimension may be given instead of the listings."""
+    """Unordered R2 rows: (country, url, request_count).  A small lookup is
+    broadcast to the requests; a large one meets per-(host, url) counts with
+    hot hosts split off (see `count_located`).  A stored host dimension may
+    be given instead of the listings."""
     path = filter_path_requests(requests).select("hostname", "url")
     if host_dim is None:
         host_dim = resolve_host_country(named_listings)
