@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logatlas.llm.pretokens import PreTokens, default_vocabulary, id_bytes
+from logatlas.llm.pretokens import default_vocabulary, id_bytes, pre_tokens
 from logatlas.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -96,7 +96,7 @@ def pack_documents(
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset there."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PreTokens(vocabulary or default_vocabulary(), id_bytes)
+        encoder = pre_tokens(vocabulary or default_vocabulary(), id_bytes)
         separator = id_bytes([SEPARATOR])
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         columns = [c.split()[0] for c in PACKED.split(", ")]

@@ -1,9 +1,10 @@
 """Tokenize texts by their distinct pre-tokens.
 
-A byte-level vocabulary never joins a word to the blank that ends it, so a
-text can be cut before every blank that a word follows.  Each distinct piece is
-tokenized once and remembered; texts are then put together from known pieces.
-Vocabularies that split texts in another way get whole texts.
+A byte-level vocabulary never joins a word to what ends it, so a text can be cut
+before every blank that a word follows, and after every letter that neither a
+letter nor a digit follows.  Each distinct piece is tokenized once and remembered;
+texts are then put together from known pieces.  Vocabularies that split texts in
+another way get whole texts.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
-
-import numpy as np
+import struct
+from collections.abc import Callable
+from functools import lru_cache, reduce
+from operator import add
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
+_AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=\W)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
 _MOST_KEPT = 600_000  # pieces remembered at a time: bounds a worker's memory
@@ -60,25 +63,34 @@ class PreTokens:
             first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def parts(self, text: str | None) -> Iterable[object]:
-        """What `of_ids` gives for each piece of `text`, in order."""
+    def parts(self, text: str | None) -> list:
+        """What `of_ids` gives for each piece of `text`, in order; `+` joins such values."""
         if not text:
             return []
-        pieces = self._pieces(text)
+        if len(self._known) > _MOST_KEPT:
+            self._known.clear()
         known = self._known
-        try:
-            return [known[p] for p in pieces]
-        except KeyError:
-            pass
-        if len(known) > _MOST_KEPT:
-            known.clear()
-        new = list({p for p in pieces if p not in known})
-        found = self._library.encode_batch_fast(new, add_special_tokens=False)
-        here = {p: self._of_ids(e.ids) for p, e in zip(new, found)}
+        pieces = self._pieces(text)
+        found = list(map(known.get, pieces))
+        unknown = [n for n, kept in enumerate(found) if kept is None]
+        if not unknown:
+            return found
+        # Cut the unknown ones further: a word is often known without its comma.
+        cut = [_AFTER_WORD.split(pieces[n]) if self._cuts else [pieces[n]] for n in unknown]
+        new = list({p for parts in cut for p in parts if p not in known})
+        here = {p: self._of_ids(e.ids) for p, e in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False))}
+        for n, parts in zip(unknown, cut):
+            found[n] = reduce(add, [here[p] if p in here else known[p] for p in parts])
         known.update((p, v) for p, v in here.items() if len(p) <= _LONGEST_KEPT)
-        return [here[p] if p in here else known[p] for p in pieces]
+        return found
+
+
+@lru_cache(maxsize=2)
+def pre_tokens(path: str, of_ids: Callable[[list[int]], object]) -> PreTokens:
+    """One tokenizer per worker process: what it remembers serves later tasks too."""
+    return PreTokens(path, of_ids)
 
 
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logatlas.llm.pretokens import PreTokens, default_vocabulary
+from logatlas.llm.pretokens import default_vocabulary, pre_tokens
 from logatlas.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -29,7 +29,7 @@ def token_counts(documents: DataFrame, vocabulary: str | None = None, limit: int
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = PreTokens(vocabulary or default_vocabulary(), len)
+        lengths = pre_tokens(vocabulary or default_vocabulary(), len)
         for texts in batches:
             yield pd.Series([sum(lengths.parts(t)) for t in texts], dtype="int64")
 
