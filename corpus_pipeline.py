@@ -50,9 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark."""
-    scanned = scan_versions(docs, f"{work_dir(spark, 'secrets')}/ledger")
-    text = redact(F.col("text"), F.col("spans"))
-    changed = {"text": text, "n_chars": F.when(F.size("spans") > 0, F.char_length(text)).otherwise(F.col("n_chars"))}
+    scanned = scan_versions(docs, f"{work_dir(spark, 'secrets')}/ledger", column="_secrets")
+    text = redact(F.col("text"), F.col("_secrets"))
+    changed = {"text": text, "n_chars": F.when(F.size("_secrets") > 0, F.char_length(text)).otherwise(F.col("n_chars"))}
     return scanned.select(*[
         changed[c].cast(kind).alias(c) if c in changed else F.col(c) for c, kind in docs.dtypes])
 

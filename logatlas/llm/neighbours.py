@@ -194,7 +194,7 @@ def search_graphs(graphs: DataFrame, queries: DataFrame, count: int) -> DataFram
     asked = asked.join(places, "size").withColumn("shard", F.explode("shards")).drop("shards")
     spread = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ["size", "shard", "block"]
-    tasks = TASKS_PER_SHARD * blocks * graphs.count()
+    tasks = max(1, TASKS_PER_SHARD * blocks * graphs.count())
     spread, asked = spread.repartition(tasks, *keys), asked.repartition(tasks, *keys)
     found = spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, FOUND)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -46,6 +46,7 @@ class PreTokens:
         self._known: dict[str, object] = {}
         rules = json.loads(self._library.to_str())
         split = rules["pre_tokenizer"] or {}
+        self._special = [t["content"] for t in rules["added_tokens"]]
         self._cuts = (
             rules["normalizer"] is None
             and split.get("type") == "ByteLevel"
@@ -63,6 +64,12 @@ class PreTokens:
             first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
+    def _cut(self, piece: str) -> list[str]:
+        """The words of a piece, each apart from what follows it; a special token stays whole."""
+        if not self._cuts or any(token in piece for token in self._special):
+            return [piece]
+        return _AFTER_WORD.split(piece)
+
     def parts(self, text: str | None) -> list:
         """What `of_ids` gives for each piece of `text`, in order; `+` joins such values."""
         if not text:
@@ -76,7 +83,7 @@ class PreTokens:
         if not unknown:
             return found
         # Cut the unknown ones further: a word is often known without its comma.
-        cut = [_AFTER_WORD.split(pieces[n]) if self._cuts else [pieces[n]] for n in unknown]
+        cut = [self._cut(pieces[n]) for n in unknown]
         new = list({p for parts in cut for p in parts if p not in known})
         here = {p: self._of_ids(e.ids) for p, e in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False))}
         for n, parts in zip(unknown, cut):

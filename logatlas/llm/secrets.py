@@ -9,8 +9,7 @@ text that was seen before, at any path, costs a join and no scan.
 Everything is built from DataFrame functions.
 
 Defined results: a null text is scanned as an empty one.  Every version gives
-one row, repeated rows and null keys included.  All other columns are kept
-unless their names start with `_scan`.
+one row, repeated rows and null keys included.  All other columns are kept.
 """
 
 from __future__ import annotations
@@ -91,15 +90,15 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     return try_read_parquet(spark, ledger)
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """`versions` with a column `spans` added: what `rules` find in `text`, as
+def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, column: str = "spans") -> DataFrame:
+    """`versions` with `column` added (or replaced): what `rules` find in `text`, as
     (start, place of the rule in `rules`, end, kind), sorted in this order.
 
     `ledger` is a folder in shared storage, new or written by earlier scans.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
-    addressed = versions.drop("spans").withColumn("_scan_blob", F.unhex(F.sha2(text, 256)))
+    addressed = versions.drop(column).withColumn("_scan_blob", F.unhex(F.sha2(text, 256)))
     blobs = addressed.groupBy(F.col("_scan_blob").alias("blob")).agg(F.first(text).alias("text"))
     earlier = read_ledger(spark, ledger)
     if earlier is None:
@@ -116,9 +115,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     found = read_ledger(spark, ledger).select("blob", F.explode("spans").alias("s")).withColumn("r", order[F.col("s.rule")])
     findings = freeze(
         found.where("r IS NOT NULL").groupBy(F.col("blob").alias("_scan_blob"))
-        .agg(F.array_sort(F.collect_set(F.struct("s.start", "r.rule", "s.end", "r.kind"))).alias("spans")))
-    nothing = F.array().cast(findings.schema["spans"].dataType)
-    return addressed.join(findings, "_scan_blob", "left").drop("_scan_blob").withColumn("spans", F.coalesce("spans", nothing))
+        .agg(F.array_sort(F.collect_set(F.struct("s.start", "r.rule", "s.end", "r.kind"))).alias(column)))
+    nothing = F.array().cast(findings.schema[column].dataType)
+    return addressed.join(findings, "_scan_blob", "left").drop("_scan_blob").withColumn(column, F.coalesce(column, nothing))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
