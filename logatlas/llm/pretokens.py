@@ -21,7 +21,7 @@ _BEFORE_WORD = re.compile(r" (?=\S)")
 _AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=\W)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
-_MOST_KEPT = 1_500_000  # pieces remembered at a time: about 300 MB in a worker
+_MOST_KEPT = 1_200_000  # pieces remembered at a time: about 250 MB in a worker
 
 
 def default_vocabulary() -> str:
