@@ -11,11 +11,7 @@ from logatlas.operators.aggregations import (
 )
 from logatlas.operators.filters import filter_named_countries, filter_path_requests
 from logatlas.operators.joins import (
-    attach_country,
-    broadcastable,
     count_located,
-    estimated_bytes,
-    hot_hosts,
     join_host_counts,
     join_requests_country,
     join_url_countries,
@@ -29,10 +25,7 @@ from logatlas.operators.ordering import (
 from logatlas.operators.ranking import top_per_group
 
 __all__ = [
-    "attach_country",
-    "broadcastable",
     "count_located",
-    "estimated_bytes",
     "collect_countries_by_url",
     "count_by_country_url",
     "count_by_host",
@@ -40,7 +33,6 @@ __all__ = [
     "filter_named_countries",
     "filter_path_requests",
     "format_country_list",
-    "hot_hosts",
     "join_host_counts",
     "join_requests_country",
     "join_url_countries",

@@ -1,13 +1,9 @@
 """Joins of log facts to the lookup, on hostname.
 
-Traffic is skewed: one crawler can send a large share of all lines.  A
-lookup whose size estimate is within the broadcast threshold is broadcast to
-the requests, so skew cannot matter.  Beyond it, facts are pre-aggregated per
-host before they meet the lookup wherever the report allows, and
-`attach_country` splits the few hot hosts off: their rows join a broadcast of
-just their own lookup rows, while the long tail takes the usual shuffle join
-(which adaptive execution may still turn into a broadcast, or split further,
-from the sizes it measures at run time).
+Traffic is skewed: one crawler can send a large share of all lines.  The lookup
+is resolved first and frozen, so each join reads two plain inputs: Spark
+broadcasts a small lookup, and beyond that splits the busy hosts' rows over
+several tasks (adaptive skew joins).  The log is read once either way.
 """
 
 from __future__ import annotations
@@ -15,121 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A host is split off when it holds at least this many fact rows ...
-HOT_HOST_MIN_ROWS = 1_000_000
-# ... and is among this many largest hosts.  This bounds every broadcast below.
-HOT_HOST_LIMIT = 256
-# Below this many bytes of facts no shuffle partition can be skewed, so the
-# split is skipped; by default the adaptive skew threshold of the session.
-SKEW_THRESHOLD_CONF = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+from logatlas.sources.storage import freeze
 
 
-# Size assumed when a plan's statistics cannot be read: large, so no broadcast
-# is forced and the hot-host split stays on.
-UNKNOWN_SIZE = 1 << 62
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (from its input file sizes); no job runs.
-
-    Sessions that do not expose the plan (remote clients) get UNKNOWN_SIZE.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no JVM handle on this DataFrame
-        return UNKNOWN_SIZE
-
-
-def _size_conf(df: DataFrame, key: str, default: int) -> int:
-    try:
-        text = str(df.sparkSession.conf.get(key)).strip().lower()
-    except Exception:  # not a configuration this Spark version knows
-        text = str(default)
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
-def broadcastable(dim: DataFrame) -> bool:
-    """True when the plan's size estimate is within the session's broadcast
-    threshold (`spark.sql.autoBroadcastJoinThreshold`; -1 disables)."""
-    threshold = _size_conf(dim, "spark.sql.autoBroadcastJoinThreshold", 10 << 20)
-    return threshold >= 0 and estimated_bytes(dim) <= threshold
-
-
-def count_located(
-    requests: DataFrame,
-    dim: DataFrame,
-    keys: list[str],
-    dim_unique: bool = True,
-    hot_min_rows: int = HOT_HOST_MIN_ROWS,
-) -> DataFrame:
-    """Requests counted per (country, keys...), each request credited to the
-    country (or, when not `dim_unique`, every country) its host has in `dim`.
-
-    A lookup within the broadcast threshold is broadcast and joined to the raw
-    requests: one shuffle, on (country, keys), after map-side combining.
-    Beyond it, requests are first counted per (hostname, keys), so the join
-    sees one row per host and key, and hot hosts are split off.
-    """
-    if broadcastable(dim):
-        located = requests.join(F.broadcast(dim), "hostname", "inner")
-        return located.groupBy("country", *keys).agg(F.count(F.lit(1)).alias("request_count"))
-    per_host = requests.groupBy("hostname", *keys).agg(F.count(F.lit(1)).alias("request_count"))
-    located = attach_country(per_host, dim, hot_hosts(per_host, hot_min_rows), dim_unique)
-    return located.groupBy("country", *keys).agg(F.sum("request_count").cast("bigint").alias("request_count"))
-
-
-def hot_hosts(
-    facts: DataFrame,
-    min_rows: int = HOT_HOST_MIN_ROWS,
-    limit: int = HOT_HOST_LIMIT,
-    min_bytes: int | None = None,
-) -> DataFrame | None:
-    """Hostnames with at least `min_rows` rows in `facts`, at most `limit` of them.
-
-    The limit only chooses which hosts take the broadcast path; every other
-    host still joins exactly through the shuffle path.  Returns None, meaning
-    no split, when all of `facts` is estimated below `min_bytes` (default: the
-    session's skewed-partition threshold): no host can then overload a task.
-    """
-    if min_bytes is None:
-        min_bytes = _size_conf(facts, SKEW_THRESHOLD_CONF, 256 << 20)
-    if estimated_bytes(facts) < min_bytes:
-        return None
-    sizes = facts.groupBy("hostname").agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        sizes.where(F.col("_rows") >= min_rows)
-        .orderBy(F.desc("_rows"), "hostname")
-        .limit(limit)
-        .select("hostname")
-    )
-
-
-def attach_country(
-    facts: DataFrame,
-    dim: DataFrame,
-    hot: DataFrame | None = None,
-    dim_unique: bool = True,
-) -> DataFrame:
-    """Inner join of `facts` and `dim` on hostname, splitting hot hosts off.
-
-    `hot` holds at most a bounded number of hostnames.  When `dim_unique`, the
-    dimension has one row per hostname, so the hot hosts' slice of it is
-    bounded too and is broadcast; otherwise adaptive execution picks the join
-    for that slice from its measured size.
-    """
-    if hot is None:
-        return facts.join(dim, "hostname", "inner")
-    hot_b = F.broadcast(hot)
-    cold = facts.join(hot_b, "hostname", "left_anti").join(dim, "hostname", "inner")
-    hot_dim = dim.join(hot_b, "hostname", "left_semi")
-    if dim_unique:
-        hot_dim = F.broadcast(hot_dim)
-    hot_rows = facts.join(hot_b, "hostname", "left_semi").join(hot_dim, "hostname", "inner")
-    return cold.unionByName(hot_rows)
+def count_located(requests: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests counted per (country, keys...), each credited to every country its
+    host has in `dim`, a stored or frozen table."""
+    located = requests.join(dim, "hostname")
+    return located.groupBy("country", *keys).agg(F.count(F.lit(1)).alias("request_count"))
 
 
 def join_host_counts(host_counts: DataFrame, host_dim: DataFrame) -> DataFrame:
@@ -144,12 +33,8 @@ def join_host_counts(host_counts: DataFrame, host_dim: DataFrame) -> DataFrame:
 
 
 def join_requests_country(path_requests: DataFrame, host_dim: DataFrame) -> DataFrame:
-    """One row per path request whose host has a country, repeats kept.
-
-    Rows cannot be pre-aggregated here (the output is per request), so a hot
-    host's slice is split by adaptive execution's skew-join handling.
-    """
-    return attach_country(path_requests, host_dim)
+    """One row per path request whose host has a country, repeats kept."""
+    return path_requests.join(freeze(host_dim), "hostname")
 
 
 def join_url_countries(path_requests: DataFrame, named_listings: DataFrame) -> DataFrame:

@@ -15,16 +15,17 @@ from logatlas.functions.timeparse import request_time, utc_day
 from logatlas.functions.urls import server_of, url_section
 from logatlas.operators.aggregations import count_by_host, resolve_host_country
 from logatlas.operators.filters import filter_path_requests
-from logatlas.operators.joins import attach_country, broadcastable, count_located, hot_hosts, join_host_counts
+from logatlas.operators.joins import count_located, join_host_counts
 from logatlas.operators.ranking import top_per_group
 from logatlas.plans.common import BASE_SQL, listings_of, load, requests_of
 from logatlas.plans.reports import country_counts, host_url_counts, url_counts, url_country_sets
+from logatlas.sources.storage import freeze
 from logatlas.sources.tables import read_log_files
 
 
 def _located_by(requests: DataFrame, host_dim: DataFrame, *keys: str) -> DataFrame:
     """Requests counted per (country, keys...)."""
-    return count_located(requests, host_dim, list(keys))
+    return count_located(requests, freeze(host_dim), list(keys))
 
 
 def top_urls_per_country(requests: DataFrame, named_listings: DataFrame, k: int = 10) -> DataFrame:
@@ -120,12 +121,8 @@ def requests_by_server_country(requests: DataFrame, named_listings: DataFrame) -
 def deduplicated_requests_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """Requests per country counting each logged line (file_name, line_no) once,
     however often it was delivered."""
-    host_dim = resolve_host_country(named_listings)
-    if broadcastable(host_dim):
-        located = requests.select("hostname", "file_name", "line_no").join(F.broadcast(host_dim), "hostname")
-    else:
-        lines = requests.select("hostname", "file_name", "line_no").distinct()
-        located = attach_country(lines, host_dim, hot_hosts(lines))
+    host_dim = freeze(resolve_host_country(named_listings))
+    located = requests.select("hostname", "file_name", "line_no").join(host_dim, "hostname")
     return located.groupBy("country").agg(
         F.count_distinct("file_name", "line_no").alias("request_count")
     )

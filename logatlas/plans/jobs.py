@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logatlas.operators.ordering import with_position
 from logatlas.plans.common import listings_of, load, requests_of
 from logatlas.plans.reports import countries_by_url, requests_by_country, url_counts, url_counts_by_country
-from logatlas.sources.storage import new_attempt, work_dir
+from logatlas.sources.storage import COMMITS, new_attempt, work_dir
 from logatlas.sources.text import read_lines, read_report_tsv, write_report_tsv
 
 ReportBuilder = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,7 +59,10 @@ def run_report(
     requests = requests_of(log_lines.select("value"))
     listings = listings_of(lookup_lines.select("value"))
     rows = with_position(builder(requests, listings))
-    write_report_tsv(rows.drop("position"), run_folder(output, run_id or new_attempt()))
+    run_id = run_id or new_attempt()
+    write_report_tsv(rows.drop("position"), run_folder(output, run_id))
+    finished = rows.sparkSession.createDataFrame([(run_id,)], "run string")
+    finished.coalesce(1).write.mode("append").parquet(f"{output.rstrip('/')}/{COMMITS}")
     return rows
 
 
@@ -72,10 +75,10 @@ def run_report_files(
 
 
 def read_current_report(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """Rows of the newest run under a report's target folder, typed by `schema`."""
-    runs = spark.read.text(output)
-    newest = runs.agg(F.max("run")).scalar()
-    return read_report_tsv(spark, output, schema, where=F.col("run") == newest)
+    """Rows of the newest finished run under a report's target folder, typed by
+    `schema`.  The ledger of runs names it, so no other run is read."""
+    newest = spark.read.parquet(f"{output.rstrip('/')}/{COMMITS}").agg(F.max("run")).first()[0]
+    return read_report_tsv(spark, run_folder(output, newest), schema)
 
 
 def _run_job(name: str):

@@ -29,14 +29,7 @@ from logatlas.operators.aggregations import (
     sum_by_country,
 )
 from logatlas.operators.filters import filter_path_requests
-from logatlas.operators.joins import (
-    HOT_HOST_MIN_ROWS,
-    attach_country,
-    broadcastable,
-    count_located,
-    hot_hosts,
-    join_host_counts,
-)
+from logatlas.operators.joins import count_located, join_host_counts
 from logatlas.operators.ordering import (
     sort_by_count_desc,
     sort_by_country_then_count,
@@ -44,6 +37,7 @@ from logatlas.operators.ordering import (
     with_position,
 )
 from logatlas.plans.common import BASE_SQL, listings_of, load, requests_of
+from logatlas.sources.storage import freeze
 
 
 def country_counts(
@@ -69,40 +63,27 @@ def host_url_counts(requests: DataFrame) -> DataFrame:
 def url_counts(
     requests: DataFrame,
     named_listings: DataFrame | None,
-    hot_min_rows: int = HOT_HOST_MIN_ROWS,
     host_dim: DataFrame | None = None,
 ) -> DataFrame:
-    """Unordered R2 rows: (country, url, request_count).  A small lookup is
-    broadcast to the requests; a large one meets per-(host, url) counts with
-    hot hosts split off (see `count_located`).  A stored host dimension may
-    be given instead of the listings."""
+    """Unordered R2 rows: (country, url, request_count).  A stored host
+    dimension may be given instead of the listings."""
     path = filter_path_requests(requests).select("hostname", "url")
     if host_dim is None:
-        host_dim = resolve_host_country(named_listings)
-    return count_located(path, host_dim, ["url"], hot_min_rows=hot_min_rows)
+        host_dim = freeze(resolve_host_country(named_listings))
+    return count_located(path, host_dim, ["url"])
 
 
-def url_country_pairs(
-    requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
-) -> DataFrame:
+def url_country_pairs(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """(url, country) pairs, repeats possible: a URL and every country listed
     for a host that requested it."""
-    host_countries = named_listings.select("hostname", "country").distinct()
+    host_countries = freeze(named_listings.select("hostname", "country").distinct())
     path = filter_path_requests(requests).select("hostname", "url")
-    if broadcastable(host_countries):
-        return path.join(F.broadcast(host_countries), "hostname").select("url", "country")
-    host_urls = path.distinct()
-    joined = attach_country(
-        host_urls, host_countries, hot_hosts(host_urls, hot_min_rows), dim_unique=False
-    )
-    return joined.select("url", "country")
+    return path.join(host_countries, "hostname").select("url", "country")
 
 
-def url_country_sets(
-    requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
-) -> DataFrame:
+def url_country_sets(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """(url, countries array) with countries distinct and ascending."""
-    return collect_countries_by_url(url_country_pairs(requests, named_listings, hot_min_rows))
+    return collect_countries_by_url(url_country_pairs(requests, named_listings))
 
 
 def requests_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
@@ -110,18 +91,14 @@ def requests_by_country(requests: DataFrame, named_listings: DataFrame) -> DataF
     return sort_by_count_desc(country_counts(requests, named_listings))
 
 
-def url_counts_by_country(
-    requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
-) -> DataFrame:
+def url_counts_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """R2 in report order."""
-    return sort_by_country_then_count(url_counts(requests, named_listings, hot_min_rows))
+    return sort_by_country_then_count(url_counts(requests, named_listings))
 
 
-def countries_by_url(
-    requests: DataFrame, named_listings: DataFrame, hot_min_rows: int = HOT_HOST_MIN_ROWS
-) -> DataFrame:
+def countries_by_url(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """R3 in report order, countries rendered as 'A, B, C'."""
-    sets = url_country_sets(requests, named_listings, hot_min_rows)
+    sets = url_country_sets(requests, named_listings)
     return sort_by_url(format_country_list(sets))
 
 

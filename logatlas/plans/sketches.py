@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from logatlas.operators.aggregations import count_by_host, count_by_url, resolve_host_country
 from logatlas.operators.filters import filter_path_requests
-from logatlas.operators.joins import attach_country, broadcastable, hot_hosts, join_host_counts
+from logatlas.operators.joins import join_host_counts
+from logatlas.sources.storage import freeze
 from logatlas.plans.common import BASE_SQL, listings_of, load, requests_of
-from logatlas.plans.reports import host_url_counts
 
 # Relative standard error of the distinct-count sketches: 1% (errors beyond
 # 5% are five standard errors away).
@@ -36,17 +36,10 @@ def approx_distinct_hosts_by_country(requests: DataFrame, named_listings: DataFr
 def approx_distinct_urls_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
     """Estimated distinct path URLs per country, without a (country, url) shuffle.
 
-    A lookup within the broadcast threshold is broadcast to the path requests,
-    so only one sketch per country and map task is shuffled; beyond it
-    requests are first reduced per (host, url).
+    Each task sends one sketch per country to the final merge.
     """
-    host_dim = resolve_host_country(named_listings)
-    if broadcastable(host_dim):
-        path = filter_path_requests(requests).select("hostname", "url")
-        located = path.join(F.broadcast(host_dim), "hostname")
-    else:
-        per_host = host_url_counts(requests)
-        located = attach_country(per_host, host_dim, hot_hosts(per_host))
+    host_dim = freeze(resolve_host_country(named_listings))
+    located = filter_path_requests(requests).select("hostname", "url").join(host_dim, "hostname")
     return located.groupBy("country").agg(
         F.approx_count_distinct("url", DISTINCT_RSD).cast("double").alias("urls")
     )

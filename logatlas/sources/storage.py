@@ -59,10 +59,13 @@ def new_attempt() -> str:
 
 
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at `path`, or None if there is none yet."""
+    """The Parquet data at `path`, or None if nothing was written there yet.  Data
+    that can't be read for another reason is an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

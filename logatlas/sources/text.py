@@ -73,30 +73,20 @@ def write_report_tsv(df: DataFrame, path: str) -> None:
     df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_report_tsv(
-    spark: SparkSession, path: str, schema: T.StructType | str, where=None
-) -> DataFrame:
+def read_report_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a tab-separated report back with a fixed schema.
 
     Quote characters are literal.  A line with the wrong number of fields or a
-    field that does not cast to its type fails the read.  `where` filters the
-    lines first (for example on a run folder's partition column).
+    field that does not cast to its type fails the read, whichever columns are
+    used and whatever the session's ANSI setting.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    width = len(schema.fields)
-    raw = spark.read.text(path) if where is not None else read_lines(spark, path)
-    if where is not None:
-        raw = raw.where(where)
     cells = F.split(F.col("value"), "\t", -1)
-    checked = raw.select(
-        F.when(F.size(cells) == width, cells)
-        .otherwise(F.raise_error(F.concat(F.lit("malformed report line: "), F.col("value"))))
-        .alias("cells")
-    )
-    return checked.select(
-        *[
-            F.get(F.col("cells"), i).cast(field.dataType).alias(field.name)
-            for i, field in enumerate(schema.fields)
-        ]
-    )
+    typed = [F.get(cells, i).try_cast(field.dataType) for i, field in enumerate(schema.fields)]
+    fits = F.size(cells) == len(typed)
+    for i, value in enumerate(typed):
+        fits = fits & (value.isNotNull() | (F.get(cells, i) == ""))
+    wrong = F.raise_error(F.concat(F.lit("malformed report line: "), F.col("value")))
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.when(fits, F.lit(True)).otherwise(wrong))
+    return lines.select(*[value.alias(field.name) for value, field in zip(typed, schema.fields)])

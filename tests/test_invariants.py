@@ -1,11 +1,11 @@
-"""Report invariants, order, plan shape, positions and the hot-host split."""
+"""Report invariants, order, plan shape, positions and skewed joins."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from logatlas.operators.joins import attach_country, hot_hosts
+from logatlas.operators.joins import join_requests_country
 from logatlas.operators.ordering import with_position
 from logatlas.plans import reports
 from logatlas.plans.common import host_dimension, listings_of, load, requests_of
@@ -96,34 +96,64 @@ def test_scan_reads_only_value_column(spark, data_dir):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-def test_hot_host_split_gives_the_plain_join(inputs):
-    requests, listings, lookup = inputs
-    per_host = reports.host_url_counts(requests)
-    dim = host_dimension(lookup)
-    assert hot_hosts(per_host) is None  # small input: no split
-    hot = hot_hosts(per_host, min_rows=20, limit=5, min_bytes=0)
-    assert hot.count() > 0
-    split = attach_country(per_host, dim, hot)
-    plain = per_host.join(dim, "hostname")
-    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    many = attach_country(per_host, listings.select("hostname", "country"), hot, dim_unique=False)
-    plain_many = per_host.join(listings.select("hostname", "country"), "hostname")
-    assert many.exceptAll(plain_many).count() == 0 and plain_many.exceptAll(many).count() == 0
-    spark = requests.sparkSession
-    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1b")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_busy_host_is_split_and_the_log_read_once(spark, tmp_folder):
+    rows = spark.range(0, 60_000, 1, 12).select(
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("h"), "id")).otherwise("crawler").alias("hostname"),
+        F.concat(F.lit("/"), F.sha2(F.col("id").cast("string"), 256)).alias("url"))
+    rows.write.parquet(f"{tmp_folder}/requests")
+    requests = spark.read.parquet(f"{tmp_folder}/requests")
+    listings = rows.select("hostname", F.lit("Norway").alias("country")).distinct()
+    jobs = [
+        lambda: join_requests_country(requests, listings),
+        lambda: reports.url_counts(requests, listings),
+        lambda: reports.url_country_sets(requests, listings),
+    ]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        low = reports.url_counts(requests, listings, hot_min_rows=20)
-        low3 = reports.url_country_sets(requests, listings, hot_min_rows=20)
-        for df in (low, low3):
-            plan = _plan(df)
-            assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
-        low_rows, low3_rows = sorted(low.collect()), sorted(low3.collect())
+        for job in jobs:
+            df = job()
+            assert len(df.collect()) == 60_000
+            plan = _plan(df).split("Initial Plan")[0]
+            assert "skew=true" in plan and plan.count("FileScan parquet") == 1
     finally:
-        spark.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert low_rows == sorted(reports.url_counts(requests, listings).collect())
-    assert low3_rows == sorted(reports.url_country_sets(requests, listings).collect())
+        for key in settings:
+            spark.conf.unset(key)
+    small = jobs[0]()
+    small.collect()
+    assert "BroadcastHashJoin" in _plan(small)
+
+
+def test_newest_finished_run_is_the_current_report(spark, tmp_folder):
+    from logatlas.plans.jobs import read_current_report, run_folder, run_report
+    from tests.conftest import access_table, host_table, log_line
+
+    lookup, schema = host_table(spark, ["a,Norway"]), "country string, request_count bigint"
+    run_report("requests_by_country", access_table(spark, [log_line("a", "/x")]), lookup, tmp_folder, "1")
+    assert [tuple(r) for r in read_current_report(spark, tmp_folder, schema).collect()] == [("Norway", 1)]
+    run_report("requests_by_country", access_table(spark, [log_line("b", "/x")]), lookup, tmp_folder, "2")
+    spark.createDataFrame([("Chile\t5",)], "value string").write.text(run_folder(tmp_folder, "3"))  # never finished
+    assert read_current_report(spark, tmp_folder, schema).collect() == []
+
+
+def test_malformed_report_lines_fail_every_read(spark, tmp_folder):
+    from logatlas.sources.text import read_report_tsv
+
+    for number, line in enumerate(["Norway\t/x", "Norway\t/x\tmany"]):
+        spark.createDataFrame([(line,)], "value string").write.text(f"{tmp_folder}/{number}")
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            try:
+                with pytest.raises(Exception, match="malformed report line"):
+                    read_report_tsv(spark, f"{tmp_folder}/{number}", "country string, url string, request_count bigint").count()
+            finally:
+                spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
@@ -150,29 +180,6 @@ def test_bucketed_host_dimension_is_not_shuffled(spark, inputs):
     assert r2 == sorted(reports.url_counts(requests, listings).collect())
 
 
-def test_unknown_plan_size_takes_the_general_path(spark, data_dir, inputs, monkeypatch):
-    from logatlas.operators import joins
-    from logatlas.plans import analytics, sketches
-
-    requests, listings, _ = inputs
-    lines, _ = load(spark, f"{data_dir}/sf0.01")
-    keyed = requests_of(lines, keep=["file_name", "line_no"])
-
-    def results():
-        return (
-            sorted(reports.url_counts(requests, listings, hot_min_rows=20).collect()),
-            sorted(analytics.deduplicated_requests_by_country(keyed, listings).collect()),
-            sorted(sketches.approx_distinct_urls_by_country(requests, listings).collect()),
-        )
-
-    monkeypatch.setattr(joins, "estimated_bytes", lambda df: joins.UNKNOWN_SIZE)
-    assert not joins.broadcastable(listings)
-    general = results()
-    monkeypatch.undo()
-    assert joins.broadcastable(listings)
-    assert general == results()
-
-
 def test_positions_of_one_partition(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k int").coalesce(1).orderBy("k")
     assert [(r["k"], r["position"]) for r in with_position(df).collect()] == [(1, 1), (2, 2), (3, 3)]
