@@ -68,3 +68,40 @@ def lookup_host(value: Column | str = "value") -> Column:
 def lookup_country(value: Column | str = "value") -> Column:
     """Lookup field 1, cleaned; quotes are literal and later fields ignored."""
     return clean(F.get(F.split(_col(value), ",", 3), 1))
+
+
+# Ten tokens apart; what follows the response size stays in one last cell.
+_RESPONSE_SPLIT_LIMIT = 11
+
+
+def _response_token(value: Column | str, place: int) -> Column:
+    return clean(F.get(F.split(_col(value), " ", _RESPONSE_SPLIT_LIMIT), place))
+
+
+def log_status(value: Column | str = "value") -> Column:
+    """Token 8 as a number if it is three ASCII digits, else NULL."""
+    token = _response_token(value, 8)
+    return F.when(token.rlike(r"^[0-9]{3}\z"), token.try_cast("int"))
+
+
+def log_size(value: Column | str = "value") -> Column:
+    """Response bytes: token 9 if it is 1 to 15 ASCII digits, else NULL."""
+    token = _response_token(value, 9)
+    return F.when(token.rlike(r"^[0-9]{1,15}\z"), token.try_cast("bigint"))
+
+
+def _quoted_field(value: Column | str, group: int) -> Column:
+    """A field of '"referrer" "agent"' at the end of a line in combined format.
+    The first '" "' divides them; an empty field and '-' are NULL."""
+    field = F.regexp_extract(_response_token(value, 10), r'(?s)^"(.*?)" "(.*)"\z', group)
+    return F.when(~field.isin("", "-"), field)
+
+
+def log_referrer(value: Column | str = "value") -> Column:
+    """The page that linked to the request, or NULL."""
+    return _quoted_field(value, 1)
+
+
+def log_agent(value: Column | str = "value") -> Column:
+    """The client's description of itself, or NULL."""
+    return _quoted_field(value, 2)

@@ -24,3 +24,10 @@ def file_day(file_name: Column | str = "file_name") -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     digits = F.regexp_extract(c, r"(\d{8})$", 1)
     return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+
+
+def lookup_day(file_name: Column | str = "file_name") -> Column:
+    """Date in a lookup file's name ('...YYYYMMDD.csv'), or NULL."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    digits = F.regexp_extract(c, r"([0-9]{8})\.csv\z", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")

@@ -9,10 +9,16 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, sketches, stages
+from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, responses, sketches, stages
 from logatlas.streaming import jobs as streaming
 
 PAIRS = {
+    "status_class_by_server_day": (responses.run_status_class_by_server_day, responses.STATUS_CLASS_BY_SERVER_DAY_SQL),
+    "bytes_served_by_country": (responses.run_bytes_served_by_country, responses.BYTES_SERVED_BY_COUNTRY_SQL),
+    "country_hour_profile": (responses.run_country_hour_profile, responses.COUNTRY_HOUR_PROFILE_SQL),
+    "broken_links": (responses.run_broken_links, responses.BROKEN_LINKS_SQL),
+    "host_visits": (responses.run_host_visits, responses.HOST_VISITS_SQL),
+    "relabelled_traffic": (responses.run_relabelled_traffic, responses.RELABELLED_TRAFFIC_SQL),
     "requests_by_country": (reports.run_requests_by_country, reports.REQUESTS_BY_COUNTRY_SQL),
     "url_counts_by_country": (reports.run_url_counts_by_country, reports.URL_COUNTS_BY_COUNTRY_SQL),
     "countries_by_url": (reports.run_countries_by_url, reports.COUNTRIES_BY_URL_SQL),
@@ -117,7 +123,7 @@ def test_query_matches_sql(spark, data_dir, name):
 ODD_SET = [
     "requests_by_country", "url_counts_by_country", "countries_by_url", "join_requests_country",
     "join_url_countries", "resolve_host_country", "deduplicated_requests_by_country", "lookup_upsert_latest",
-    "streaming_dedup_redeliveries", "log_manifest_reconcile",
+    "streaming_dedup_redeliveries", "log_manifest_reconcile", "bytes_served_by_country", "broken_links", "host_visits", "relabelled_traffic",
 ]
 
 
