@@ -26,6 +26,11 @@ def file_day(file_name: Column | str = "file_name") -> Column:
     return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
+def file_day_or_epoch(file_name: Column | str = "file_name") -> Column:
+    """`file_day`, with 1970-01-01 for undated files: a partition key without NULL."""
+    return F.coalesce(file_day(file_name), F.date_from_unix_date(F.lit(0)))
+
+
 def lookup_day(file_name: Column | str = "file_name") -> Column:
     """Date in a lookup file's name ('...YYYYMMDD.csv'), or NULL."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name

@@ -141,9 +141,12 @@ def upsert_lookup_table(
 
 
 def run_lookup_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Host table after merging every delivered lookup file under `base`."""
-    folder = work_dir(spark, "lookup_table")
-    return upsert_lookup_table(spark, None, read_host_lines(spark, base), folder)
+    """Host table under `base`: the older lookup files are stored as a table, then
+    the newest delivery is merged into it."""
+    lines, folder = read_host_lines(spark, base), work_dir(spark, "lookup_table")
+    newest = F.col("file_name") == F.lit(lines.agg(F.max("file_name")).first()[0])
+    upsert_lookup_table(spark, None, lines.where(~newest), f"{folder}/older")
+    return upsert_lookup_table(spark, f"{folder}/older", lines.where(newest), f"{folder}/merged")
 
 
 # ---------------------------------------------------------------- incremental R1

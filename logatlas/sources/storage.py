@@ -69,13 +69,16 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_committed(df: DataFrame, folder: str, key: dict[str, int | str]) -> str:
-    """Write `df` as a new attempt for `key` under `folder`, then record the
-    attempt in the commit ledger.  Returns the attempt's data folder."""
+def write_committed(
+    df: DataFrame, folder: str, key: dict[str, int | str], partition_by: Sequence[str] = ()
+) -> str:
+    """Write `df` as a new attempt for `key` under `folder`, divided by the columns
+    `partition_by`, then record the attempt in the commit ledger.  Returns the
+    attempt's data folder."""
     attempt = new_attempt()
     parts = "/".join(f"{k}={v}" for k, v in key.items())
     path = f"{folder}/{parts}/attempt={attempt}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     spark = df.sparkSession
     record = spark.createDataFrame([(*key.values(), attempt)], [*key.keys(), "attempt"])
     record.coalesce(1).write.mode("append").parquet(f"{folder}/{COMMITS}")

@@ -9,11 +9,12 @@ committed attempt, so a replayed batch is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logatlas.functions.parsing import malformed_reason
 from logatlas.functions.timeparse import request_time
+from logatlas.functions.urls import file_day_or_epoch
 from logatlas.operators.filters import filter_path_requests
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of, requests_of
 from logatlas.sources.storage import freeze, work_dir
@@ -155,6 +156,13 @@ def stream_hourly_country_counts(
     )
 
 
+def on_days_of(batch: DataFrame) -> Column:
+    """True for rows of the log days in `batch`: a filter on folders, which needs
+    the few distinct days as values."""
+    days = [r["log_day"] for r in batch.select("log_day").distinct().collect()]
+    return F.col("log_day").isin(days)
+
+
 def dedup_batch(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Rows of a micro-batch that start a logged line (file_name, line_no):
     the smallest line_id of each line in the batch, unless an earlier batch
@@ -175,20 +183,19 @@ def dedup_batch(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
 def stream_dedup_redeliveries(spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str) -> DataFrame:
     """Pass each logged line once; later re-deliveries of a file line are dropped.
 
-    Lines already passed are looked up only in the sink's rows for the files
-    the batch touches (a re-delivery repeats its file_name), so each batch
-    reads the history of its own files, not of the whole log.
+    The sink is divided by the day in the log file's name.  A re-delivery repeats
+    its file name, so each batch looks up earlier lines only under its own days.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read once for its file names and once for the rows
+        batch = batch.withColumn("log_day", file_day_or_epoch("file_name")).persist()
         try:
             history = read_batches(spark, sink)
             seen = None
             if history is not None:
-                files = [r[0] for r in batch.select("file_name").distinct().collect()]
-                seen = history.where((F.col("batch_id") < batch_id) & F.col("file_name").isin(files))
-            write_batch(dedup_batch(batch, seen), sink, batch_id)
+                seen = history.where(F.col("batch_id") < batch_id).where(on_days_of(batch))
+            kept = dedup_batch(batch, seen).withColumn("log_day", file_day_or_epoch("file_name"))
+            write_batch(kept, sink, batch_id, partition_by=["log_day"])
         finally:
             batch.unpersist()
 

@@ -35,9 +35,9 @@ def read_access_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, sink: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as a committed attempt of `batch_id`."""
-    write_committed(batch, sink, {"batch_id": batch_id})
+    write_committed(batch, sink, {"batch_id": batch_id}, partition_by)
 
 
 def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:

@@ -9,10 +9,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, responses, sketches, stages
+from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, request_table, responses, sketches, stages
 from logatlas.streaming import jobs as streaming
 
 PAIRS = {
+    "daily_request_table_load": (request_table.run_daily_request_table_load, request_table.DAILY_REQUEST_TABLE_LOAD_SQL),
     "status_class_by_server_day": (responses.run_status_class_by_server_day, responses.STATUS_CLASS_BY_SERVER_DAY_SQL),
     "bytes_served_by_country": (responses.run_bytes_served_by_country, responses.BYTES_SERVED_BY_COUNTRY_SQL),
     "country_hour_profile": (responses.run_country_hour_profile, responses.COUNTRY_HOUR_PROFILE_SQL),
@@ -124,6 +125,7 @@ ODD_SET = [
     "requests_by_country", "url_counts_by_country", "countries_by_url", "join_requests_country",
     "join_url_countries", "resolve_host_country", "deduplicated_requests_by_country", "lookup_upsert_latest",
     "streaming_dedup_redeliveries", "log_manifest_reconcile", "bytes_served_by_country", "broken_links", "host_visits", "relabelled_traffic",
+    "daily_request_table_load",
 ]
 
 
