@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from logatlas.sources.storage import freeze
 
+# Streams are joined without adaptive execution; a host's lines go to this many tasks.
+STREAM_SPREAD = 16
+
 
 def count_located(requests: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
     """Requests counted per (country, keys...), each credited to every country its
@@ -41,3 +44,11 @@ def join_url_countries(path_requests: DataFrame, named_listings: DataFrame) -> D
     """Many to many: each path request paired with every kept listing of its host,
     identical listings included."""
     return path_requests.join(named_listings, "hostname", "inner")
+
+
+def join_spread(requests: DataFrame, lookup: DataFrame, parts: int = STREAM_SPREAD) -> DataFrame:
+    """Requests of a stream joined with `lookup` on hostname, each host's rows dealt
+    over `parts` tasks by `line_id`; the lookup is repeated once for each part."""
+    part = F.pmod(F.xxhash64("line_id"), F.lit(parts)).cast("int")
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return requests.withColumn("_part", part).join(copies, ["hostname", "_part"]).drop("_part")

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,12 +148,13 @@ def automated_host_holdout_auc(requests: DataFrame, named_listings: DataFrame) -
 
 # ---------------------------------------------------------------- country imputation
 
-SECTION_VOCABULARY = 48
+# Site sections are hashed to this many features, so all of them count and a
+# host's features stay the same size however many sections the site has.
+SECTION_FEATURES = 256
 
 
 def activity_cells(requests: DataFrame) -> DataFrame:
-    """Requests per (host, UTC hour of day, site section): the one aggregation
-    of the log that both the section vocabulary and the features come from.
+    """Requests per (host, UTC hour of day, site section).
     Hour is NULL for unparsed times, section for targets that are not paths."""
     return (
         requests.select(
@@ -166,50 +167,38 @@ def activity_cells(requests: DataFrame) -> DataFrame:
     )
 
 
-def common_sections(cells: DataFrame, k: int = SECTION_VOCABULARY) -> list[str]:
-    """The k most requested site sections: the model's section vocabulary."""
-    totals = cells.where(F.col("section").isNotNull()).groupBy("section").agg(F.sum("n").alias("total"))
-    top = totals.orderBy(F.desc("total"), "section").limit(k)
-    return [r["section"] for r in top.collect()]
-
-
-def activity_features(cells: DataFrame, sections: list[str]) -> DataFrame:
-    """One row per host: share of its requests per UTC hour of day and per
-    site section (the `sections` given; all others share one column)."""
-    known = F.col("section").isin(sections)
-
-    def total(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
-
-    sums = (
-        [F.sum("n").alias("_n"), total(F.col("hour").isNotNull()).alias("_timed")]
-        + [total(F.col("hour") == h).alias(f"_h{h}") for h in range(24)]
-        + [total(F.col("section") == s).alias(f"_s{i}") for i, s in enumerate(sections)]
-        + [total(~known | F.col("section").isNull()).alias(f"_s{len(sections)}")]
+def activity_features(cells: DataFrame) -> DataFrame:
+    """(hostname, features): its requests (log), their share per UTC hour of day, and
+    per hashed site section (targets that are not paths have a feature of their own)."""
+    hours = [F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"_h{h}") for h in range(24)]
+    feature = F.when(F.col("section").isNull(), SECTION_FEATURES).otherwise(
+        F.pmod(F.xxhash64("section"), F.lit(SECTION_FEATURES)).cast("int"))
+    per_section = cells.groupBy("hostname", feature.alias("_feature")).agg(F.sum("n").alias("n"), *hours)
+    per_host = per_section.groupBy("hostname").agg(
+        F.sum("n").alias("_n"),
+        *[F.sum(f"_h{h}").alias(f"_h{h}") for h in range(24)],
+        F.map_from_entries(F.collect_list(F.struct("_feature", "n"))).alias("_sections"),
     )
-    per_host = cells.groupBy("hostname").agg(*sums)
-    timed_rows = F.greatest(F.col("_timed"), F.lit(1))
-    return per_host.select(
-        "hostname",
-        F.log1p("_n").alias("log_requests"),
-        *[(F.col(f"_h{h}") / timed_rows).alias(f"hour_{h}") for h in range(24)],
-        *[(F.col(f"_s{i}") / F.col("_n")).alias(f"section_{i}") for i in range(len(sections) + 1)],
+    timed = F.greatest(sum((F.col(f"_h{h}") for h in range(1, 24)), F.col("_h0")), F.lit(1))
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(SECTION_FEATURES)),
+        lambda i: F.coalesce(F.try_element_at("_sections", i) / F.col("_n"), F.lit(0.0)),
     )
+    by_hour = F.array(F.log1p("_n"), *[F.col(f"_h{h}") / timed for h in range(24)])
+    return per_host.select("hostname", array_to_vector(F.concat(by_hour, shares)).alias("features"))
 
 
 def fit_country_model(training: DataFrame) -> PipelineModel:
     """Multinomial logistic regression from activity shares to country."""
-    inputs = [c for c in training.columns if c not in ("hostname", "country")]
     indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=60, regParam=0.01)
-    return Pipeline(stages=[indexer, assembler, lr]).fit(training)
+    return Pipeline(stages=[indexer, lr]).fit(training)
 
 
 def predict_country(model: PipelineModel, hosts: DataFrame) -> DataFrame:
     """(hostname, country, confidence): the most probable label for each host."""
     labels = model.stages[0].labels
-    scored = model.stages[2].transform(model.stages[1].transform(hosts))
+    scored = model.stages[1].transform(hosts)
     probs = vector_to_array("probability")
     best = F.array_position(probs, F.array_max(probs)) - 1
     label_array = F.array(*[F.lit(x) for x in labels])
@@ -224,8 +213,7 @@ def host_country_imputation(requests: DataFrame, named_listings: DataFrame) -> D
     """Most likely country (and its probability) for every host with requests
     and no listing, learned from the hours and sections listed hosts request."""
     host_dim = resolve_host_country(named_listings)
-    cells = freeze(activity_cells(requests))  # the only scan of the log
-    features = freeze(activity_features(cells, common_sections(cells)))
+    features = freeze(activity_features(activity_cells(requests)))  # the only scan of the log
     model = fit_country_model(features.join(host_dim, "hostname"))
     return predict_country(model, features.join(host_dim, "hostname", "left_anti"))
 
@@ -234,8 +222,7 @@ def host_country_holdout_accuracy(requests: DataFrame, named_listings: DataFrame
     """(model accuracy, majority-label accuracy) on the held-out fifth of
     listed hosts, training on the rest."""
     host_dim = resolve_host_country(named_listings)
-    cells = freeze(activity_cells(requests))
-    labelled = freeze(activity_features(cells, common_sections(cells)).join(host_dim, "hostname"))
+    labelled = freeze(activity_features(activity_cells(requests)).join(host_dim, "hostname"))
     train, test = labelled.where(~holdout_fold()), labelled.where(holdout_fold())
     predicted = predict_country(fit_country_model(train), test.drop("country"))
     scored = predicted.join(test.select("hostname", F.col("country").alias("truth")), "hostname")

@@ -26,11 +26,10 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct_hosts_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:
-    """Estimated distinct requesting hosts per country."""
+    """Distinct requesting hosts per country.  The join leaves one row per host, so
+    counting rows gives the exact number and needs no sketch."""
     located = join_host_counts(count_by_host(requests), resolve_host_country(named_listings))
-    return located.groupBy("country").agg(
-        F.approx_count_distinct("hostname", DISTINCT_RSD).cast("double").alias("hosts")
-    )
+    return located.groupBy("country").agg(F.count(F.lit(1)).cast("double").alias("hosts"))
 
 
 def approx_distinct_urls_by_country(requests: DataFrame, named_listings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from logatlas.functions.parsing import malformed_reason
 from logatlas.functions.timeparse import request_time
 from logatlas.functions.urls import file_day_or_epoch
 from logatlas.operators.filters import filter_path_requests
+from logatlas.operators.joins import join_spread
 from logatlas.plans.common import BASE_SQL, host_dimension, listings_of, requests_of
 from logatlas.sources.storage import freeze, work_dir
 from logatlas.sources.tables import read_host_lines
@@ -55,8 +56,7 @@ def stream_requests_by_country(
 ) -> DataFrame:
     """R1 totals kept in streaming state; returns the totals after the stream drains."""
     counts = (
-        requests_of(stream)
-        .join(static_dimension(host_dimension(host_lines)), "hostname")
+        join_spread(requests_of(stream, keep=["line_id"]), static_dimension(host_dimension(host_lines)))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
@@ -70,8 +70,8 @@ def stream_url_counts_by_country(
 ) -> DataFrame:
     """R2 counts kept in streaming state; each batch writes the keys it changed."""
     counts = (
-        filter_path_requests(requests_of(stream))
-        .join(static_dimension(host_dimension(host_lines)), "hostname")
+        join_spread(
+            filter_path_requests(requests_of(stream, keep=["line_id"])), static_dimension(host_dimension(host_lines)))
         .groupBy("country", "url")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
@@ -87,8 +87,7 @@ def stream_countries_by_url(
     the number of country labels)."""
     listings = static_dimension(listings_of(host_lines).select("hostname", "country").distinct())
     sets = (
-        filter_path_requests(requests_of(stream))
-        .join(listings, "hostname")
+        join_spread(filter_path_requests(requests_of(stream, keep=["line_id"])), listings)
         .groupBy("url")
         .agg(F.collect_set("country").alias("countries"))
     )
@@ -103,8 +102,9 @@ def stream_first_seen_urls(
 ) -> DataFrame:
     """Each country's first request of each URL: smallest line_id and its arrival."""
     firsts = (
-        filter_path_requests(requests_of(stream, keep=["line_id", "arrived_at"]))
-        .join(static_dimension(host_dimension(host_lines)), "hostname")
+        join_spread(
+            filter_path_requests(requests_of(stream, keep=["line_id", "arrived_at"])),
+            static_dimension(host_dimension(host_lines)))
         .groupBy("country", "url")
         .agg(F.min(F.struct("line_id", "arrived_at")).alias("_first"))
         .select(
@@ -138,12 +138,11 @@ def stream_hourly_country_counts(
     micro-batch, so a row is dropped once a batch has moved the watermark
     past it.
     """
-    timed = requests_of(stream, keep=["value"]).select(
-        "hostname", request_time("value").alias("request_time")
+    timed = requests_of(stream, keep=["line_id", "value"]).select(
+        "hostname", "line_id", request_time("value").alias("request_time")
     ).where(F.col("request_time").isNotNull())
     counts = (
-        timed.withWatermark("request_time", watermark)
-        .join(static_dimension(host_dimension(host_lines)), "hostname")
+        join_spread(timed.withWatermark("request_time", watermark), static_dimension(host_dimension(host_lines)))
         .groupBy(F.window("request_time", "1 hour").alias("hour"), "country")
         .agg(F.count(F.lit(1)).alias("request_count"))
         .select(

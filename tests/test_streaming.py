@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from logatlas.operators.joins import join_spread
 from logatlas.plans import reports
 from logatlas.plans.common import listings_of, requests_of
 from logatlas.streaming import jobs as streaming
@@ -170,3 +172,19 @@ def test_compacting_an_empty_sink_does_nothing(spark, tmp_folder):
     schema = "country string, url string, request_count bigint"
     assert compact_changelog(spark, f"{tmp_folder}/none", ["country", "url"], schema) is None
     assert latest_per_key(spark, f"{tmp_folder}/none", ["country", "url"], schema).count() == 0
+
+
+def test_stream_join_deals_one_host_over_several_tasks(spark):
+    lines = requests_of(access_table(spark, [log_line("busy.example", f"/{n}") for n in range(200)]), keep=["line_id"])
+    lookup = listings_of(host_table(spark, ["busy.example,Norway", "busy.example,Peru"]))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join_spread(lines, lookup).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.url, r.country) for r in joined) == sorted((f"/{n}", c) for n in range(200) for c in ("Norway", "Peru"))
+    assert len({r.task for r in joined}) > 3
