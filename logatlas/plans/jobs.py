@@ -99,7 +99,7 @@ def report_tsv_readback(requests: DataFrame, listings: DataFrame, folder: str) -
     """Write the (country, url, request_count) report as TSV to `folder` and read
     it back with a fixed schema; a malformed line fails the read."""
     write_report_tsv(url_counts(requests, listings), folder)
-    return read_report_tsv(requests.sparkSession, folder, URL_COUNTS_SCHEMA)
+    return read_report_tsv(requests.sparkSession, folder, URL_COUNTS_SCHEMA, with_tabs="url")
 
 
 def run_report_tsv_readback(spark: SparkSession, base: str) -> DataFrame:

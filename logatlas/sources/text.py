@@ -73,16 +73,27 @@ def write_report_tsv(df: DataFrame, path: str) -> None:
     df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_report_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_report_tsv(
+    spark: SparkSession, path: str, schema: T.StructType | str, with_tabs: str | None = None
+) -> DataFrame:
     """Read a tab-separated report back with a fixed schema.
 
     Quote characters are literal.  A line with the wrong number of fields or a
     field that does not cast to its type fails the read, whichever columns are
-    used and whatever the session's ANSI setting.
+    used and whatever the session's ANSI setting.  The column `with_tabs`, if
+    given, may hold tabs itself: it takes all fields that the others leave.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     cells = F.split(F.col("value"), "\t", -1)
+    if with_tabs is not None:
+        before = schema.fieldNames().index(with_tabs)
+        after = len(schema.fields) - before - 1
+        inner = F.size(cells) - before - after
+        joined = F.concat(
+            F.slice(cells, 1, before), F.array(F.array_join(F.slice(cells, before + 1, F.greatest(inner, F.lit(0))), "\t")),
+            F.slice(cells, before + 1 + inner, after))
+        cells = F.when(inner > 1, joined).otherwise(cells)
     typed = [F.get(cells, i).try_cast(field.dataType) for i, field in enumerate(schema.fields)]
     fits = F.size(cells) == len(typed)
     for i, value in enumerate(typed):

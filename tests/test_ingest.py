@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from logatlas.plans import ingest, reports
 from logatlas.plans.common import listings_of, load, requests_of
+from logatlas.plans.jobs import report_tsv_readback
+from logatlas.sources.text import read_report_tsv
 from tests.conftest import access_table, host_table, log_line
 
 
@@ -82,3 +85,14 @@ def test_ingested_requests_prune_by_log_day(spark, tmp_folder):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_day" in plan
     assert [r["hostname"] for r in day.collect()] == ["b"]
+
+
+def test_urls_with_tabs_and_returns_survive_the_tsv_round_trip(spark, tmp_folder):
+    urls = ["/a\tb", "/a\t\tb\tc", "/a\rb", "/plain"]
+    log = access_table(spark, [log_line("a", url) for url in urls])
+    listings = listings_of(host_table(spark, ["a,Norway"]))
+    back = report_tsv_readback(requests_of(log), listings, f"{tmp_folder}/tsv")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(("Norway", url, 1) for url in urls)
+    spark.createDataFrame([("Norway\t1",)], "value string").write.text(f"{tmp_folder}/short")
+    with pytest.raises(Exception, match="malformed report line"):
+        read_report_tsv(spark, f"{tmp_folder}/short", "country string, url string, request_count bigint", "url").count()
