@@ -9,7 +9,9 @@ and each row's position is its partition's offset plus its index within it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logatlas.sources.storage import freeze
@@ -42,13 +44,10 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
     index = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     if frozen.rdd.getNumPartitions() <= 1:  # metadata only: no offsets to add
         return frozen.withColumn(name, index + 1)
-    # One small row per non-empty partition: its index and row count.
-    sizes = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
-    counts = {r["_part"]: r["_rows"] for r in sizes}
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    table = F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]])
-    offset: Column = F.element_at(table, part + 1)
-    return frozen.withColumn(name, offset + index + 1)
+    # One small row per non-empty partition: its number and row count.
+    sizes = sorted(frozen.groupBy(part).agg(F.count(F.lit(1))).collect())
+    before = accumulate((rows for _, rows in sizes), initial=0)
+    offsets = frozen.sparkSession.createDataFrame(
+        [(number, offset) for (number, _), offset in zip(sizes, before)], "_part int, _offset bigint")
+    placed = frozen.select("*", part.alias("_part"), index.alias("_index")).join(F.broadcast(offsets), "_part")
+    return placed.select(*frozen.columns, (F.col("_offset") + F.col("_index") + 1).alias(name))
