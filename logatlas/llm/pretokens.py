@@ -15,6 +15,7 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache, reduce
+from itertools import islice
 from operator import add
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -75,7 +76,8 @@ class PreTokens:
         if not text:
             return []
         if len(self._known) > _MOST_KEPT:
-            self._known.clear()
+            # Frequent words turn up early: keep the older half, and learn the rest anew.
+            self._known = dict(islice(self._known.items(), _MOST_KEPT // 2))
         known = self._known
         pieces = self._pieces(text)
         found = list(map(known.get, pieces))
