@@ -65,11 +65,13 @@ class PreTokens:
             first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def _cut(self, piece: str) -> list[str]:
-        """The words of a piece, each apart from what follows it; a special token stays whole."""
-        if not self._cuts or any(token in piece for token in self._special):
-            return [piece]
-        return _AFTER_WORD.split(piece)
+    def _cut(self, text: str, pieces: list[str]) -> list[list[str]]:
+        """The words of each piece of `text`, apart from what follows them; special tokens stay whole."""
+        if not self._cuts:
+            return [[piece] for piece in pieces]
+        if any(token in text for token in self._special):
+            return [[p] if any(token in p for token in self._special) else _AFTER_WORD.split(p) for p in pieces]
+        return list(map(_AFTER_WORD.split, pieces))
 
     def parts(self, text: str | None) -> list:
         """What `of_ids` gives for each piece of `text`, in order; `+` joins such values."""
@@ -85,12 +87,14 @@ class PreTokens:
         if not unknown:
             return found
         # Cut the unknown ones further: a word is often known without its comma.
-        cut = [self._cut(pieces[n]) for n in unknown]
+        cut = self._cut(text, [pieces[n] for n in unknown])
         new = list({p for parts in cut for p in parts if p not in known})
-        here = {p: self._of_ids(e.ids) for p, e in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False))}
+        known.update(zip(new, [self._of_ids(e.ids) for e in self._library.encode_batch_fast(new, add_special_tokens=False)]))
         for n, parts in zip(unknown, cut):
-            found[n] = reduce(add, [here[p] if p in here else known[p] for p in parts])
-        known.update((p, v) for p, v in here.items() if len(p) <= _LONGEST_KEPT)
+            found[n] = reduce(add, map(known.__getitem__, parts))
+        for piece in new:
+            if len(piece) > _LONGEST_KEPT:
+                del known[piece]
         return found
 
 
