@@ -1,15 +1,18 @@
 """Find licence notices in texts by exact set-similarity search.
 
-A text block (a line) carries a notice if it holds at least `threshold` of the
-template's distinct words.  The search is exact and looks at few blocks closely:
+A text carries a notice if a stretch of its words, up to 1 / `threshold` times as
+long as the template, holds at least `threshold` of the template's distinct words.
+Line breaks don't end a stretch, so wrapped notices are found.  The search is
+exact and looks at few texts closely:
 
 - words are ranked by how many documents hold them, rarest first, over the
   whole corpus;
-- prefix filter: a block that holds enough of a template must hold one of the
+- prefix filter: a text that holds enough of a template must hold one of the
   few rarest words of the template, so only those are looked up;
-- length filter: the block needs at least as many distinct words as must match;
+- length filter: the text needs at least as many distinct words as must match;
 - positional filter: words are compared in rank order, and a comparison ends
-  when those left can't make up the number that must match.
+  when those left can't make up the number that must match;
+- only in texts that pass are the places of the template's words compared.
 
 Exact phrases are located besides, at any place in the text.
 
@@ -20,8 +23,10 @@ gives one row, repeated and null ids included.  Other columns are ignored.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Set
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +85,30 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[
     return places
 
 
+def fullest_stretches(words: list[bytes], wanted: Set[bytes], needed: int, reach: int, apart: int) -> Iterator[tuple[int, int]]:
+    """(start, number of `wanted` words) of the stretches of `reach` words that hold
+    at least `needed` of them.  Of stretches that start less than `apart` words
+    after one another, the first of the fullest stands for all."""
+    places = [(at, word) for at, word in enumerate(words) if word in wanted]
+    held: Counter[bytes] = Counter()
+    entered, best = 0, None
+    for start, word in places:
+        while entered < len(places) and places[entered][0] < start + reach:
+            held[places[entered][1]] += 1
+            entered += 1
+        if len(held) >= needed:
+            if best and start >= best[0] + apart:
+                yield best
+                best = None
+            if not best or len(held) > best[1]:
+                best = start, len(held)
+        held[word] -= 1
+        if not held[word]:
+            del held[word]
+    if best:
+        yield best
+
+
 class TemplateIndex:
     """Templates prepared for the search: their words rarest first, and the words
     of each prefix with the templates that they lead to."""
@@ -88,22 +117,23 @@ class TemplateIndex:
         self.entries = []
         self.leads: dict[bytes, list[int]] = {}
         for label, wording in templates.items():
-            words = {w for line in lines_of_words(wording) for w in line}
-            ranked = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+            words = [w for line in lines_of_words(wording) for w in line]
+            ranked = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(threshold * len(ranked) - 1e-9)
-            self.entries.append((label, ranked, needed))
+            reach = math.ceil(len(words) / threshold - 1e-9)
+            self.entries.append((label, ranked, needed, reach, len(words)))
             for word in ranked[: len(ranked) - needed + 1]:
                 self.leads.setdefault(word, []).append(len(self.entries) - 1)
         self.prefix = frozenset(self.leads)
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, share of the template's words) for each template the block holds."""
-        led = self.prefix.intersection(block)
+    def matches(self, text: list[bytes]) -> Iterator[tuple[str, int, float]]:
+        """(label, first word, share of the template's words) for each notice in a text."""
+        led = self.prefix.intersection(text)
         if not led:
             return
-        words = set(block)
+        words = set(text)
         for number in sorted({n for word in led for n in self.leads[word]}):
-            label, ranked, needed = self.entries[number]
+            label, ranked, needed, reach, length = self.entries[number]
             if len(words) < needed:
                 continue
             spare = len(ranked) - needed  # words that may still be missing
@@ -112,7 +142,8 @@ class TemplateIndex:
                 if spare < 0:
                     break
             else:
-                yield label, sum(w in words for w in ranked) / len(ranked)
+                for start, held in fullest_stretches(text, frozenset(ranked), needed, reach, length):
+                    yield label, start, held / len(ranked)
 
 
 def word_frequencies(documents: DataFrame, templates: Mapping[str, str]) -> dict[bytes, int]:
@@ -138,7 +169,7 @@ def find_notices(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """One row of `NOTICES` for each row of `documents`: its words, the places of
-    the phrases, and each line that holds a template."""
+    the phrases, and each notice with the line on which it starts."""
     index = TemplateIndex(templates, word_frequencies(documents, templates), threshold)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +180,8 @@ def find_notices(
                 words = [w for line in lines for w in line]
                 places = phrase_places(words, phrases)
                 starts = [start for start, _ in places]
-                notices = [(label, n, share) for n, line in enumerate(lines) for label, share in index.matches(line)]
+                ends = list(accumulate(map(len, lines)))
+                notices = [(label, bisect_right(ends, start), share) for label, start, share in index.matches(words)]
                 rows.append((len(words), len(places), min(starts, default=None), max(starts, default=None),
                              sorted({label for _, label in places}), notices))
             found = pd.DataFrame(rows, columns=["n_words", "n_phrases", "first_word", "last_word", "phrase_labels", "notices"])
