@@ -1,27 +1,30 @@
 """Find benchmark passages inside training documents, word substitutions included.
 
-Spaced seeds: a mask such as 1110110111 is laid over every run of ten words
-and hashes only the words under a 1, so a passage in which the words under a 0
-were changed still gives the same hash.  Hashes of the benchmark items are
-joined with those of every window of every document; each hit fixes an
-alignment of item and document, which is then checked word by word.
-
 An item and a document overlap when some `min_words` consecutive aligned words
 (or the whole item, if it is shorter) agree in at least `min_share` of them.
 
+Spaced seeds: a mask such as 110111 is laid over every run of six words and
+hashes only the words under a 1, so a passage in which the word under the 0 was
+changed still gives the same hash.  Hashes of the benchmark items are joined
+with those of every window of every document; each hit fixes an alignment of
+item and document, which is then checked word by word.  The masks are chosen so
+that every overlap gives a hit, whichever of its words were changed.
+
 Everything is built from DataFrame functions.  Document windows are never
 shuffled: the benchmark hashes are broadcast in blocks of at most
 `SEEDS_PER_BLOCK` rows, one pass over the documents for each block.
 
-Defined results: null or empty texts and items with fewer words than the mask
-overlap nothing.  Documents sharing an id are reported together, null ids
+Defined results: null or empty texts and items of fewer than `SHORTEST_ITEM`
+words overlap nothing.  Documents sharing an id are reported together, null ids
 included; repeated benchmark items count once.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +32,10 @@ from pyspark.sql import functions as F
 from logatlas.sources.storage import work_dir
 from logatlas.sources.tables import read_table
 
-# One of these finds any 13-word passage with one changed word; the second adds
-# most passages with two.
-MASKS = ("1110110111", "1101101011")
+SHORTEST_ITEM = 10
+# Masks that hash more words give fewer hits by chance, but more of them are needed.
+MOST_MASKS = 4
+LONGEST_MASK = 13
 SEEDS_PER_BLOCK = 1 << 19
 
 
@@ -46,33 +50,46 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
-    """Masked hashes of all windows: those of the first mask, then the next.
-    All masks have one length, so entry i is window i modulo the window count."""
-    last = F.size(hashes) - len(masks[0])
-
-    def of(number: int, mask: str) -> Column:
-        kept = [k for k, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            F.sequence(F.lit(0), last),
-            lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in kept]),
-        )
-
-    return F.when(last >= 0, F.concat(*[of(n, m) for n, m in enumerate(masks)]))
+def covering_masks(width: int, changes: int) -> list[tuple[int, ...]]:
+    """Masks, as the places of their words, for passages of `width` words: whichever
+    `changes` words of a passage are changed, some mask fits between them.  They
+    hash as many words as `MOST_MASKS` masks can."""
+    parts = ceil(width / LONGEST_MASK)
+    width, changes = width // parts, changes // parts  # one part of a long passage has no more changes
+    patterns = list(combinations(range(width), changes))
+    every = (1 << len(patterns)) - 1
+    touching = [sum(1 << n for n, pattern in enumerate(patterns) if place in pattern) for place in range(width)]
+    for weight in range(width - changes, 0, -1):
+        fitting = {}
+        for others in combinations(range(1, width), weight - 1):
+            mask = (0, *others)
+            fitting[mask] = reduce(or_, (
+                every & ~reduce(or_, (touching[at + k] for k in mask)) for at in range(width - mask[-1])))
+        masks, left = [], every
+        while left and len(masks) < MOST_MASKS:
+            masks.append(max(fitting, key=lambda mask: (fitting[mask] & left).bit_count()))
+            left &= ~fitting[masks[-1]]
+        if not left:
+            return masks
+    raise ValueError("passages must keep a word")
+
+
+def _windows(table: DataFrame, key: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """(key, n, mask, at, seed): one row per mask and word of each text of n words.
+    Masks that reach beyond the end of a text hash the words that are there."""
+    def seeds(hashes: Column, number: int, mask: tuple[int, ...]) -> Column:
+        return F.transform(hashes, lambda word, i: F.xxhash64(
+            F.lit(number), word, *[F.get(hashes, i + k) for k in mask[1:]]))
 
-
-def _windows(table: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """(key, at, seed): one row per mask and window of each text."""
     hashed = table.select(key, _let(word_hashes(F.col("text")), lambda h: F.struct(
-        _seeds(h, masks).alias("seeds"), (F.size(h) - len(masks[0]) + 1).alias("n"))).alias("w"))
+        F.concat(*[seeds(h, n, mask) for n, mask in enumerate(masks)]).alias("seeds"), F.size(h).alias("n"))).alias("w"))
     exploded = hashed.select(key, F.col("w.n").alias("n"), F.posexplode("w.seeds").alias("i", "seed"))
-    return exploded.select(key, (F.col("i") % F.col("n")).alias("at"), "seed")
+    return exploded.select(key, "n", F.floor(F.col("i") / F.col("n")).alias("mask"), (F.col("i") % F.col("n")).alias("at"), "seed")
 
 
 def benchmark_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
-    masks: tuple[str, ...] = MASKS,
     min_words: int = 13,
     min_share: float = 0.75,
 ) -> DataFrame:
@@ -81,17 +98,24 @@ def benchmark_overlaps(
 
     `documents` has doc_id and text, `benchmark` has item_id and text.
     """
-    if len({len(m) for m in masks}) != 1:
-        raise ValueError("masks must have one length")
     spark = documents.sparkSession
     folder = work_dir(spark, "decontamination")
     docs = documents.select("doc_id", "text")
     items = benchmark.select("item_id", "text").distinct()
 
-    _windows(items, "item_id", masks).withColumnRenamed("at", "item_at").distinct().write.parquet(f"{folder}/seeds")
+    # Passages are as long as their item, up to `min_words`; each length has its masks.
+    lengths = items.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= min(SHORTEST_ITEM, min_words))
+    width = F.least(F.lit(min_words), F.size("item"))
+    longest, widths = lengths.agg(F.max(F.size("item")), F.collect_set(width)).first()
+    used = {w: covering_masks(w, w - ceil(w * min_share)) for w in sorted({min_words, *widths})}
+    masks = sorted({mask for chosen in used.values() for mask in chosen})
+    whole = reduce(or_, [
+        (F.col("mask") == masks.index(mask)) & (F.least(F.lit(min_words), F.col("n")) == w) & (F.col("at") + mask[-1] < F.col("n"))
+        for w, chosen in used.items() for mask in chosen])
+    _windows(items, "item_id", masks).where(whole).select("item_id", F.col("at").alias("item_at"), "seed").distinct().write.parquet(f"{folder}/seeds")
     seeds = spark.read.parquet(f"{folder}/seeds")
     blocks = max(1, ceil(seeds.count() / SEEDS_PER_BLOCK))
-    windows = _windows(docs, "doc_id", masks)
+    windows = _windows(docs, "doc_id", masks).select("doc_id", "at", "seed")
     found = [
         windows.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(blocks)) == b) if blocks > 1 else seeds), "seed")
         for b in range(blocks)
@@ -102,14 +126,12 @@ def benchmark_overlaps(
 
     # Cut the aligned stretch out of each document, then compare it with the item.
     known = spark.read.parquet(f"{folder}/alignments").withColumnRenamed("doc_id", "_hit_id")
-    lengths = items.select("item_id", word_hashes(F.col("text")).alias("item"))
-    longest = lengths.agg(F.max(F.size("item"))).first()[0] or 0
     stretches = docs.join(known, F.col("doc_id").eqNullSafe(F.col("_hit_id"))).select(
         "doc_id",
         F.explode(_let(word_hashes(F.col("text")), lambda h: F.transform("hits", lambda hit: F.struct(
             hit["item_id"].alias("item_id"),
             F.greatest(-hit["shift"], F.lit(0)).alias("from"),
-            F.slice(h, F.greatest(hit["shift"], F.lit(0)) + 1, F.lit(longest)).alias("words"))))).alias("s"),
+            F.slice(h, F.greatest(hit["shift"], F.lit(0)) + 1, F.lit(longest or 0)).alias("words"))))).alias("s"),
     ).select("doc_id", "s.*")
     length = F.greatest(F.least(F.size("item") - F.col("from"), F.size("words")), F.lit(0))
     same = F.zip_with(
@@ -117,7 +139,6 @@ def benchmark_overlaps(
         lambda a, b: (a == b).cast("int"),
     )
     total = lambda xs: F.aggregate(xs, F.lit(0), lambda a, b: a + b)
-    width = F.least(F.lit(min_words), F.size("item"))
     compared = stretches.join(lengths.withColumnRenamed("item_id", "_item_id"),
                               F.col("item_id").eqNullSafe(F.col("_item_id"))).select(
         "doc_id", "item_id", width.alias("width"), same.alias("same"))
