@@ -14,9 +14,10 @@ Everything is built from DataFrame functions.  Document windows are never
 shuffled: the benchmark hashes are broadcast in blocks of at most
 `SEEDS_PER_BLOCK` rows, one pass over the documents for each block.
 
-Defined results: null or empty texts and items of fewer than `SHORTEST_ITEM`
-words overlap nothing.  Documents sharing an id are reported together, null ids
-included; repeated benchmark items count once.  Other columns are ignored.
+Defined results: null or empty texts and items overlap nothing; an item of one
+word overlaps every document that has the word.  Documents sharing an id are
+reported together, null ids included; repeated benchmark items count once.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from pyspark.sql import functions as F
 from logatlas.sources.storage import work_dir
 from logatlas.sources.tables import read_table
 
-SHORTEST_ITEM = 10
 # Masks that hash more words give fewer hits by chance, but more of them are needed.
 MOST_MASKS = 4
 LONGEST_MASK = 13
@@ -104,7 +104,7 @@ def benchmark_overlaps(
     items = benchmark.select("item_id", "text").distinct()
 
     # Passages are as long as their item, up to `min_words`; each length has its masks.
-    lengths = items.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= min(SHORTEST_ITEM, min_words))
+    lengths = items.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0)
     width = F.least(F.lit(min_words), F.size("item"))
     longest, widths = lengths.agg(F.max(F.size("item")), F.collect_set(width)).first()
     used = {w: covering_masks(w, w - ceil(w * min_share)) for w in sorted({min_words, *widths})}
