@@ -163,3 +163,24 @@ def test_pipeline_stages(spark, tmp_folder, rows):
     assert kept["near_duplicates"] - kept["decontamination"] == {81}
     assert kept["packing"] == kept["secrets"] == kept["decontamination"]
     assert "password" not in docs.where("doc_id = 82").first().text
+
+
+def test_pipeline_judges_each_row_by_its_own_text(spark, tmp_folder):
+    plain = lambda n: f"Number {n} tells a calm story of {n * 7} boats, {n * 13} birds and a long way home over the hills. " * (3 + n % 5)
+    leak = " ".join(f"item{n}word" for n in range(25))
+    junk = "### $$$ !!! junk junk junk junk " * 20
+    spark.createDataFrame([(n, int(n < 60)) for n in range(80)], "doc_id bigint, quality int").write.parquet(f"{tmp_folder}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, tmp_folder).collect()), key=str)
+
+    labelled = [(n, plain(n) if n < 60 else junk + str(n)) for n in range(80)]
+    good = [(90, plain(90)), (None, plain(91))]
+    found = kept(corpus_pipeline.keep_good_quality, [*labelled, *good, (90, junk), (None, junk)])
+    assert found == sorted([*labelled[:60], *good], key=str)
+    copies = [(None, plain(1)), (5, plain(1)), (5, plain(1)), (7, plain(1)), (None, junk), (None, junk)]
+    assert kept(corpus_pipeline.keep_one_of_near_duplicates, copies) == [(5, plain(1)), (None, junk)]
+    found = kept(corpus_pipeline.drop_benchmark_leaks, [*good, (90, "see " + leak), (None, "see " + leak)])
+    assert found == sorted(good, key=str)
