@@ -78,9 +78,17 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return documents.select("lang", "source", "text").mapInArrow(count, COUNTS)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """`table`, written and read again: Spark knows the size of files, and sends a
+    small table to the counts instead of shuffling them to it."""
+    folder = f"{work_dir(table.sparkSession, 'divergence')}/table"
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def _kept(counts: DataFrame, least_documents: int) -> DataFrame:
     """(lang, digest, split, n): terms that at least so many documents of the language hold."""
-    return freeze(counts.groupBy("lang", *TERM).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    return _stored(counts.groupBy("lang", *TERM).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
                   .where(F.col("documents") >= least_documents).drop("documents"))
 
 
@@ -89,13 +97,13 @@ def _named_terms(counts: DataFrame, least_documents: int) -> tuple[DataFrame, Da
     and (digest, split, term) for these."""
     counts = counts.withColumn("split", F.lit(0))
     kept = _kept(counts, least_documents)
-    strings = counts.join(kept.select("digest").distinct(), "digest", "left_semi").select("digest", "term").distinct()
+    strings = counts.join(kept.select("digest"), "digest", "left_semi").select("digest", "term").distinct()
     names = freeze(strings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = names.where("term <> last").select("digest")
     single = names.where("term = last").select("digest", F.lit(0).alias("split"), "term")
     if shared.isEmpty():
         return counts, kept, single
-    parts = freeze(strings.join(shared, "digest", "left_semi").withColumn(
+    parts = _stored(strings.join(shared, "digest", "left_semi").withColumn(
         "split", F.row_number().over(Window.partitionBy("digest").orderBy("term"))))
     counts = counts.drop("split").join(parts, ["digest", "term"], "left").withColumn("split", F.coalesce("split", F.lit(0)))
     return counts, _kept(counts, least_documents), single.unionByName(parts)
@@ -148,12 +156,9 @@ def source_divergence(
 
     `documents` has text, lang and source.
     """
-    spark = documents.sparkSession
     documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    folder = f"{work_dir(spark, 'divergence')}/terms"
     digest = F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits)
-    count_terms(documents).withColumn("digest", digest).write.parquet(folder)
-    counts, kept, names = _named_terms(spark.read.parquet(folder), least_documents)
+    counts, kept, names = _named_terms(_stored(count_terms(documents).withColumn("digest", digest)), least_documents)
 
     held = counts.join(kept.drop("n"), ["lang", *TERM], "left_semi").groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n"))
     held = freeze(held)
