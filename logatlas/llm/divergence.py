@@ -37,7 +37,8 @@ SMOOTHING = 5  # added to every count
 SCALE = 1_000_000_000  # shares are whole numbers of this size at most
 DIGEST_BITS = 64
 _MOST_HELD = 1_000_000  # terms that a task counts at a time
-_CELLS = 4_000_000  # of the tables of shares that are compared at a time
+_CELLS = 1 << 18  # of the tables of shares that are compared at a time
+_MOST_SENT = 1 << 20  # kept terms, of some 50 bytes each, that are sent to every task
 
 # Bytes of UTF-8 text as terms see them: ASCII letters in lower case and everything
 # beyond ASCII stay, all else separates.
@@ -79,13 +80,18 @@ def count_terms(documents: DataFrame) -> DataFrame:
 
 
 def _stored(table: DataFrame) -> DataFrame:
-    """`table`, written and read again: Spark knows the size of files, and sends a
-    small table to the counts instead of shuffling them to it."""
+    """`table`, written and read again, so that it is counted once."""
     folder = f"{work_dir(table.sparkSession, 'divergence')}/table"
     table.write.parquet(folder)
     return table.sparkSession.read.parquet(folder)
 
 
+def _sent(kept: DataFrame) -> DataFrame:
+    """`kept` as the smaller side of a join: sent to all tasks if its number of rows
+    allows it, so that the counts stay where they are; else Spark chooses."""
+    return F.broadcast(kept) if kept.count() <= _MOST_SENT else kept
+
+
 def _kept(counts: DataFrame, least_documents: int) -> DataFrame:
     """(lang, digest, split, n): terms that at least so many documents of the language hold."""
     return _stored(counts.groupBy("lang", *TERM).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
@@ -97,7 +103,7 @@ def _named_terms(counts: DataFrame, least_documents: int) -> tuple[DataFrame, Da
     and (digest, split, term) for these."""
     counts = counts.withColumn("split", F.lit(0))
     kept = _kept(counts, least_documents)
-    strings = counts.join(kept.select("digest"), "digest", "left_semi").select("digest", "term").distinct()
+    strings = counts.join(_sent(kept.select("digest")), "digest", "left_semi").select("digest", "term").distinct()
     names = freeze(strings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = names.where("term <> last").select("digest")
     single = names.where("term = last").select("digest", F.lit(0).alias("split"), "term")
@@ -160,8 +166,9 @@ def source_divergence(
     digest = F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits)
     counts, kept, names = _named_terms(_stored(count_terms(documents).withColumn("digest", digest)), least_documents)
 
-    held = counts.join(kept.drop("n"), ["lang", *TERM], "left_semi").groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n"))
-    held = freeze(held)
+    held = freeze(
+        counts.join(_sent(kept.drop("n")), ["lang", *TERM], "left_semi")
+        .groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n")))
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
     totals = held.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = freeze(

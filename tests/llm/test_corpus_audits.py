@@ -169,9 +169,11 @@ def plain_divergence(rows, least, top):
 
 
 @pytest.mark.parametrize("digest_bits", [64, 5])
-@pytest.mark.parametrize("cells", [4_000_000, 60])
-def test_source_differences(spark, monkeypatch, digest_bits, cells):
-    monkeypatch.setattr(divergence, "_CELLS", cells)
+@pytest.mark.parametrize("small", [False, True])
+def test_source_differences(spark, monkeypatch, digest_bits, small):
+    if small:  # compare in many small tables, and send nothing to all tasks
+        monkeypatch.setattr(divergence, "_CELLS", 10)
+        monkeypatch.setattr(divergence, "_MOST_SENT", 0)
     rng = random.Random(6)
     words = ["the", "The", "été", "Été", "a1b", "x_y", "don't", "naïve", "zebra", "ﬁn", "日本", *(f"w{c}" for c in "abcdefghijklmnop")]
     rows = [(rng.choice(["en", "fr", None]), rng.choice(["s1", "s2", "s3", None]), " ".join(rng.choices(words, k=rng.randint(0, 12)))) for _ in range(250)]
