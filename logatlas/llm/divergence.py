@@ -140,13 +140,11 @@ def _differences(shares: DataFrame, groups: DataFrame) -> DataFrame:
         table = np.tile(sources["absent"].to_numpy(np.int64), (row.max(initial=-1) + 1, 1))
         column = pd.Series(sources.index, index=sources["source"])
         table[row, column[held["source"]].to_numpy()] = held["p"]
-        found = []
+        names, found = sources["source"].tolist(), []
         for number in np.flatnonzero(sources["asks"]):
-            others = np.arange(len(sources)) != number
-            value = np.abs(table - table[:, [number]]).sum(axis=0)
-            found.append(pd.DataFrame({"item": sources["source"][others], "value": value[others]}).assign(source=sources["source"][number]))
-        found = pd.concat(found) if found else pd.DataFrame({"item": [], "value": [], "source": []})
-        return found.assign(lang=sources["lang"].iloc[0] if len(sources) else "")[["lang", "source", "item", "value"]]
+            values = np.abs(table - table[:, [number]]).sum(axis=0).tolist()
+            found += [(sources["lang"][0], names[number], *pair) for n, pair in enumerate(zip(names, values)) if n != number]
+        return pd.DataFrame(found, columns=["lang", "source", "item", "value"])
 
     keys = ["lang", "block", "tile"]
     found = dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "lang string, source string, item string, value bigint")
