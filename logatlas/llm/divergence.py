@@ -19,7 +19,7 @@ term have counts of zero.  If a language keeps no term its sources don't differ
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +36,7 @@ TOP_TERMS = 50
 SMOOTHING = 5  # added to every count
 SCALE = 1_000_000_000  # shares are whole numbers of this size at most
 DIGEST_BITS = 64
-_MOST_HELD = 1_000_000  # terms that a task counts at a time
+_MOST_HELD = 2_000_000  # terms of sources that a task counts at a time
 _CELLS = 1 << 18  # of the tables of shares that are compared at a time
 _MOST_SENT = 1 << 20  # kept terms, of some 50 bytes each, that are sent to every task
 
@@ -44,37 +44,46 @@ _MOST_SENT = 1 << 20  # kept terms, of some 50 bytes each, that are sent to ever
 # beyond ASCII stay, all else separates.
 _TERM_BYTES = bytes(c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or 0x61 <= c <= 0x7A else 0x20 for c in range(256))
 
-COUNTS = "lang string, source string, term binary, n bigint, documents bigint"
+COUNTS = "lang string, term binary, documents bigint, counts array<struct<source:string,n:bigint>>"
 TERM = ["digest", "split"]
 
 
+def _rows_of(lang: str, holders: Counter, occurrences: dict[str, Counter]) -> pa.RecordBatch:
+    """One row for each term of a language, with its occurrences by source."""
+    number = {term: n for n, term in enumerate(holders)}
+    places = np.fromiter((number[t] for held in occurrences.values() for t in held), np.int64)
+    order = np.argsort(places, kind="stable")
+    n = pa.array((n for held in occurrences.values() for n in held.values()), pa.int64())
+    source = pa.array(list(occurrences)).take(pa.array(np.repeat(np.arange(len(occurrences)), list(map(len, occurrences.values())))))
+    pairs = pa.StructArray.from_arrays([source.take(pa.array(order)), n.take(pa.array(order))], names=["source", "n"])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(holders)))])
+    return pa.RecordBatch.from_arrays([
+        pa.repeat(lang, len(holders)), pa.array(list(holders), pa.binary()), pa.array(list(holders.values()), pa.int64()),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=["lang", "term", "documents", "counts"])
+
+
 def count_terms(documents: DataFrame) -> DataFrame:
-    """Rows of `COUNTS`: occurrences of terms and the documents that hold them.  A
-    term of a source has a row for each task, or more, if the task has many terms."""
+    """Rows of `COUNTS`: how many documents hold a term, and its occurrences by source.
+    A term of a language has a row for each task, or more, if the task has many terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+        holders: defaultdict[str, Counter] = defaultdict(Counter)
+        occurrences: defaultdict[str, defaultdict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
         size = 0
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for (lang, source), (occurrences, holders) in held.items():
-                terms, n = list(occurrences), len(occurrences)
-                yield pa.RecordBatch.from_arrays([
-                    pa.repeat(lang, n), pa.repeat(source, n), pa.array(terms, pa.binary()), pa.array(list(occurrences.values()), pa.int64()),
-                    pa.array([holders[t] for t in terms], pa.int64())], names=["lang", "source", "term", "n", "documents"])
-
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = text.encode("utf-8", "surrogatepass").translate(_TERM_BYTES).split()
-                occurrences, holders = held.setdefault((lang, source), (Counter(), Counter()))
-                size -= len(occurrences)
-                occurrences.update(words)
-                holders.update(set(words))
-                size += len(occurrences)
+                held = occurrences[lang][source]
+                size -= len(held)
+                held.update(words)
+                holders[lang].update(set(words))
+                size += len(held)
                 if size > _MOST_HELD:
-                    yield from rows()
-                    held, size = {}, 0
-        yield from rows()
+                    yield from (_rows_of(name, holders[name], occurrences[name]) for name in occurrences)
+                    holders.clear()
+                    occurrences.clear()
+                    size = 0
+        yield from (_rows_of(name, holders[name], occurrences[name]) for name in occurrences)
 
     return documents.select("lang", "source", "text").mapInArrow(count, COUNTS)
 
@@ -93,9 +102,9 @@ def _sent(kept: DataFrame) -> DataFrame:
 
 
 def _kept(counts: DataFrame, least_documents: int) -> DataFrame:
-    """(lang, digest, split, n): terms that at least so many documents of the language hold."""
-    return _stored(counts.groupBy("lang", *TERM).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-                  .where(F.col("documents") >= least_documents).drop("documents"))
+    """(lang, digest, split): terms that at least so many documents of the language hold."""
+    return _stored(counts.groupBy("lang", *TERM).agg(F.sum("documents").alias("documents"))
+                   .where(F.col("documents") >= least_documents).drop("documents"))
 
 
 def _named_terms(counts: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -165,8 +174,9 @@ def source_divergence(
     counts, kept, names = _named_terms(_stored(count_terms(documents).withColumn("digest", digest)), least_documents)
 
     held = freeze(
-        counts.join(_sent(kept.drop("n")), ["lang", *TERM], "left_semi")
+        counts.join(_sent(kept), ["lang", *TERM], "left_semi").select("lang", *TERM, F.inline("counts"))
         .groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n")))
+    kept = held.groupBy("lang", *TERM).agg(F.sum("n").alias("n"))
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
     totals = held.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = freeze(
