@@ -124,7 +124,8 @@ def test_operators_on_empty_and_clashing_tables(spark, tmp_folder, rows):
     assert token_counts.token_counts(docs).count() == rows
     assert quality.score_quality(docs, labels).count() == rows
     assert licenses.find_notices(docs).count() == rows
-    assert decontamination.benchmark_overlaps(docs, items).count() == 0
+    # The short item stands in the document as a whole.
+    assert [tuple(r) for r in decontamination.benchmark_overlaps(docs, items).collect()] == [(1, 1, 3)][:rows]
     assert chat.conversation_digests(chat.format_conversations(turns)).count() == rows
     assert neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).count() == 0
     warc.write_archives(pages, f"{tmp_folder}/warc", "2024-03-04T00:00:00Z")
