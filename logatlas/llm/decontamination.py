@@ -1,18 +1,20 @@
 """Find benchmark passages inside training documents, word substitutions included.
 
-An item and a document overlap when some `min_words` consecutive aligned words
-(or the whole item, if it is shorter) agree in at least `min_share` of them.
+A passage is `min_words` consecutive words of a benchmark item, or the whole item if
+it is shorter.  A document repeats it if as many consecutive words of the document
+agree with it, place by place, in at least `min_share` of them.
 
 Spaced seeds: a mask such as 110111 is laid over every run of six words and
 hashes only the words under a 1, so a passage in which the word under the 0 was
-changed still gives the same hash.  Hashes of the benchmark items are joined
-with those of every window of every document; each hit fixes an alignment of
-item and document, which is then checked word by word.  The masks are chosen so
-that every overlap gives a hit, whichever of its words were changed.
+changed still gives the same hash.  Hashes of the passages are joined with those of
+every window of every document; around each hit, the words of the document are
+compared with the passage.  The masks are chosen so that every repeated passage gives
+a hit, whichever of its words were changed.
 
-Everything is built from DataFrame functions.  Document windows are never
-shuffled: the benchmark hashes are broadcast in blocks of at most
-`SEEDS_PER_BLOCK` rows, one pass over the documents for each block.
+Everything is built from DataFrame functions.  Documents are hashed in one pass, in
+blocks of `BLOCK_WORDS` words, and only windows whose hash is in a filter of bounded
+size leave it.  An item that repeats itself has few different passages, so its cost
+grows with the length of a document, not with that of both.
 
 Defined results: null or empty texts and items overlap nothing; an item of one
 word overlaps every document that has the word.  Documents sharing an id are
@@ -36,12 +38,9 @@ from logatlas.sources.tables import read_table
 # Masks that hash more words give fewer hits by chance, but more of them are needed.
 MOST_MASKS = 4
 LONGEST_MASK = 13
-SEEDS_PER_BLOCK = 1 << 19
-
-
-def _let(value: Column, body) -> Column:
-    """`body(value)`, with `value` computed once per row."""
-    return F.transform(F.array(value), body)[0]
+BLOCK_WORDS = 4096
+_FILTER_BITS = 20  # of a hash, that choose the row of the filter; six more choose a bit there
+_MOST_SENT = 1 << 17  # hashes of passages, of some 250 bytes each, that are sent to every task
 
 
 def word_hashes(text: Column) -> Column:
@@ -74,17 +73,37 @@ def covering_masks(width: int, changes: int) -> list[tuple[int, ...]]:
     raise ValueError("passages must keep a word")
 
 
-def _windows(table: DataFrame, key: str, masks: list[tuple[int, ...]]) -> DataFrame:
-    """(key, n, mask, at, seed): one row per mask and word of each text of n words.
-    Masks that reach beyond the end of a text hash the words that are there."""
-    def seeds(hashes: Column, number: int, mask: tuple[int, ...]) -> Column:
-        return F.transform(hashes, lambda word, i: F.xxhash64(
-            F.lit(number), word, *[F.get(hashes, i + k) for k in mask[1:]]))
+def _passages(benchmark: DataFrame, min_words: int, min_share: float) -> tuple[DataFrame, list[tuple[int, ...]]]:
+    """(seed, skip, passage, item_id) and the masks behind the seeds: each different
+    passage of an item, hashed with each mask from each place `skip` where it fits."""
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0)
+    width = F.least(F.lit(min_words), F.size("item"))
+    widths = {min_words, *(items.agg(F.collect_set(width)).first()[0])}
+    used = {w: covering_masks(w, w - ceil(w * min_share)) for w in sorted(widths)}
+    masks = sorted({mask for chosen in used.values() for mask in chosen})
+    starts = F.sequence(F.lit(0), F.size("item") - width)
+    passages = items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("item", at + 1, width))).alias("passage")).distinct()
+    seeds = F.coalesce(*[
+        F.when(F.size("passage") == w, F.array(*[
+            F.struct(F.xxhash64(F.lit(masks.index(mask)), *[F.get("passage", F.lit(skip + k)) for k in mask]).alias("seed"), F.lit(skip).alias("skip"))
+            for mask in chosen for skip in range(w - mask[-1])]))
+        for w, chosen in used.items()])
+    return passages.select(F.inline(seeds), "passage", "item_id"), masks
+
+
+def _windows(documents: DataFrame, masks: list[tuple[int, ...]], min_words: int) -> DataFrame:
+    """(doc_id, words, i, seed): one row per mask and word of each block of words; the
+    word's place is the remainder of i by the size of the block.  Neighbouring blocks
+    share the words of a passage, so that each passage is whole in one of them."""
+    def blocks(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+        return F.transform(starts, lambda at: F.slice(words, at + 1, F.lit(BLOCK_WORDS + min_words)))
 
-    hashed = table.select(key, _let(word_hashes(F.col("text")), lambda h: F.struct(
-        F.concat(*[seeds(h, n, mask) for n, mask in enumerate(masks)]).alias("seeds"), F.size(h).alias("n"))).alias("w"))
-    exploded = hashed.select(key, F.col("w.n").alias("n"), F.posexplode("w.seeds").alias("i", "seed"))
-    return exploded.select(key, "n", F.floor(F.col("i") / F.col("n")).alias("mask"), (F.col("i") % F.col("n")).alias("at"), "seed")
+    def seeds(number: int, mask: tuple[int, ...]) -> Column:
+        return F.transform("words", lambda word, i: F.xxhash64(F.lit(number), word, *[F.get("words", i + k) for k in mask[1:]]))
+
+    hashed = documents.select("doc_id", F.explode(F.transform(F.array(word_hashes(F.col("text"))), blocks)[0]).alias("words"))
+    return hashed.select("doc_id", "words", F.posexplode(F.concat(*[seeds(n, mask) for n, mask in enumerate(masks)])).alias("i", "seed"))
 
 
 def benchmark_overlaps(
@@ -94,61 +113,35 @@ def benchmark_overlaps(
     min_share: float = 0.75,
 ) -> DataFrame:
     """(doc_id, item_id, shared_words): every document that repeats a passage of a
-    benchmark item, with the number of equal words in their best alignment.
+    benchmark item, with the number of equal words in the passage that agrees best.
 
     `documents` has doc_id and text, `benchmark` has item_id and text.
     """
     spark = documents.sparkSession
-    folder = work_dir(spark, "decontamination")
-    docs = documents.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").distinct()
-
-    # Passages are as long as their item, up to `min_words`; each length has its masks.
-    lengths = items.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0)
-    width = F.least(F.lit(min_words), F.size("item"))
-    longest, widths = lengths.agg(F.max(F.size("item")), F.collect_set(width)).first()
-    used = {w: covering_masks(w, w - ceil(w * min_share)) for w in sorted({min_words, *widths})}
-    masks = sorted({mask for chosen in used.values() for mask in chosen})
-    whole = reduce(or_, [
-        (F.col("mask") == masks.index(mask)) & (F.least(F.lit(min_words), F.col("n")) == w) & (F.col("at") + mask[-1] < F.col("n"))
-        for w, chosen in used.items() for mask in chosen])
-    _windows(items, "item_id", masks).where(whole).select("item_id", F.col("at").alias("item_at"), "seed").distinct().write.parquet(f"{folder}/seeds")
-    seeds = spark.read.parquet(f"{folder}/seeds")
-    blocks = max(1, ceil(seeds.count() / SEEDS_PER_BLOCK))
-    windows = _windows(docs, "doc_id", masks).select("doc_id", "at", "seed")
-    found = [
-        windows.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(blocks)) == b) if blocks > 1 else seeds), "seed")
-        for b in range(blocks)
-    ]
-    hits = reduce(DataFrame.unionByName, found).select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    alignments = hits.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift")).alias("hits"))
-    alignments.write.parquet(f"{folder}/alignments")
-
-    # Cut the aligned stretch out of each document, then compare it with the item.
-    known = spark.read.parquet(f"{folder}/alignments").withColumnRenamed("doc_id", "_hit_id")
-    stretches = docs.join(known, F.col("doc_id").eqNullSafe(F.col("_hit_id"))).select(
-        "doc_id",
-        F.explode(_let(word_hashes(F.col("text")), lambda h: F.transform("hits", lambda hit: F.struct(
-            hit["item_id"].alias("item_id"),
-            F.greatest(-hit["shift"], F.lit(0)).alias("from"),
-            F.slice(h, F.greatest(hit["shift"], F.lit(0)) + 1, F.lit(longest or 0)).alias("words"))))).alias("s"),
-    ).select("doc_id", "s.*")
-    length = F.greatest(F.least(F.size("item") - F.col("from"), F.size("words")), F.lit(0))
-    same = F.zip_with(
-        F.slice("item", F.col("from") + 1, length), F.slice("words", F.lit(1), length),
-        lambda a, b: (a == b).cast("int"),
-    )
-    total = lambda xs: F.aggregate(xs, F.lit(0), lambda a, b: a + b)
-    compared = stretches.join(lengths.withColumnRenamed("item_id", "_item_id"),
-                              F.col("item_id").eqNullSafe(F.col("_item_id"))).select(
-        "doc_id", "item_id", width.alias("width"), same.alias("same"))
-    enough = F.when(F.size("same") >= F.col("width"), F.exists(
-        F.sequence(F.lit(1), F.size("same") - F.col("width") + 1),
-        lambda i: total(F.slice("same", i, F.col("width"))) >= F.ceil(F.col("width") * min_share),
-    ))
+    folder = f"{work_dir(spark, 'decontamination')}/passages"
+    passages, masks = _passages(benchmark, min_words, min_share)
+    passages.write.parquet(folder)
+    passages = spark.read.parquet(folder)
+    row = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
+    bit = F.col("seed").bitwiseAND(F.lit(63)).cast("int")
+    known = passages.groupBy(row.alias("row")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(seed & 63 AS INT))")).alias("bits"))
+    place = F.col("i") % F.size("words")
+    before = F.least(place, F.lit(min_words))
+    hits = (
+        _windows(documents.select("doc_id", "text"), masks, min_words)
+        .join(F.broadcast(known), row == F.col("row")).where(F.getbit("bits", bit) == 1)
+        .select("doc_id", "seed", before.alias("at"), F.slice("words", place - before + 1, F.lit(2 * min_words)).alias("near")))
+    if passages.count() <= _MOST_SENT:
+        passages = F.broadcast(passages)
+    first, width = F.col("at") - F.col("skip"), F.size("passage")
+    window = F.slice("near", F.greatest(first, F.lit(0)) + 1, width)
+    same = F.aggregate(F.zip_with(window, "passage", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    fits = (first >= 0) & (first + width <= F.size("near"))
     return (
-        compared.where(enough)
-        .groupBy("doc_id", "item_id").agg(F.max(total(F.col("same"))).cast("bigint").alias("shared_words"))
+        hits.join(passages, "seed").where(fits)
+        .select("doc_id", "item_id", same.cast("bigint").alias("shared_words"), width.alias("width"))
+        .where(F.col("shared_words") >= F.ceil(F.col("width") * min_share))
+        .groupBy("doc_id", "item_id").agg(F.max("shared_words").alias("shared_words"))
     )
 
 
