@@ -103,7 +103,10 @@ def _windows(documents: DataFrame, masks: list[tuple[int, ...]], min_words: int)
         return F.transform("words", lambda word, i: F.xxhash64(F.lit(number), word, *[F.get("words", i + k) for k in mask[1:]]))
 
     hashed = documents.select("doc_id", F.explode(F.transform(F.array(word_hashes(F.col("text"))), blocks)[0]).alias("words"))
-    return hashed.select("doc_id", "words", F.posexplode(F.concat(*[seeds(n, mask) for n, mask in enumerate(masks)])).alias("i", "seed"))
+    # Exploded from a column of its own, seeds pass the filter without copies of the words;
+    # the outer form keeps Spark from computing that column twice, to drop empty ones first.
+    hashed = hashed.select("doc_id", "words", F.concat(*[seeds(n, mask) for n, mask in enumerate(masks)]).alias("seeds"))
+    return hashed.select("doc_id", "words", F.posexplode_outer("seeds").alias("i", "seed"))
 
 
 def benchmark_overlaps(
