@@ -7,12 +7,13 @@ can be read back exactly.
 
 Windows: running sums of the turns' tokens place each turn.  A window takes the
 turns that lie in one stretch of the conversation; a turn across the border of
-two stretches gets a window of its own.  Each window starts with the
+two stretches gets a window of its own, unless it fits into the first.  Each window starts with the
 conversation's system turn and repeats the latest turns before it, up to
 `history` tokens.  Only assistant turns at their own place are targets: what is
 repeated is context, so every answer is learned once.
 
-A window exceeds the budget only if the system turn and a single turn do.
+By the token counts given, a window exceeds the budget only if the system turn and
+a single turn do.  The default counts are estimates that err high.
 Running sums are taken per stretch of turn numbers first, then over stretches,
 so a conversation of any length is spread over tasks.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 192
-MARKER_TOKENS = 6
+MARKER_TOKENS = 11  # of a turn, with the role's name
 _TURNS_PER_STRETCH = 512
 
 TURN = r"(?s)<\|(.*?)\|>\n(.*?)<\|end\|>\n"
@@ -52,8 +53,10 @@ def _unescape_role(role: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """About one token for four bytes."""
-    return F.ceil(F.octet_length(text) / 4)
+    """A high estimate of a byte-level vocabulary's tokens: two letters make one, all
+    other characters count by their bytes, and blanks belong to the word after them."""
+    beyond_ascii = F.octet_length(text) - F.char_length(text)
+    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,2}|[^A-Za-z ]| (?= )")) + beyond_ascii
 
 
 def _numbered(conversations: DataFrame, tokens) -> DataFrame:
@@ -62,7 +65,7 @@ def _numbered(conversations: DataFrame, tokens) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turns = conversations.select(
         F.col("conv_id").alias("conv"), "turn", role.alias("role"), text.alias("text"),
-        (tokens(text) + MARKER_TOKENS).cast("bigint").alias("tokens"),
+        (tokens(escape(text)) + MARKER_TOKENS).cast("bigint").alias("tokens"),
         F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(-(1 << 62))).alias("stretch"),
     )
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,16 +112,21 @@ def format_conversations(
     )
     stretch = F.floor(F.col("start") / F.col("room"))
     crosses = (F.floor((F.col("start") + F.col("tokens") - 1) / F.col("room")) > stretch) & (F.col("start") % F.col("room") != 0)
-    own = F.when(F.col("is_system"), 0).otherwise(2 * stretch + crosses.cast("int"))
+    # A turn across the border stays with those before it if there is room for all.
+    placed = placed.withColumn("stretch", stretch)
+    begun = F.sum(F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))).over(Window.partitionBy("conv_id", "stretch"))
+    own = F.when(F.col("is_system"), 0).otherwise(2 * F.col("stretch") + (crosses & (begun > F.col("room"))).cast("int"))
     last = F.when(F.col("is_system"), 0).otherwise(2 * F.floor((F.col("start") + history) / F.col("room")) + 1)
     shown = placed.withColumn("own", own).withColumn("last", last).withColumn("window", F.explode(F.sequence("own", "last")))
 
     together = Window.partitionBy("conv_id", "window")
     is_own = F.col("own") == F.col("window")
     opening = F.min(F.when(is_own, F.col("start"))).over(together)
+    left = F.lit(budget) - F.col("system_tokens") - F.sum(F.when(is_own & ~F.col("is_system"), F.col("tokens"))).over(together)
     turn = F.struct("place", is_own.alias("own"), "role", "text")
     windows = (
-        shown.withColumn("opening", opening).where(is_own | (F.col("opening") - F.col("start") <= history))
+        shown.withColumn("opening", opening).withColumn("left", left)
+        .where(is_own | (F.col("opening") - F.col("start") <= F.least(F.lit(history), F.col("left"))))
         .groupBy("conv_id", "window")
         .agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.first("system").alias("system"))
     )

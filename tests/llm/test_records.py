@@ -9,9 +9,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logatlas.llm import chat, decontamination, licenses, neighbours, packing, quality, secrets, simhash, token_counts, warc
+from logatlas.llm.pretokens import default_vocabulary
 
 # --- archives ----------------------------------------------------------------
 
@@ -99,6 +101,16 @@ def test_conversations_are_read_back_and_learned_once(spark):
     assert [r.s for r in system] == [True]
 
 
+def test_windows_keep_the_budget_in_tokens_of_a_vocabulary(spark, data_dir):
+    library = Tokenizer.from_file(default_vocabulary())
+    turns = spark.read.parquet(f"{data_dir}/sf0.01/conversations.parquet")
+    windows = chat.read_windows(chat.format_conversations(turns)).collect()
+    lengths = [len(library.encode(w.text).ids) for w in windows]
+    # Only a system turn and a single other one may be longer.
+    assert all(n <= chat.BUDGET_TOKENS or len(w.turns) + w.repeated <= 2 for n, w in zip(lengths, windows))
+    assert sum(lengths) / len(lengths) >= 0.4 * chat.BUDGET_TOKENS
+
+
 # --- empty and clashing tables -----------------------------------------------
 
 CLASHING = ["spans", "seed", "blob", "fingerprint", "component", "ids", "tokens", "host", "path", "measures", "window", "words"]
