@@ -11,9 +11,8 @@ listed for a requesting host.  R1 counts every line of a host, R2 and R3 only
 requests whose target is a path.
 
 Scale notes.  R1 aggregates per host before the join, so the join sees one row
-per host on each side.  R2 and R3 broadcast a lookup that is within the
-broadcast threshold; beyond it they pre-aggregate per (host, url) and split
-the few hosts with very many distinct URLs off to a broadcast join.
+per host on each side.  R2 and R3 join requests with the frozen lookup: Spark
+broadcasts it if it is small and otherwise splits busy hosts over several tasks.
 """
 
 from __future__ import annotations

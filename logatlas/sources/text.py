@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,38 +62,52 @@ def scan_host_country(lines: DataFrame) -> DataFrame:
     return parse_listings(lines)
 
 
+_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+
+
+def escape_field(text: Column) -> Column:
+    """`text` on one line and without tabs: these and backslashes follow a backslash."""
+    escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for character, written in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(written))
+    return escaped
+
+
+def unescape_field(field: Column) -> Column:
+    """The text that `escape_field` wrote."""
+
+    def plain(part: Column) -> Column:
+        for character, written in _ESCAPES.items():
+            part = F.replace(part, F.lit(written), F.lit(character))
+        return part
+
+    # Between doubled backslashes, each one left belongs to the character after it.
+    parts = F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+    return F.when(F.contains(field, F.lit("\\")), parts).otherwise(field)
+
+
 def write_report_tsv(df: DataFrame, path: str) -> None:
     """Write rows as tab-separated lines, no header or quoting, to the new folder `path`.
 
+    Tabs, line breaks and backslashes inside values are escaped by a backslash.
     Rows keep their order: a sorted DataFrame is written one part file per
     sorted range, and the part files read in name order give the total order.
     NULLs are written as empty fields so columns never shift.
     """
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    fields = [escape_field(F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in df.columns]
     df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_report_tsv(
-    spark: SparkSession, path: str, schema: T.StructType | str, with_tabs: str | None = None
-) -> DataFrame:
+def read_report_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a tab-separated report back with a fixed schema.
 
-    Quote characters are literal.  A line with the wrong number of fields or a
-    field that does not cast to its type fails the read, whichever columns are
-    used and whatever the session's ANSI setting.  The column `with_tabs`, if
-    given, may hold tabs itself: it takes all fields that the others leave.
+    Quote characters are literal, and escaped characters are restored.  A line with
+    the wrong number of fields or a field that does not cast to its type fails the
+    read, whichever columns are used and whatever the session's ANSI setting.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    cells = F.split(F.col("value"), "\t", -1)
-    if with_tabs is not None:
-        before = schema.fieldNames().index(with_tabs)
-        after = len(schema.fields) - before - 1
-        inner = F.size(cells) - before - after
-        joined = F.concat(
-            F.slice(cells, 1, before), F.array(F.array_join(F.slice(cells, before + 1, F.greatest(inner, F.lit(0))), "\t")),
-            F.slice(cells, before + 1 + inner, after))
-        cells = F.when(inner > 1, joined).otherwise(cells)
+    cells = F.transform(F.split(F.col("value"), "\t", -1), unescape_field)
     typed = [F.get(cells, i).try_cast(field.dataType) for i, field in enumerate(schema.fields)]
     fits = F.size(cells) == len(typed)
     for i, value in enumerate(typed):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logatlas.plans import ingest, reports
 from logatlas.plans.common import listings_of, load, requests_of
-from logatlas.plans.jobs import report_tsv_readback
+from logatlas.plans.jobs import read_current_report, report_tsv_readback, run_report
+from logatlas.plans.stages import run_scan_report_tsv
 from logatlas.sources.text import read_report_tsv
 from tests.conftest import access_table, host_table, log_line
 
@@ -87,12 +88,34 @@ def test_ingested_requests_prune_by_log_day(spark, tmp_folder):
     assert [r["hostname"] for r in day.collect()] == ["b"]
 
 
-def test_urls_with_tabs_and_returns_survive_the_tsv_round_trip(spark, tmp_folder):
-    urls = ["/a\tb", "/a\t\tb\tc", "/a\rb", "/plain"]
-    log = access_table(spark, [log_line("a", url) for url in urls])
-    listings = listings_of(host_table(spark, ["a,Norway"]))
-    back = report_tsv_readback(requests_of(log), listings, f"{tmp_folder}/tsv")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(("Norway", url, 1) for url in urls)
+URLS = ["/a\tb", "/a\t\tb\tc", "/a\rb", "/a\\tb", "/a\\\tb\\", "/a\\\\nb", "/plain"]
+COUNTRIES = ["Nor\tway", "Nor\\way", "Nor\\tway"]
+
+
+def odd_tables(spark):
+    """Made-up requests and listings whose URLs and countries hold tabs, returns and backslashes."""
+    log = access_table(spark, [log_line(f"h{n}", url) for url in URLS for n in range(len(COUNTRIES))])
+    return log, host_table(spark, [f"h{n},{country}" for n, country in enumerate(COUNTRIES)])
+
+
+def test_tabs_returns_and_backslashes_survive_the_tsv_round_trip(spark, tmp_folder):
+    log, lookup = odd_tables(spark)
+    back = report_tsv_readback(requests_of(log), listings_of(lookup), f"{tmp_folder}/tsv")
+    assert sorted(tuple(r) for r in back.collect()) == sorted((country, url, 1) for url in URLS for country in COUNTRIES)
+
+
+def test_reports_of_odd_urls_are_read_back(spark, tmp_folder):
+    log, lookup = odd_tables(spark)
+    log.write.parquet(f"{tmp_folder}/access_lines.parquet")
+    lookup.write.parquet(f"{tmp_folder}/host_lines.parquet")
+    expected = sorted((url, ", ".join(sorted(COUNTRIES))) for url in URLS)
+    assert sorted(tuple(r) for r in run_scan_report_tsv(spark, tmp_folder).collect()) == expected
+    run_report("countries_by_url", log, lookup, f"{tmp_folder}/out")
+    found = read_current_report(spark, f"{tmp_folder}/out", "url string, countries string").collect()
+    assert [tuple(r) for r in found] == expected
+
+
+def test_lines_with_missing_fields_fail_the_read(spark, tmp_folder):
     spark.createDataFrame([("Norway\t1",)], "value string").write.text(f"{tmp_folder}/short")
     with pytest.raises(Exception, match="malformed report line"):
-        read_report_tsv(spark, f"{tmp_folder}/short", "country string, url string, request_count bigint", "url").count()
+        read_report_tsv(spark, f"{tmp_folder}/short", "country string, url string, request_count bigint").count()
