@@ -53,6 +53,17 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/logatlas/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """`df`, written to a fresh shared folder and read from there.
+
+    Like `freeze`, but Spark plans what follows with the size of the files.  Steps
+    that repeat need this: estimates of a frozen join grow with every repetition.
+    """
+    path = f"{work_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_attempt() -> str:
     """A new attempt id; ids sort by creation time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
