@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logatlas.sources.storage import freeze, work_dir
+from logatlas.llm.joins import sent_if_small
+from logatlas.sources.storage import freeze, stored
 from logatlas.sources.tables import read_table
 
 LEAST_DOCUMENTS = 30
@@ -38,7 +39,6 @@ SCALE = 1_000_000_000  # shares are whole numbers of this size at most
 DIGEST_BITS = 64
 _MOST_HELD = 2_000_000  # terms of sources that a task counts at a time
 _CELLS = 1 << 18  # of the tables of shares that are compared at a time
-_MOST_SENT = 1 << 20  # kept terms, of some 50 bytes each, that are sent to every task
 
 # Bytes of UTF-8 text as terms see them: ASCII letters in lower case and everything
 # beyond ASCII stay, all else separates.
@@ -88,23 +88,10 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return documents.select("lang", "source", "text").mapInArrow(count, COUNTS)
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """`table`, written and read again, so that it is counted once."""
-    folder = f"{work_dir(table.sparkSession, 'divergence')}/table"
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
-def _sent(kept: DataFrame) -> DataFrame:
-    """`kept` as the smaller side of a join: sent to all tasks if its number of rows
-    allows it, so that the counts stay where they are; else Spark chooses."""
-    return F.broadcast(kept) if kept.count() <= _MOST_SENT else kept
-
-
 def _kept(counts: DataFrame, least_documents: int) -> DataFrame:
     """(lang, digest, split): terms that at least so many documents of the language hold."""
-    return _stored(counts.groupBy("lang", *TERM).agg(F.sum("documents").alias("documents"))
-                   .where(F.col("documents") >= least_documents).drop("documents"))
+    held = counts.groupBy("lang", *TERM).agg(F.sum("documents").alias("documents"))
+    return stored(held.where(F.col("documents") >= least_documents).drop("documents"), "terms")
 
 
 def _named_terms(counts: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -112,14 +99,14 @@ def _named_terms(counts: DataFrame, least_documents: int) -> tuple[DataFrame, Da
     and (digest, split, term) for these."""
     counts = counts.withColumn("split", F.lit(0))
     kept = _kept(counts, least_documents)
-    strings = counts.join(_sent(kept.select("digest")), "digest", "left_semi").select("digest", "term").distinct()
+    strings = counts.join(sent_if_small(kept.select("digest")), "digest", "left_semi").select("digest", "term").distinct()
     names = freeze(strings.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     shared = names.where("term <> last").select("digest")
     single = names.where("term = last").select("digest", F.lit(0).alias("split"), "term")
     if shared.isEmpty():
         return counts, kept, single
-    parts = _stored(strings.join(shared, "digest", "left_semi").withColumn(
-        "split", F.row_number().over(Window.partitionBy("digest").orderBy("term"))))
+    parts = stored(strings.join(shared, "digest", "left_semi").withColumn(
+        "split", F.row_number().over(Window.partitionBy("digest").orderBy("term"))), "terms")
     counts = counts.drop("split").join(parts, ["digest", "term"], "left").withColumn("split", F.coalesce("split", F.lit(0)))
     return counts, _kept(counts, least_documents), single.unionByName(parts)
 
@@ -171,10 +158,10 @@ def source_divergence(
     """
     documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     digest = F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits)
-    counts, kept, names = _named_terms(_stored(count_terms(documents).withColumn("digest", digest)), least_documents)
+    counts, kept, names = _named_terms(stored(count_terms(documents).withColumn("digest", digest), "terms"), least_documents)
 
     held = freeze(
-        counts.join(_sent(kept), ["lang", *TERM], "left_semi").select("lang", *TERM, F.inline("counts"))
+        counts.join(sent_if_small(kept), ["lang", *TERM], "left_semi").select("lang", *TERM, F.inline("counts"))
         .groupBy("lang", "source", *TERM).agg(F.sum("n").alias("n")))
     kept = held.groupBy("lang", *TERM).agg(F.sum("n").alias("n"))
     langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))

@@ -6,6 +6,10 @@ reads the ledger, runs only the rules that a blob has not met in their present
 version, appends its findings, and joins the ledger back to all versions: a
 text that was seen before, at any path, costs a join and no scan.
 
+Texts are scanned where they are read.  Only digests are shuffled to find the texts
+that are due; the shorter of two lists, of the rows to scan or of those to leave
+out, is then sent to the texts, as are the findings.
+
 Everything is built from DataFrame functions.
 
 Defined results: a null text is scanned as an empty one.  Every version gives
@@ -20,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logatlas.sources.storage import freeze, new_attempt, try_read_parquet, work_dir
+from logatlas.llm.joins import sent_if_small
+from logatlas.sources.storage import new_attempt, stored, try_read_parquet, work_dir
 from logatlas.sources.tables import read_table
 
 
@@ -40,11 +45,18 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
-RULES = (
+# The kinds that `span_digests` counts.
+BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*"),
+    Rule("address_password", r"://[^\s/:@]+:([^\s/:@]+)@", 1, 6),
+)
 
 MATCHES = "array<struct<rule:string,gap:bigint,length:bigint,counts:boolean>>"
 
@@ -77,12 +89,13 @@ def find_secrets(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = F.flatten(F.array(*[
         F.when(due[r.key], _matches(F.col("text"), r)).otherwise(F.array().cast(MATCHES)) for r in rules]))
     # Lengths add up to positions: a match ends after all gaps and matches before it.
-    in_text = Window.partitionBy("blob", "m.rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    placed = blobs.select("blob", scanned.alias("scanned"), F.posexplode_outer(matches).alias("at", "m")).withColumn(
+    in_text = Window.partitionBy("row", "m.rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = blobs.withColumn("row", F.monotonically_increasing_id()).select("blob", "row", scanned.alias("scanned"), F.posexplode_outer(matches).alias("at", "m")).withColumn(
         "end", F.sum(F.col("m.gap") + F.col("m.length")).over(in_text))
     span = F.struct("m.rule", (F.col("end") - F.col("m.length")).alias("start"), "end")
-    return placed.groupBy("blob").agg(
-        F.first("scanned").alias("scanned"), F.collect_list(F.when(F.col("m.counts"), span)).alias("spans"))
+    return placed.groupBy("row").agg(
+        F.first("blob").alias("blob"), F.first("scanned").alias("scanned"),
+        F.collect_list(F.when(F.col("m.counts"), span)).alias("spans")).drop("row")
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
@@ -90,34 +103,57 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     return try_read_parquet(spark, ledger)
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, column: str = "spans") -> DataFrame:
+def _due(rows: DataFrame, earlier: DataFrame | None, rules: Sequence[Rule]) -> DataFrame:
+    """(blob, key, seen): of each text in `rows(blob, key)` that some rule has not met,
+    one row, with the rule versions that have."""
+    first = rows.groupBy("blob").agg(F.min("key").alias("key"))
+    none = F.array().cast("array<string>")
+    if earlier is None:
+        return stored(first.withColumn("seen", none), "due")
+    present = F.array(*[F.lit(r.key) for r in rules])
+    met = earlier.groupBy("blob").agg(F.array_intersect(present, F.flatten(F.collect_set("scanned"))).alias("seen"))
+    due = first.join(met, "blob", "left").withColumn("seen", F.coalesce("seen", none))
+    return stored(due.where(F.size("seen") < len(rules)), "due")
+
+
+def scan_versions(
+    versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, column: str = "spans", key: str = "doc_id"
+) -> DataFrame:
     """`versions` with `column` added (or replaced): what `rules` find in `text`, as
     (start, place of the rule in `rules`, end, kind), sorted in this order.
 
-    `ledger` is a folder in shared storage, new or written by earlier scans.
+    `ledger` is a folder in shared storage, new or written by earlier scans.  `key`
+    tells copies of a text apart; copies that share it are scanned each.
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
     addressed = versions.drop(column).withColumn("_scan_blob", F.unhex(F.sha2(text, 256)))
-    blobs = addressed.groupBy(F.col("_scan_blob").alias("blob")).agg(F.first(text).alias("text"))
-    earlier = read_ledger(spark, ledger)
-    if earlier is None:
-        unseen = blobs.withColumn("seen", F.array().cast("array<string>"))
-    else:
-        met = earlier.groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("seen"))
-        unseen = blobs.join(met, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
-        unseen = unseen.where(F.size(F.array_except(F.array(*[F.lit(r.key) for r in rules]), "seen")) > 0)
-    find_secrets(unseen, rules).write.parquet(f"{ledger.rstrip('/')}/scan={new_attempt()}")
-
-    # Findings of the present rule versions, frozen: a text with very many copies
-    # can then be split over tasks when its findings go back to all of them.
+    rows = stored(addressed.select(F.col("_scan_blob").alias("blob"), F.col(key).alias("key")), "blobs")
+    due, total = _due(rows, read_ledger(spark, ledger), rules), rows.count()
+    same = (F.col("_scan_blob") == F.col("blob")) & F.col(key).eqNullSafe(F.col("key"))
+    # Texts that have met the same rules are scanned together: mostly that is all of them.
+    for seen, number in due.groupBy("seen").count().collect():
+        met = F.array(*map(F.lit, seen)).cast("array<string>")
+        listed, how = due.where(F.col("seen") == met).select("blob", "key"), "left_semi"
+        if 2 * number > total:
+            other = listed.select(F.col("blob").alias("_blob"), F.col("key").alias("_key"))
+            listed = stored(rows.join(other, (F.col("blob") == F.col("_blob")) & F.col("key").eqNullSafe(F.col("_key")), "left_anti"), "left_out")
+            how = "left_anti"
+        texts = addressed.join(sent_if_small(listed), same, how)
+        find_secrets(texts.select(F.col("_scan_blob").alias("blob"), text.alias("text"), met.alias("seen")), rules).write.parquet(
+            f"{ledger.rstrip('/')}/scan={new_attempt()}")
+
+    # What the present rules found in these texts.
     order = F.create_map(*[x for n, r in enumerate(rules) for x in (F.lit(r.key), F.struct(F.lit(n).alias("rule"), F.lit(r.kind).alias("kind")))])
-    found = read_ledger(spark, ledger).select("blob", F.explode("spans").alias("s")).withColumn("r", order[F.col("s.rule")])
-    findings = freeze(
-        found.where("r IS NOT NULL").groupBy(F.col("blob").alias("_scan_blob"))
-        .agg(F.array_sort(F.collect_set(F.struct("s.start", "r.rule", "s.end", "r.kind"))).alias(column)))
-    nothing = F.array().cast(findings.schema[column].dataType)
-    return addressed.join(findings, "_scan_blob", "left").drop("_scan_blob").withColumn(column, F.coalesce(column, nothing))
+    nothing = F.array().cast("array<struct<start:bigint,rule:int,end:bigint,kind:string>>")
+    known = read_ledger(spark, ledger)
+    if known is None:  # no version was ever scanned
+        return versions.drop(column).withColumn(column, nothing)
+    found = known.select("blob", F.explode("spans").alias("s")).withColumn("r", order[F.col("s.rule")]).where("r IS NOT NULL")
+    findings = stored(
+        found.join(rows.select("blob"), "blob", "left_semi").groupBy(F.col("blob").alias("_scan_blob"))
+        .agg(F.array_sort(F.collect_set(F.struct("s.start", "r.rule", "s.end", "r.kind"))).alias(column)), "findings")
+    return addressed.join(sent_if_small(findings), "_scan_blob", "left").drop("_scan_blob").withColumn(column, F.coalesce(column, nothing))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -135,17 +171,18 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 
 def span_digests(scanned: DataFrame) -> DataFrame:
-    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans): counts by kind and
-    the findings written as kind:start:end, joined by commas."""
+    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans): counts of the base
+    kinds, a digest of their findings and all findings, written as kind:start:end and
+    joined by commas."""
+    base = F.filter("spans", lambda s: s["rule"] < len(BASE_RULES))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        (F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}") for r in RULES
-    ]
-    written = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return scanned.select("doc_id", *counts, F.sha2(written, 256).alias("base_sha256"), written.alias("spans"))
+        (F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}") for r in BASE_RULES]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return scanned.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
-def run_secret_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Secrets in all documents under `base`, with a new ledger."""
-    ledger = f"{work_dir(spark, 'secrets')}/ledger"
+def run_secret_spans(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in all documents under `base`, with the given ledger or a new one."""
+    ledger = ledger or f"{work_dir(spark, 'secrets')}/ledger"
     return span_digests(scan_versions(read_table(spark, base, "documents"), ledger))

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logatlas.llm import divergence, exact_duplicates, manifest
+from logatlas.llm import divergence, exact_duplicates, joins, manifest
 
 DOCUMENTS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -173,7 +173,7 @@ def plain_divergence(rows, least, top):
 def test_source_differences(spark, monkeypatch, digest_bits, small):
     if small:  # compare in many small tables, and send nothing to all tasks
         monkeypatch.setattr(divergence, "_CELLS", 10)
-        monkeypatch.setattr(divergence, "_MOST_SENT", 0)
+        monkeypatch.setattr(joins, "MOST_ROWS_SENT", 0)
     rng = random.Random(6)
     words = ["the", "The", "été", "Été", "a1b", "x_y", "don't", "naïve", "zebra", "ﬁn", "日本", *(f"w{c}" for c in "abcdefghijklmnop")]
     rows = [(rng.choice(["en", "fr", None]), rng.choice(["s1", "s2", "s3", None]), " ".join(rng.choices(words, k=rng.randint(0, 12)))) for _ in range(250)]
