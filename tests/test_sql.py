@@ -9,10 +9,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, request_table, responses, sketches, stages
+from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, request_table, responses, site, sketches, stages
 from logatlas.streaming import jobs as streaming
 
 PAIRS = {
+    "error_bursts": (site.run_error_bursts, site.ERROR_BURSTS_SQL),
     "daily_request_table_load": (request_table.run_daily_request_table_load, request_table.DAILY_REQUEST_TABLE_LOAD_SQL),
     "status_class_by_server_day": (responses.run_status_class_by_server_day, responses.STATUS_CLASS_BY_SERVER_DAY_SQL),
     "bytes_served_by_country": (responses.run_bytes_served_by_country, responses.BYTES_SERVED_BY_COUNTRY_SQL),
@@ -104,7 +105,7 @@ def _norm(v):
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("access_lines", "host_lines", "log_files"):
+    for t in ("access_lines", "host_lines", "log_files", "edge_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
