@@ -9,8 +9,9 @@ which are the writer's line separator.
 
 Reading: an archive is compressed and so is read by one task from start to end,
 split at double line breaks.  Content-Length tells which of them end a record.
-Payloads leave as rows of (record, chunk number), each with the size and the
-SHA-1 up to there, so a task holds one chunk whatever the record's size.
+Payloads leave as rows of (record, chunk number) of at most `chunk_bytes`, each with
+the size and the SHA-1 up to there.  A task holds one chunk and the text up to the
+next double line break; in archives written here that is a segment at most.
 
 Defined results: a null payload is an empty one; a null address is replaced by
 the record's id.  A null page id is written as an empty one, read back as null,
@@ -175,11 +176,15 @@ def payload_chunks(pieces: Iterator[bytes], chunk_bytes: int = CHUNK_BYTES) -> I
         elif http is None:
             http = _fields(part[: -len(END)])  # the first part of the block, up to its double line break
         else:
-            if held and len(held) + len(part) > chunk_bytes:
-                yield row(False)
-            held += part
-            digest.update(part)
-            size += len(part)
+            rest = memoryview(part)
+            while rest:
+                if len(held) == chunk_bytes:
+                    yield row(False)
+                cut = rest[: chunk_bytes - len(held)]
+                held += cut
+                digest.update(cut)
+                size += len(cut)
+                rest = rest[len(cut) :]
     if head is not None:
         yield row(True)
 

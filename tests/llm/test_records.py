@@ -3,6 +3,7 @@ operators on empty tables and on tables with clashing columns."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections import defaultdict
 
@@ -37,6 +38,8 @@ def test_archived_pages_come_back(spark, tmp_folder, segment, chunk):
         expected.append((str(page_id), len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if revisit else "response", str(first if revisit else None)))
     found = [(str(r.page_id), r.payload_bytes, r.payload_digest, r.record_type, str(r.refers_to)) for r in warc.page_payloads(chunks).collect()]
     assert sorted(found) == sorted(expected)
+    sizes = [(len(r.payload), r.last) for r in chunks.collect()]
+    assert all(size == chunk or last and size <= chunk for size, last in sizes)
     payload = b""
     for r in sorted(chunks.where("record_id = 'urn:page:15'").collect(), key=lambda r: r.chunk):
         payload += bytes(r.payload)
@@ -44,6 +47,21 @@ def test_archived_pages_come_back(spark, tmp_folder, segment, chunk):
     assert payload == b"abc\r\n\r\n" * 50
 
 
+def test_archives_from_elsewhere_are_read_in_bounded_chunks(spark, tmp_folder):
+    # A made-up archive: a description of the crawl, then a response without line breaks.
+    payload = b"0123456789" * 30 + b"x"
+    http = b"HTTP/1.1 200 OK\r\nServer: any\r\n\r\n"
+    with gzip.open(f"{tmp_folder}/other.warc.gz", "wb") as out:
+        for kind, block in (("warcinfo", b"software: other\r\n"), ("response", http + payload)):
+            content = "application/http" if kind == "response" else "application/warc-fields"
+            out.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: {content}\r\n"
+                      f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    rows = warc.read_archives(spark, tmp_folder, chunk_bytes=64).where("record_type = 'response'").orderBy("chunk").collect()
+    assert [len(r.payload) for r in rows] == [64] * 4 + [45]
+    assert b"".join(bytes(r.payload) for r in rows) == payload
+    assert (rows[-1].payload_bytes, rows[-1].payload_digest) == (301, hashlib.sha1(payload).hexdigest())
+
+
 # --- neighbours --------------------------------------------------------------
 
 
