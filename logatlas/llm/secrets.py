@@ -130,7 +130,8 @@ def scan_versions(
     addressed = versions.drop(column).withColumn("_scan_blob", F.unhex(F.sha2(text, 256)))
     rows = stored(addressed.select(F.col("_scan_blob").alias("blob"), F.col(key).alias("key")), "blobs")
     due, total = _due(rows, read_ledger(spark, ledger), rules), rows.count()
-    same = (F.col("_scan_blob") == F.col("blob")) & F.col(key).eqNullSafe(F.col("key"))
+    # Names of its own, as `versions` may have any columns.
+    same = (F.col("_scan_blob") == F.col("_listed_blob")) & F.col(key).eqNullSafe(F.col("_listed_key"))
     # Texts that have met the same rules are scanned together: mostly that is all of them.
     for seen, number in due.groupBy("seen").count().collect():
         met = F.array(*map(F.lit, seen)).cast("array<string>")
@@ -139,6 +140,7 @@ def scan_versions(
             other = listed.select(F.col("blob").alias("_blob"), F.col("key").alias("_key"))
             listed = stored(rows.join(other, (F.col("blob") == F.col("_blob")) & F.col("key").eqNullSafe(F.col("_key")), "left_anti"), "left_out")
             how = "left_anti"
+        listed = listed.select(F.col("blob").alias("_listed_blob"), F.col("key").alias("_listed_key"))
         texts = addressed.join(sent_if_small(listed), same, how)
         find_secrets(texts.select(F.col("_scan_blob").alias("blob"), text.alias("text"), met.alias("seen")), rules).write.parquet(
             f"{ledger.rstrip('/')}/scan={new_attempt()}")

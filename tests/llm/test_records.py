@@ -131,7 +131,7 @@ def test_windows_keep_the_budget_in_tokens_of_a_vocabulary(spark, data_dir):
 
 # --- empty and clashing tables -----------------------------------------------
 
-CLASHING = ["spans", "seed", "blob", "fingerprint", "component", "ids", "tokens", "host", "path", "measures", "window", "words"]
+CLASHING = ["key", "seen", "spans", "seed", "blob", "fingerprint", "component", "ids", "tokens", "host", "path", "measures", "window", "words"]
 
 
 def table(spark, schema, rows, clashing):
