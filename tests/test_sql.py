@@ -9,10 +9,25 @@ from collections import Counter
 import duckdb
 import pytest
 
-from logatlas.plans import analytics, diagnostics, ingest, jobs, reports, request_table, responses, site, sketches, stages
+from logatlas.plans import (
+    accounts,
+    analytics,
+    diagnostics,
+    ingest,
+    jobs,
+    reports,
+    request_table,
+    responses,
+    revisions,
+    site,
+    sketches,
+    stages,
+)
 from logatlas.streaming import jobs as streaming
 
 PAIRS = {
+    "account_country_switches": (accounts.run_account_country_switches, accounts.ACCOUNT_COUNTRY_SWITCHES_SQL),
+    "daily_report_revisions": (revisions.run_daily_report_revisions, revisions.DAILY_REPORT_REVISIONS_SQL),
     "error_bursts": (site.run_error_bursts, site.ERROR_BURSTS_SQL),
     "daily_request_table_load": (request_table.run_daily_request_table_load, request_table.DAILY_REQUEST_TABLE_LOAD_SQL),
     "status_class_by_server_day": (responses.run_status_class_by_server_day, responses.STATUS_CLASS_BY_SERVER_DAY_SQL),
@@ -126,7 +141,7 @@ ODD_SET = [
     "requests_by_country", "url_counts_by_country", "countries_by_url", "join_requests_country",
     "join_url_countries", "resolve_host_country", "deduplicated_requests_by_country", "lookup_upsert_latest",
     "streaming_dedup_redeliveries", "log_manifest_reconcile", "bytes_served_by_country", "broken_links", "host_visits", "relabelled_traffic",
-    "daily_request_table_load",
+    "daily_request_table_load", "account_country_switches", "daily_report_revisions",
 ]
 
 
