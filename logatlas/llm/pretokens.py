@@ -16,11 +16,17 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache, reduce
 from itertools import islice
-from operator import add
+from operator import add, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=\W)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
+# The same cuts for Spark, only where no version of Unicode could see them differently.
+_CUT_BEFORE_WORD = r"(?= [\p{L}\p{N}!-~])"
+_CUT_AFTER_WORD = r"(?<=[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[\x00-/:-@\[-`{-\x7F])"
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
 _MOST_KEPT = 1_200_000  # pieces remembered at a time: about 250 MB in a worker
 
@@ -104,6 +110,25 @@ def pre_tokens(path: str, of_ids: Callable[[list[int]], object]) -> PreTokens:
     return PreTokens(path, of_ids)
 
 
+def pre_token_column(text: Column, path: str) -> Column:
+    """The pre-tokens of `text` in order, cut by Spark itself: the tokens of a text are
+    those of its pre-tokens.  A text whose vocabulary can't be cut is one pre-token."""
+    rules = pre_tokens(path, len)
+    if not rules._cuts:
+        return F.array(text)
+    cut = F.split(text, f"{_CUT_BEFORE_WORD}|{_CUT_AFTER_WORD}")
+    if not rules._special:
+        return cut
+    special = reduce(or_, [F.contains(text, F.lit(token)) for token in rules._special])
+    return F.when(special, F.split(text, _CUT_BEFORE_WORD)).otherwise(cut)
+
+
+def count_tokens(pieces: list[str], path: str, at_once: int = 512) -> list[int]:
+    """How many tokens each of `pieces` has."""
+    encode = pre_tokens(path, len)._library.encode_batch_fast
+    return [len(e.ids) for n in range(0, len(pieces), at_once) for e in encode(pieces[n:n + at_once], add_special_tokens=False)]
+
+
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(ids)}I", *ids)

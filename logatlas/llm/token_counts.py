@@ -1,9 +1,13 @@
 """Token counts of documents without materialising token ids.
 
-Every distinct pre-token is counted once per task and looked up for each
-document that holds it; a document's count is the sum.  The lookup happens
-where the text is read: shipping each document's pre-token frequencies to a
-shared table would move more bytes than the texts themselves.
+Every distinct pre-token of the corpus is counted once.  The counts are joined to the
+pre-token frequencies of each document, and a document's count is the sum.
+
+Common pre-tokens make up nearly all of any text.  A pre-token is common if it is at
+least one in `MOST_COMMON` of all, so there are at most that many, and they are sent
+to the texts, where a document's common pre-tokens become one number.  Only the
+frequencies of the rest are shuffled to their counts; none of these is frequent
+enough to burden a task.
 
 Defined results: null and empty texts have no bytes and no tokens.  Every row
 gives one row, repeated and null ids included.  Other columns are ignored.
@@ -11,31 +15,49 @@ gives one row, repeated and null ids included.  Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logatlas.llm.pretokens import default_vocabulary, pre_tokens
+from logatlas.llm.pretokens import count_tokens, default_vocabulary, pre_token_column
+from logatlas.sources.storage import stored
 from logatlas.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
+MOST_COMMON = 1 << 19
 
 
-def token_counts(documents: DataFrame, vocabulary: str | None = None, limit: int = CONTEXT_TOKENS) -> DataFrame:
+def token_counts(
+    documents: DataFrame, vocabulary: str | None = None, limit: int = CONTEXT_TOKENS, most_common: int = MOST_COMMON
+) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for each row of `documents`, as the
     vocabulary file's library counts them, without special tokens added."""
+    path = vocabulary or default_vocabulary()
 
     @F.pandas_udf("bigint")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = pre_tokens(vocabulary or default_vocabulary(), len)
-        for texts in batches:
-            yield pd.Series([sum(lengths.parts(t)) for t in texts], dtype="int64")
+    def tokens(pieces: pd.Series) -> pd.Series:
+        return pd.Series(count_tokens(pieces.tolist(), path), dtype="int64")
 
     text = F.coalesce("text", F.lit(""))
-    counted = documents.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), count(text).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    pieces = F.explode(pre_token_column(text, path)).alias("piece")
+    distinct = documents.select(pieces).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(distinct.select("piece", "n", tokens("piece").alias("tokens")), "pre_tokens")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * most_common >= total
+
+    row = ["row", "doc_id", "n_bytes"]
+    rows = documents.select(  # numbered before they are cut
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.octet_length(text).cast("bigint").alias("n_bytes"),
+    ).select(*row, pieces)
+    common = F.broadcast(counts.where(is_common).select("piece", "tokens"))
+    rare = F.when(F.col("tokens").isNull(), F.col("piece")).alias("rare")
+    frequencies = stored(
+        rows.join(common, "piece", "left").groupBy(*row, rare).agg(F.sum("tokens").alias("n_tokens"), F.count(F.lit(1)).alias("times")),
+        "frequencies")
+    rest = frequencies.where("rare IS NOT NULL").join(counts.where(~is_common).withColumnRenamed("piece", "rare"), "rare").select(
+        *row, (F.col("times") * F.col("tokens")).alias("n_tokens"))
+    counted = frequencies.where("rare IS NULL").select(*row, "n_tokens").unionByName(rest).groupBy(*row).agg(F.sum("n_tokens").alias("n_tokens"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def run_token_counts(spark: SparkSession, base: str) -> DataFrame:
