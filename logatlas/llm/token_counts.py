@@ -3,11 +3,10 @@
 Every distinct pre-token of the corpus is counted once.  The counts are joined to the
 pre-token frequencies of each document, and a document's count is the sum.
 
-Common pre-tokens make up nearly all of any text.  A pre-token is common if it is at
-least one in `MOST_COMMON` of all, so there are at most that many, and they are sent
-to the texts, where a document's common pre-tokens become one number.  Only the
-frequencies of the rest are shuffled to their counts; none of these is frequent
-enough to burden a task.
+Common pre-tokens make up most of any text.  A pre-token is common if it is short and
+at least one in `MOST_COMMON` of all, so there are at most that many, and they are
+sent to the texts.  Only the rest is shuffled to its counts; none of it is frequent
+enough to burden a task, except for long strings, whose join Spark splits.
 
 Defined results: null and empty texts have no bytes and no tokens.  Every row
 gives one row, repeated and null ids included.  Other columns are ignored.
@@ -24,7 +23,8 @@ from logatlas.sources.storage import stored
 from logatlas.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
-MOST_COMMON = 1 << 19
+MOST_COMMON = 1 << 21
+LONGEST_COMMON = 64  # bytes
 
 
 def token_counts(
@@ -43,20 +43,18 @@ def token_counts(
     distinct = documents.select(pieces).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     counts = stored(distinct.select("piece", "n", tokens("piece").alias("tokens")), "pre_tokens")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    is_common = F.col("n") * most_common >= total
-
-    row = ["row", "doc_id", "n_bytes"]
-    rows = documents.select(  # numbered before they are cut
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.octet_length(text).cast("bigint").alias("n_bytes"),
-    ).select(*row, pieces)
+    is_common = (F.col("n") * most_common >= total) & (F.octet_length("piece") <= LONGEST_COMMON)
     common = F.broadcast(counts.where(is_common).select("piece", "tokens"))
-    rare = F.when(F.col("tokens").isNull(), F.col("piece")).alias("rare")
-    frequencies = stored(
-        rows.join(common, "piece", "left").groupBy(*row, rare).agg(F.sum("tokens").alias("n_tokens"), F.count(F.lit(1)).alias("times")),
-        "frequencies")
-    rest = frequencies.where("rare IS NOT NULL").join(counts.where(~is_common).withColumnRenamed("piece", "rare"), "rare").select(
-        *row, (F.col("times") * F.col("tokens")).alias("n_tokens"))
-    counted = frequencies.where("rare IS NULL").select(*row, "n_tokens").unionByName(rest).groupBy(*row).agg(F.sum("n_tokens").alias("n_tokens"))
+    rare = counts.where(~is_common).select("piece", "tokens")
+
+    # Rows are numbered where they are read, before they are cut.
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    size = F.octet_length(text).cast("bigint").alias("n_bytes")
+    here = numbered.select("row", "doc_id", size, pieces).join(common, "piece", "left").groupBy("row", "doc_id", "n_bytes").agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("n_tokens"))
+    elsewhere = numbered.select("row", pieces).join(common, "piece", "left_anti").join(rare, "piece").groupBy("row").agg(
+        F.sum("tokens").alias("more"))
+    counted = here.join(elsewhere, "row", "left").withColumn("n_tokens", F.col("n_tokens") + F.coalesce("more", F.lit(0)))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
