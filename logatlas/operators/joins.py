@@ -3,7 +3,8 @@
 Traffic is skewed: one crawler can send a large share of all lines.  The lookup
 is resolved first and frozen, so each join reads two plain inputs: Spark
 broadcasts a small lookup, and beyond that splits the busy hosts' rows over
-several tasks (adaptive skew joins).  The log is read once either way.
+several tasks (adaptive skew joins).  The log is read once either way.  Streams
+have no adaptive joins and deal out the rows themselves.
 """
 
 from __future__ import annotations
@@ -48,7 +49,10 @@ def join_url_countries(path_requests: DataFrame, named_listings: DataFrame) -> D
 
 def join_spread(requests: DataFrame, lookup: DataFrame, parts: int = STREAM_SPREAD) -> DataFrame:
     """Requests of a stream joined with `lookup` on hostname, each host's rows dealt
-    over `parts` tasks by `line_id`; the lookup is repeated once for each part."""
+    over `parts` tasks by `line_id`; the lookup is repeated once for each part.
+
+    Both sides are always shuffled: Spark judges the lookup by its compressed files,
+    and would send all repetitions through the driver as one table."""
     part = F.pmod(F.xxhash64("line_id"), F.lit(parts)).cast("int")
     copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return requests.withColumn("_part", part).join(copies, ["hostname", "_part"]).drop("_part")
+    return requests.withColumn("_part", part).join(copies.hint("merge"), ["hostname", "_part"]).drop("_part")

@@ -188,3 +188,28 @@ def test_stream_join_deals_one_host_over_several_tasks(spark):
             spark.conf.set(key, value)
     assert sorted((r.url, r.country) for r in joined) == sorted((f"/{n}", c) for n in range(200) for c in ("Norway", "Peru"))
     assert len({r.task for r in joined}) > 3
+
+
+def test_stream_join_sends_no_lookup_through_the_driver(spark):
+    lines = requests_of(access_table(spark, [log_line("a", "/x")]), keep=["line_id"])
+    joined = join_spread(lines, listings_of(host_table(spark, LOOKUP)))
+    assert [(r.url, r.country) for r in joined.collect()] == [("/x", "Canada")]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+# Jobs that join the log to the lookup; their columns are tested above.
+LOCATED = [
+    streaming.stream_countries_by_url,
+]
+
+
+@pytest.mark.parametrize("job", LOCATED)
+def test_stream_jobs_send_no_lookup_through_the_driver(spark, landing, monkeypatch, job):
+    plans = []
+
+    def drained(*args, drain=streaming.drain, **options):
+        plans.append(drain(*args, **options)._jsq.explainInternal(False))
+
+    monkeypatch.setattr(streaming, "drain", drained)
+    job(spark, _stream(spark, landing), host_table(spark, LOOKUP), f"{landing}/ck", f"{landing}/sink")
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
