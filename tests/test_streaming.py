@@ -200,6 +200,7 @@ def test_stream_join_sends_no_lookup_through_the_driver(spark):
 # Jobs that join the log to the lookup; their columns are tested above.
 LOCATED = [
     streaming.stream_countries_by_url,
+    streaming.stream_first_seen_urls,
 ]
 
 
