@@ -201,6 +201,7 @@ def test_stream_join_sends_no_lookup_through_the_driver(spark):
 LOCATED = [
     streaming.stream_countries_by_url,
     streaming.stream_first_seen_urls,
+    streaming.stream_hourly_country_counts,
 ]
 
 
