@@ -202,6 +202,7 @@ LOCATED = [
     streaming.stream_countries_by_url,
     streaming.stream_first_seen_urls,
     streaming.stream_hourly_country_counts,
+    streaming.stream_requests_by_country,
 ]
 
 
