@@ -203,6 +203,7 @@ LOCATED = [
     streaming.stream_first_seen_urls,
     streaming.stream_hourly_country_counts,
     streaming.stream_requests_by_country,
+    streaming.stream_url_counts_by_country,
 ]
 
 
