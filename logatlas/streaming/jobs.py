@@ -3,8 +3,10 @@
 Running totals (R1), per country and URL counts (R2), URL country sets (R3),
 first-seen URLs and hourly counts are stateful aggregations whose state sits
 in the checkpoint.  De-duplication of re-deliveries and the malformed-line
-quarantine are per-batch jobs (foreachBatch).  Every batch is written as a
-committed attempt, so a replayed batch is read once.
+quarantine are per-batch jobs (foreachBatch); they read a batch's compressed files
+again where they need it twice, as holding it unpacked takes several times the
+memory.  Every batch is written as a committed attempt, so a replayed batch is
+read once.
 """
 
 from __future__ import annotations
@@ -211,14 +213,9 @@ def stream_malformed_quarantine(
     (line_id, reason) and pass every other line on, unchanged, to `passed`."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", malformed_reason("value")).persist()
-        try:
-            bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
-            good = tagged.where(F.col("reason").isNull()).drop("reason")
-            write_batch(bad, quarantine, batch_id)
-            write_batch(good, passed, batch_id)
-        finally:
-            tagged.unpersist()
+        tagged = batch.withColumn("reason", malformed_reason("value"))
+        write_batch(tagged.where(F.col("reason").isNotNull()).select("line_id", "reason"), quarantine, batch_id)
+        write_batch(tagged.where(F.col("reason").isNull()).drop("reason"), passed, batch_id)
 
     drain(stream, checkpoint, "append", on_batch)
     return all_rows(spark, quarantine, "line_id bigint, reason string").select("line_id", "reason")

@@ -217,3 +217,21 @@ def test_stream_jobs_send_no_lookup_through_the_driver(spark, landing, monkeypat
     monkeypatch.setattr(streaming, "drain", drained)
     job(spark, _stream(spark, landing), host_table(spark, LOOKUP), f"{landing}/ck", f"{landing}/sink")
     assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
+@pytest.fixture()
+def written_plans(monkeypatch):
+    """Plans of the batches that the jobs write."""
+    plans = []
+
+    def write(batch, *args, write=streaming.write_batch, **options):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        write(batch, *args, **options)
+
+    monkeypatch.setattr(streaming, "write_batch", write)
+    return plans
+
+
+def test_quarantine_holds_no_batch_in_memory(spark, landing, written_plans):
+    streaming.stream_malformed_quarantine(spark, _stream(spark, landing), f"{landing}/ck", f"{landing}/q", f"{landing}/p")
+    assert len(written_plans) == 4 and not any("InMemoryTableScan" in plan for plan in written_plans)
