@@ -189,16 +189,13 @@ def stream_dedup_redeliveries(spark: SparkSession, stream: DataFrame, checkpoint
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("log_day", file_day_or_epoch("file_name")).persist()
-        try:
-            history = read_batches(spark, sink)
-            seen = None
-            if history is not None:
-                seen = history.where(F.col("batch_id") < batch_id).where(on_days_of(batch))
-            kept = dedup_batch(batch, seen).withColumn("log_day", file_day_or_epoch("file_name"))
-            write_batch(kept, sink, batch_id, partition_by=["log_day"])
-        finally:
-            batch.unpersist()
+        history = read_batches(spark, sink)
+        seen = None
+        if history is not None:
+            days = on_days_of(batch.select(file_day_or_epoch("file_name").alias("log_day")))
+            seen = history.where(F.col("batch_id") < batch_id).where(days)
+        kept = dedup_batch(batch, seen).withColumn("log_day", file_day_or_epoch("file_name"))
+        write_batch(kept, sink, batch_id, partition_by=["log_day"])
 
     drain(stream, checkpoint, "append", on_batch)
     return all_rows(

@@ -235,3 +235,8 @@ def written_plans(monkeypatch):
 def test_quarantine_holds_no_batch_in_memory(spark, landing, written_plans):
     streaming.stream_malformed_quarantine(spark, _stream(spark, landing), f"{landing}/ck", f"{landing}/q", f"{landing}/p")
     assert len(written_plans) == 4 and not any("InMemoryTableScan" in plan for plan in written_plans)
+
+
+def test_dedup_holds_no_batch_in_memory(spark, landing, written_plans):
+    streaming.stream_dedup_redeliveries(spark, _stream(spark, landing), f"{landing}/ck", f"{landing}/s")
+    assert len(written_plans) == 2 and not any("InMemoryTableScan" in plan for plan in written_plans)
