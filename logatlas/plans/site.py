@@ -16,7 +16,7 @@ from logatlas.functions.urls import server_of
 from logatlas.operators.filters import filter_path_requests
 from logatlas.plans.common import requests_of
 from logatlas.plans.responses import RESPONSES_SQL
-from logatlas.sources.storage import stored
+from logatlas.sources.storage import freeze, stored
 from logatlas.sources.tables import read_access_lines, read_table
 
 SITE_ADDRESS = "http://www.site.example"
@@ -93,22 +93,26 @@ def page_link_rank(links: DataFrame, tolerance: float = 1e-5, most_rounds: int =
     links = stored(links, "links")
     sent = links.groupBy(F.col("source").alias("url")).agg(F.sum("n").alias("sent"))
     received = links.groupBy("url").agg(F.sum("n").alias("link_requests"))
-    pages = stored(received.join(sent, "url", "full").fillna(0, ["link_requests"]), "pages")
+    pages = stored(received.join(sent, "url", "full").fillna(0, ["link_requests"]).withColumn(
+        "page", F.monotonically_increasing_id()), "pages")
     count = pages.count()
-    shares = stored(links.join(sent.withColumnRenamed("url", "source"), "source").select(
-        "source", "url", (F.col("n") / F.col("sent")).alias("share")), "shares")
-    ranks = pages.withColumn("rank", F.lit(1 / max(count, 1)))
+    # The rounds know pages by number; links stay dealt out by the page they leave.
+    leaving = pages.select(F.col("url").alias("source"), F.col("page").alias("from"), "sent")
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = freeze(links.join(leaving, "source").join(pages.select("url", "page"), "url").select(
+        "from", "page", (F.col("n") / F.col("sent")).alias("share")).repartition(width, "from"))
+    ranks = pages.select("page", F.col("sent").isNull().alias("stuck"), F.lit(1 / max(count, 1)).alias("rank"))
     for _ in range(most_rounds):
-        stuck = ranks.where("sent IS NULL").agg(F.sum("rank")).first()[0] or 0.0
-        passed = shares.join(ranks.select(F.col("url").alias("source"), "rank"), "source").groupBy("url").agg(
+        stuck = ranks.where("stuck").agg(F.sum("rank")).first()[0] or 0.0
+        passed = shares.join(ranks.select(F.col("page").alias("from"), "rank"), "from").groupBy("page").agg(
             F.sum(F.col("rank") * F.col("share")).alias("passed"))
         base = (1 - DAMPING + DAMPING * stuck) / max(count, 1)
-        ranks = stored(ranks.withColumnRenamed("rank", "before").join(passed, "url", "left").select(
-            *pages.columns, "before", (F.lit(base) + DAMPING * F.coalesce("passed", F.lit(0.0))).alias("rank")), "ranks")
+        ranks = stored(ranks.withColumnRenamed("rank", "before").join(passed, "page", "left").select(
+            "page", "stuck", "before", (F.lit(base) + DAMPING * F.coalesce("passed", F.lit(0.0))).alias("rank")), "ranks")
         change = ranks.agg(F.max(F.abs(F.col("rank") / F.col("before") - 1))).first()[0] or 0.0
         ranks = ranks.drop("before")
         if change <= tolerance:
-            return ranks.select("url", "link_requests", "rank")
+            return pages.join(ranks, "page").select("url", "link_requests", "rank")
     raise RuntimeError(f"page ranks still change by {change:.1e} of themselves after {most_rounds} rounds")
 
 

@@ -79,6 +79,18 @@ def test_page_ranks_equal_the_dense_solution(spark):
     assert site.page_link_rank(table.limit(0)).collect() == []
 
 
+def test_rank_rounds_store_no_urls(spark, monkeypatch):
+    columns = []
+
+    def write(rows, label, stored=site.stored):
+        columns.extend(rows.columns if label == "ranks" else [])
+        return stored(rows, label)
+
+    monkeypatch.setattr(site, "stored", write)
+    site.page_link_rank(spark.createDataFrame([("/a", "/b", 1), ("/b", "/a", 1)], "source string, url string, n bigint"))
+    assert "rank" in columns and "url" not in columns
+
+
 def test_page_ranks_of_a_log(spark, data_dir):
     links = site.page_links(requests_of(read_access_lines(spark, f"{data_dir}/sf0.001"), keep=["value"]))
     check_ranks(site.page_link_rank(links).collect(), [tuple(r) for r in links.collect()])
