@@ -34,6 +34,7 @@ SEPARATOR = 0
 PIECE_TOKENS = 256
 WINDOWS_AT_ONCE = 128
 _ROWS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 2048
 _SEQUENCES_PER_TASK = 1 << 33
 
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -118,8 +119,11 @@ def pack_documents(
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = b"".join(encoder.parts(text)) + separator
+            texts = batch["text"].tolist()
+            encoded = (
+                ids for n in range(0, len(texts), _TEXTS_AT_ONCE) for ids in encoder.joined(texts[n : n + _TEXTS_AT_ONCE]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += separator
                 total = len(ids) // 4
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 full = total - total % capacity

@@ -13,17 +13,21 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
 from itertools import islice
 from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=\W)")
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
+_INNER_BLANK = re.compile(r"\s (?:\s|\Z)")  # only here a text can't be cut before the blank
 # The same cuts for Spark, only where no version of Unicode could see them differently.
 _CUT_BEFORE_WORD = r"(?= [\p{L}\p{N}!-~])"
 _CUT_AFTER_WORD = r"(?<=[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[\x00-/:-@\[-`{-\x7F])"
@@ -71,38 +75,71 @@ class PreTokens:
             first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def _cut(self, text: str, pieces: list[str]) -> list[list[str]]:
-        """The words of each piece of `text`, apart from what follows them; special tokens stay whole."""
+    def _cut(self, pieces: list[str]) -> Iterator[list[str]]:
+        """The words of each piece, apart from what follows them; special tokens stay whole."""
         if not self._cuts:
-            return [[piece] for piece in pieces]
-        if any(token in text for token in self._special):
-            return [[p] if any(token in p for token in self._special) else _AFTER_WORD.split(p) for p in pieces]
-        return list(map(_AFTER_WORD.split, pieces))
+            return ([piece] for piece in pieces)
+        together = "".join(pieces)
+        if any(token in together for token in self._special):
+            return ([p] if any(token in p for token in self._special) else _AFTER_WORD.split(p) for p in pieces)
+        return map(_AFTER_WORD.split, pieces)
 
     def parts(self, text: str | None) -> list:
         """What `of_ids` gives for each piece of `text`, in order; `+` joins such values."""
-        if not text:
-            return []
+        return self._look_up(self._pieces(text)) if text else []
+
+    def _look_up(self, pieces: list[str]) -> list:
+        """What `of_ids` gives for each of `pieces`."""
         if len(self._known) > _MOST_KEPT:
             # Frequent words turn up early: keep the older half, and learn the rest anew.
             self._known = dict(islice(self._known.items(), _MOST_KEPT // 2))
         known = self._known
-        pieces = self._pieces(text)
         found = list(map(known.get, pieces))
         unknown = [n for n, kept in enumerate(found) if kept is None]
         if not unknown:
             return found
-        # Cut the unknown ones further: a word is often known without its comma.
-        cut = self._cut(text, [pieces[n] for n in unknown])
-        new = list({p for parts in cut for p in parts if p not in known})
+        # Cut the unknown ones further: a word is often known without its comma.  The words
+        # are kept in one list, as Python's garbage collector is slow with many small ones.
+        words: list[str] = []
+        ends = [0]
+        for parts in self._cut([pieces[n] for n in unknown]):
+            words += parts
+            ends.append(len(words))
+        new = list({word for word in words if word not in known})
         known.update(zip(new, [self._of_ids(e.ids) for e in self._library.encode_batch_fast(new, add_special_tokens=False)]))
-        for n, parts in zip(unknown, cut):
-            found[n] = reduce(add, map(known.__getitem__, parts))
+        values = list(map(known.__getitem__, words))
+        for n, start, end in zip(unknown, ends, ends[1:]):
+            found[n] = values[start] if end == start + 1 else reduce(add, values[start:end])
         for piece in new:
             if len(piece) > _LONGEST_KEPT:
                 del known[piece]
         return found
 
+    def joined(self, texts: Sequence[str | None]) -> list[bytes]:
+        """What `of_ids`, which has to give bytes, gives for the pieces of each text, put together.
+
+        Arrow cuts the texts and numbers their distinct words, so that a word is looked
+        up once, however often the texts repeat it."""
+        by_words = [
+            n for n, text in enumerate(texts)
+            if text and self._cuts and not _INNER_BLANK.search(text) and not any(token in text for token in self._special)
+        ]
+        out: list[str | bytes] = [text or b"" for text in texts]
+        if by_words:
+            cut = pc.split_pattern(pa.array([texts[n] for n in by_words], pa.large_string()), " ")
+            ends = np.asarray(cut.offsets)
+            words = cut.flatten().dictionary_encode()
+            distinct, places = words.dictionary.to_numpy(zero_copy_only=False).tolist(), np.array(words.indices)
+            # No blank comes before the first word of a text.
+            firsts = [distinct[place] for place in places[ends[:-1]].tolist()]
+            places[ends[:-1]] = len(distinct) + np.arange(len(firsts))
+            found = pa.array(self._look_up([" " + word for word in distinct] + firsts), pa.large_binary()).take(pa.array(places))
+            _, starts, ids = found.buffers()
+            bounds = np.frombuffer(starts, np.int64)[ends].tolist()
+            for n, start, end in zip(by_words, bounds, bounds[1:]):
+                out[n] = ids[start:end].to_pybytes()
+        return [b"".join(self.parts(text)) if isinstance(text, str) else text for text in out]
+
 
 @lru_cache(maxsize=2)
 def pre_tokens(path: str, of_ids: Callable[[list[int]], object]) -> PreTokens:
