@@ -21,7 +21,7 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 PIECE_TOKENS = 256
 WINDOWS_AT_ONCE = 128
-_ROWS_AT_ONCE = 4096
-_TEXTS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 256
 _SEQUENCES_PER_TASK = 1 << 33
 
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -96,11 +96,11 @@ def pack_documents(
     """One row per piece: doc_id, start (the document's ids before it), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset there."""
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pre_tokens(vocabulary or default_vocabulary(), id_bytes)
         separator = id_bytes([SEPARATOR])
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        columns = [c.split()[0] for c in PACKED.split(", ")]
+        columns = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in map(str.split, PACKED.split(", "))])
         rows: list[tuple] = []
         waiting: list[tuple] = []
         waiting_tokens = 0
@@ -118,14 +118,15 @@ def pack_documents(
             next_id += max(chosen) + 1
             return out
 
-        for batch in batches:
-            texts = batch["text"].tolist()
-            encoded = (
-                ids for n in range(0, len(texts), _TEXTS_AT_ONCE) for ids in encoder.joined(texts[n : n + _TEXTS_AT_ONCE]))
-            for doc_id, ids in zip(batch["doc_id"], encoded):
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(values, c.type) for values, c in zip(zip(*rows), columns)], schema=columns)
+
+        # Only some texts at a time become Python's; the others stay in Spark's batch.
+        parts = (batch.slice(n, _TEXTS_AT_ONCE) for batch in batches for n in range(0, batch.num_rows, _TEXTS_AT_ONCE))
+        for part in parts:
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.joined(part["text"].to_pylist())):
                 ids += separator
                 total = len(ids) // 4
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
                 full = total - total % capacity
                 for start in range(0, full, capacity):
                     rows.append((doc_id, start, capacity, ids[4 * start : 4 * (start + capacity)], total, next_id, 0))
@@ -138,14 +139,15 @@ def pack_documents(
                     rows += placed()
                     waiting, waiting_tokens = [], 0
                 if len(rows) >= _ROWS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                    yield table()
                     rows = []
+            pa.default_memory_pool().release_unused()  # else each worker keeps some 100 MB
         if waiting:
             rows += placed()
         if rows:
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            yield table()
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(pack, PACKED)
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, PACKED)
 
 
 def with_checksums(packed: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ _INNER_BLANK = re.compile(r"\s (?:\s|\Z)")  # only here a text can't be cut befo
 _CUT_BEFORE_WORD = r"(?= [\p{L}\p{N}!-~])"
 _CUT_AFTER_WORD = r"(?<=[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[\x00-/:-@\[-`{-\x7F])"
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
-_MOST_KEPT = 1_200_000  # pieces remembered at a time: about 250 MB in a worker
+_WORDS_AT_ONCE = 1024  # the library's answer takes far more memory than the ids in it
+_MOST_KEPT = 400_000  # pieces remembered at a time: about 60 MB in a worker
 
 
 def default_vocabulary() -> str:
@@ -106,7 +107,9 @@ class PreTokens:
             words += parts
             ends.append(len(words))
         new = list({word for word in words if word not in known})
-        known.update(zip(new, [self._of_ids(e.ids) for e in self._library.encode_batch_fast(new, add_special_tokens=False)]))
+        for n in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[n : n + _WORDS_AT_ONCE]
+            known.update(zip(some, [self._of_ids(e.ids) for e in self._library.encode_batch_fast(some, add_special_tokens=False)]))
         values = list(map(known.__getitem__, words))
         for n, start, end in zip(unknown, ends, ends[1:]):
             found[n] = values[start] if end == start + 1 else reduce(add, values[start:end])
