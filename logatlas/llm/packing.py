@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logatlas.llm.pretokens import default_vocabulary, id_bytes, pre_tokens
+from logatlas.llm.pretokens import default_vocabulary, id_bytes, parts_of, pre_tokens
 from logatlas.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -34,7 +34,8 @@ SEPARATOR = 0
 PIECE_TOKENS = 256
 WINDOWS_AT_ONCE = 128
 _ROWS_AT_ONCE = 1024
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 2048  # the more, the fewer words are looked up again
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _SEQUENCES_PER_TASK = 1 << 33
 
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -122,7 +123,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(values, c.type) for values, c in zip(zip(*rows), columns)], schema=columns)
 
         # Only some texts at a time become Python's; the others stay in Spark's batch.
-        parts = (batch.slice(n, _TEXTS_AT_ONCE) for batch in batches for n in range(0, batch.num_rows, _TEXTS_AT_ONCE))
+        parts = (batch.slice(*part) for batch in batches for part in parts_of(batch["text"], _TEXTS_AT_ONCE, _TEXT_BYTES_AT_ONCE))
         for part in parts:
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.joined(part["text"].to_pylist())):
                 ids += separator

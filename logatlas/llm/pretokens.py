@@ -15,8 +15,8 @@ import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
-from itertools import islice
-from operator import add, or_
+from itertools import chain
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
-_AFTER_WORD = re.compile(r"(?<=[^\W\d_])(?=\W)")
+# For Arrow: the word that a piece begins with, and the rest if it begins with an ASCII sign.
+_WORD_AND_REST = r"(?s)^(?P<word> ?\pL+)(?P<rest>[\x00-/:-@\[-`{-\x7F].*)$"
 _BLANK_RUN = re.compile(r" (?:\s|\Z)")
 _INNER_BLANK = re.compile(r"\s (?:\s|\Z)")  # only here a text can't be cut before the blank
-# The same cuts for Spark, only where no version of Unicode could see them differently.
+# Such cuts for Spark, only where no version of Unicode could see them differently.
 _CUT_BEFORE_WORD = r"(?= [\p{L}\p{N}!-~])"
 _CUT_AFTER_WORD = r"(?<=[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[\x00-/:-@\[-`{-\x7F])"
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
 _WORDS_AT_ONCE = 1024  # the library's answer takes far more memory than the ids in it
-_MOST_KEPT = 400_000  # pieces remembered at a time: about 60 MB in a worker
+_WORD_BYTES_AT_ONCE = 1 << 18
+_MOST_KEPT = 400_000  # pieces remembered at a time: some 20 MB in a worker
 
 
 def default_vocabulary() -> str:
@@ -43,7 +45,7 @@ def default_vocabulary() -> str:
 
 class PreTokens:
     """Tokenizes with the `tokenizers` vocabulary file at `path`; `of_ids` says
-    what is kept of the ids of each piece (a count, their bytes)."""
+    what `parts` gives for the ids of each piece (a list, their bytes)."""
 
     def __init__(self, path: str, of_ids: Callable[[list[int]], object]):
         from tokenizers import Tokenizer
@@ -55,7 +57,9 @@ class PreTokens:
         self._library.no_truncation()
         self._library.no_padding()
         self._of_ids = of_ids
-        self._known: dict[str, object] = {}
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
         rules = json.loads(self._library.to_str())
         split = rules["pre_tokenizer"] or {}
         self._special = [t["content"] for t in rules["added_tokens"]]
@@ -76,72 +80,84 @@ class PreTokens:
             first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def _cut(self, pieces: list[str]) -> Iterator[list[str]]:
-        """The words of each piece, apart from what follows them; special tokens stay whole."""
-        if not self._cuts:
-            return ([piece] for piece in pieces)
-        together = "".join(pieces)
-        if any(token in together for token in self._special):
-            return ([p] if any(token in p for token in self._special) else _AFTER_WORD.split(p) for p in pieces)
-        return map(_AFTER_WORD.split, pieces)
-
     def parts(self, text: str | None) -> list:
-        """What `of_ids` gives for each piece of `text`, in order; `+` joins such values."""
-        return self._look_up(self._pieces(text)) if text else []
-
-    def _look_up(self, pieces: list[str]) -> list:
-        """What `of_ids` gives for each of `pieces`."""
-        if len(self._known) > _MOST_KEPT:
-            # Frequent words turn up early: keep the older half, and learn the rest anew.
-            self._known = dict(islice(self._known.items(), _MOST_KEPT // 2))
-        known = self._known
-        found = list(map(known.get, pieces))
-        unknown = [n for n, kept in enumerate(found) if kept is None]
-        if not unknown:
-            return found
-        # Cut the unknown ones further: a word is often known without its comma.  The words
-        # are kept in one list, as Python's garbage collector is slow with many small ones.
-        words: list[str] = []
-        ends = [0]
-        for parts in self._cut([pieces[n] for n in unknown]):
-            words += parts
-            ends.append(len(words))
-        new = list({word for word in words if word not in known})
-        for n in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[n : n + _WORDS_AT_ONCE]
-            known.update(zip(some, [self._of_ids(e.ids) for e in self._library.encode_batch_fast(some, add_special_tokens=False)]))
-        values = list(map(known.__getitem__, words))
-        for n, start, end in zip(unknown, ends, ends[1:]):
-            found[n] = values[start] if end == start + 1 else reduce(add, values[start:end])
-        for piece in new:
-            if len(piece) > _LONGEST_KEPT:
-                del known[piece]
-        return found
+        """What `of_ids` gives for each piece of `text`, in order."""
+        found = self._look_up(pa.array(self._pieces(text) if text else [], pa.large_string()))
+        return [self._of_ids(np.frombuffer(ids, "<u4").tolist()) for ids in found.to_pylist()]
+
+    def _look_up(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each of `pieces`, as `id_bytes` gives them."""
+        if self._cuts and not any(token[:1].isalpha() for token in self._special):
+            # A word is often known without its comma, so what follows it is looked up apart.
+            words, rest = pc.extract_regex(pieces, _WORD_AND_REST).flatten()
+            words = pc.coalesce(words, pieces)
+        else:
+            words, rest = pieces, pa.nulls(len(pieces), pa.large_string())
+        # Numbered together with the known words, which come first, new ones get the numbers after them.
+        numbered = pa.chunked_array([self._known, words, rest]).dictionary_encode().combine_chunks()
+        distinct, numbers = numbered.dictionary, numbered.indices[len(self._known) :]
+        ids = pa.concat_arrays([self._known_ids, *self._tokenized(distinct[len(self._known) :])])
+        self._remember(distinct, ids, np.bincount(numbers.drop_null(), minlength=len(distinct)))
+        found = ids.take(numbers)
+        return pc.binary_join_element_wise(
+            found[: len(pieces)], found[len(pieces) :], pa.scalar(b"", pa.large_binary()), null_handling="replace", null_replacement="")
+
+    def _tokenized(self, words: pa.LargeStringArray) -> Iterator[pa.LargeBinaryArray]:
+        """The ids of `words`, some words at a time."""
+        for start, length in parts_of(words, _WORDS_AT_ONCE, _WORD_BYTES_AT_ONCE):
+            encoded = self._library.encode_batch_fast(words.slice(start, length).to_pylist(), add_special_tokens=False)
+            yield pa.array([id_bytes(e.ids) for e in encoded], pa.large_binary())
+
+    def _remember(self, words: pa.LargeStringArray, ids: pa.LargeBinaryArray, uses: np.ndarray) -> None:
+        """Keep `words`, of which the first are the known ones, for later texts."""
+        uses[: len(self._uses)] += self._uses
+        kept = np.flatnonzero(np.asarray(pc.utf8_length(words)) <= _LONGEST_KEPT)
+        if len(kept) > _MOST_KEPT:
+            # Those looked up least go, of equals the older: they had more time to turn up again.
+            kept = np.sort(kept[np.argsort(uses[kept], kind="stable")[-_MOST_KEPT:]])
+        self._known, self._known_ids, self._uses = words.take(pa.array(kept)), ids.take(pa.array(kept)), uses[kept]
 
     def joined(self, texts: Sequence[str | None]) -> list[bytes]:
-        """What `of_ids`, which has to give bytes, gives for the pieces of each text, put together.
+        """The ids of each text, as `id_bytes` gives them.
 
         Arrow cuts the texts and numbers their distinct words, so that a word is looked
         up once, however often the texts repeat it."""
-        by_words = [
-            n for n, text in enumerate(texts)
-            if text and self._cuts and not _INNER_BLANK.search(text) and not any(token in text for token in self._special)
-        ]
-        out: list[str | bytes] = [text or b"" for text in texts]
-        if by_words:
-            cut = pc.split_pattern(pa.array([texts[n] for n in by_words], pa.large_string()), " ")
-            ends = np.asarray(cut.offsets)
-            words = cut.flatten().dictionary_encode()
-            distinct, places = words.dictionary.to_numpy(zero_copy_only=False).tolist(), np.array(words.indices)
-            # No blank comes before the first word of a text.
-            firsts = [distinct[place] for place in places[ends[:-1]].tolist()]
-            places[ends[:-1]] = len(distinct) + np.arange(len(firsts))
-            found = pa.array(self._look_up([" " + word for word in distinct] + firsts), pa.large_binary()).take(pa.array(places))
-            _, starts, ids = found.buffers()
-            bounds = np.frombuffer(starts, np.int64)[ends].tolist()
-            for n, start, end in zip(by_words, bounds, bounds[1:]):
-                out[n] = ids[start:end].to_pybytes()
-        return [b"".join(self.parts(text)) if isinstance(text, str) else text for text in out]
+        by_words, others = [], []
+        for n, text in enumerate(texts):
+            if text:
+                simple = self._cuts and not _INNER_BLANK.search(text) and not any(token in text for token in self._special)
+                (by_words if simple else others).append(n)
+        cut = pc.split_pattern(pa.array([texts[n] for n in by_words], pa.large_string()), " ")
+        ends = np.asarray(cut.offsets)
+        words = cut.flatten().dictionary_encode()
+        distinct, places = words.dictionary, np.array(words.indices, np.int64)
+        # No blank comes before the first word of a text.
+        firsts = distinct.take(pa.array(places[ends[:-1]]))
+        places[ends[:-1]] = len(distinct) + np.arange(len(firsts))
+        pieces = [self._pieces(texts[n]) for n in others]
+        more = pa.array(chain.from_iterable(pieces), pa.large_string())
+        places = np.append(places, len(distinct) + len(firsts) + np.arange(len(more)))
+        ends = np.append(ends, ends[-1] + np.cumsum([len(p) for p in pieces], dtype=np.int64))
+
+        blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        found = self._look_up(pa.concat_arrays([pc.binary_join_element_wise(blank, distinct, nothing), firsts, more]))
+        _, starts, ids = found.take(pa.array(places)).buffers()
+        bounds = np.frombuffer(starts, np.int64)[ends].tolist()
+        out = [b""] * len(texts)
+        for n, start, end in zip(by_words + others, bounds, bounds[1:]):
+            out[n] = ids[start:end].to_pybytes()
+        return out
+
+
+def parts_of(texts: pa.Array, most: int, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive parts of `texts`, each of at most so many texts
+    and so many bytes; a longer text is a part of its own."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64)
+    start = before = 0
+    while start < len(texts):
+        end = max(start + 1, min(start + most, int(np.searchsorted(ends, before + most_bytes, "right"))))
+        yield start, end - start
+        start, before = end, int(ends[end - 1])
 
 
 @lru_cache(maxsize=2)
