@@ -34,8 +34,8 @@ SEPARATOR = 0
 PIECE_TOKENS = 256
 WINDOWS_AT_ONCE = 128
 _ROWS_AT_ONCE = 1024
-_TEXTS_AT_ONCE = 2048  # the more, the fewer words are looked up again
-_TEXT_BYTES_AT_ONCE = 1 << 23
+_TEXTS_AT_ONCE = 1024  # the more, the fewer words are looked up again
+_TEXT_BYTES_AT_ONCE = 1 << 22
 _SEQUENCES_PER_TASK = 1 << 33
 
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"

@@ -35,7 +35,7 @@ _CUT_AFTER_WORD = r"(?<=[a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[\x00
 _LONGEST_KEPT = 64  # characters; longer pieces are rarely seen twice
 _WORDS_AT_ONCE = 1024  # the library's answer takes far more memory than the ids in it
 _WORD_BYTES_AT_ONCE = 1 << 18
-_MOST_KEPT = 400_000  # pieces remembered at a time: some 20 MB in a worker
+_MOST_KEPT = 200_000  # pieces remembered at a time: some 10 MB in a worker, and several times that while they are looked up
 
 
 def default_vocabulary() -> str:
