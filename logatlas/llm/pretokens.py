@@ -82,7 +82,9 @@ class PreTokens:
 
     def parts(self, text: str | None) -> list:
         """What `of_ids` gives for each piece of `text`, in order."""
-        found = self._look_up(pa.array(self._pieces(text) if text else [], pa.large_string()))
+        if not text:
+            return []
+        found = self._look_up(pa.array(self._pieces(text), pa.large_string()))
         return [self._of_ids(np.frombuffer(ids, "<u4").tolist()) for ids in found.to_pylist()]
 
     def _look_up(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
@@ -127,6 +129,9 @@ class PreTokens:
             if text:
                 simple = self._cuts and not _INNER_BLANK.search(text) and not any(token in text for token in self._special)
                 (by_words if simple else others).append(n)
+        out = [b""] * len(texts)
+        if not by_words and not others:
+            return out
         cut = pc.split_pattern(pa.array([texts[n] for n in by_words], pa.large_string()), " ")
         ends = np.asarray(cut.offsets)
         words = cut.flatten().dictionary_encode()
@@ -143,7 +148,6 @@ class PreTokens:
         found = self._look_up(pa.concat_arrays([pc.binary_join_element_wise(blank, distinct, nothing), firsts, more]))
         _, starts, ids = found.take(pa.array(places)).buffers()
         bounds = np.frombuffer(starts, np.int64)[ends].tolist()
-        out = [b""] * len(texts)
         for n, start, end in zip(by_words + others, bounds, bounds[1:]):
             out[n] = ids[start:end].to_pybytes()
         return out
